@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typedocs.operators import approx, audit, bulletin_table
+from typedocs.operators import approx, audit, bulletin_table, reconcile
 from typedocs.operators import extract as ex
-from typedocs.sources.landing import LANDING_KEY, read_table
+from typedocs.sources.landing import last_versions, read_table
+from typedocs.sources.schemas import RECORD_COLUMNS
+from typedocs.streaming.replay import BulletinStreams
 
 TEXT_LOG = "bulletin_files"
 JSON_LOG = "bulletin_json_files"
@@ -214,3 +216,110 @@ def distinct_titles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_class_codes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.frequent_class_codes(_landed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams, from the logs
+
+
+def _streams(spark: SparkSession, tables_dir: str) -> BulletinStreams:
+    return BulletinStreams(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
+
+
+def read_text_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text file the stream takes, whole, as one document row."""
+    return _streams(spark, tables_dir).text_documents()
+
+
+def read_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each JSON file the stream takes, typed by the fixed schema."""
+    return _streams(spark, tables_dir).json_records(keep=["path"]).drop("landed_at")
+
+
+def read_json_lines_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taken JSON files read line by line, so JSON Lines files give every record."""
+    return _streams(spark, tables_dir).json_line_records()
+
+
+def json_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).quarantine()
+
+
+def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).text_records().select(*RECORD_COLUMNS)
+
+
+def json_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed records of the taken JSON files, corrupt ones kept and marked."""
+    recs = _streams(spark, tables_dir).json_records()
+    return ex.conform(recs, extra=["corrupt"]).select(*RECORD_COLUMNS, "corrupt")
+
+
+def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and JSON records merged by column name; corrupt JSON records left out."""
+    s = _streams(spark, tables_dir)
+    json = s.json_records().where(~F.col("corrupt"))
+    return ex.union_records(s.text_records(), json)
+
+
+def bulletin_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything the text and JSON streams append to the bulletin table."""
+    return _streams(spark, tables_dir).records()
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).late_files()
+
+
+def stream_incremental_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).arrivals()
+
+
+def bulletin_console_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).console_batches()
+
+
+def bulletins_per_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).text_windows()
+
+
+def stream_dedup_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _streams(spark, tables_dir).first_postings()
+
+
+# ---------------------------------------------------------------- folders as they stand
+
+
+def _current_branches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Text and JSON records of each non-hidden path at its last version."""
+    text = ex.text_records(last_versions(_text_log(spark, tables_dir), include_hidden=False))
+    json = ex.json_records(last_versions(_json_log(spark, tables_dir), include_hidden=False))
+    return text, json
+
+
+def bulletin_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of both folders as they stand: each path once, at its last version."""
+    text, json = _current_branches(spark, tables_dir)
+    return text.select(*RECORD_COLUMNS).unionByName(ex.conform(json))
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both branches projected to the 13 record columns, with branch and source path."""
+    text, json = _current_branches(spark, tables_dir)
+    t = text.select(F.lit(ex.TEXT).alias("branch"), "path", *RECORD_COLUMNS)
+    j = ex.conform(json, extra=["path"]).select(F.lit(ex.JSON).alias("branch"), "path", *RECORD_COLUMNS)
+    return t.unionByName(j)
+
+
+def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    text = ex.landing_fields(last_versions(
+        _text_log(spark, tables_dir).where(F.col("size_bytes") > 0), include_hidden=False
+    ))
+    json = ex.json_records(last_versions(_json_log(spark, tables_dir), include_hidden=False))
+    return reconcile.text_json_differences(text, json.where(~F.col("corrupt")))
+
+
+def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bulletin table after upserting the text stream's records by
+    (classcode, start_date), the newest file winning."""
+    source = _streams(spark, tables_dir).text_records(keep=["path", "landed_at"])
+    return reconcile.merge_by_key(_landed(spark, tables_dir), source)
