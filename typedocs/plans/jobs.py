@@ -19,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typedocs.operators import approx, audit, bulletin_table, reconcile
+from typedocs.functions.text import normal_title
+from typedocs.operators import approx, audit, bulletin_table, chains, models, reconcile
 from typedocs.operators import extract as ex
-from typedocs.sources.landing import last_versions, read_table
+from typedocs.plans import maintenance
+from typedocs.session import scratch_folder
+from typedocs.sources.landing import first_versions, last_versions, read_table
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams
 
@@ -323,3 +326,70 @@ def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFram
     (classcode, start_date), the newest file winning."""
     source = _streams(spark, tables_dir).text_records(keep=["path", "landed_at"])
     return reconcile.merge_by_key(_landed(spark, tables_dir), source)
+
+
+# ---------------------------------------------------------------- chains, layout, models
+
+
+def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files linked through a shared class code or title, transitively."""
+    firsts = first_versions(_text_log(spark, tables_dir), include_hidden=False).where(F.col("size_bytes") > 0)
+    fields = ex.landing_fields(firsts, ["file_name", "classcode"])
+    title = normal_title("file_name")
+    links = fields.select(
+        "path",
+        F.explode(F.array(
+            F.when(F.col("classcode").isNotNull(), F.concat(F.lit("c:"), "classcode")),
+            F.when(title != "", F.concat(F.lit("t:"), title)),
+        )).alias("key"),
+    )
+    return chains.connected_chains(links)
+
+
+def bulletin_partitioned_by_open_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bulletin table written partitioned by month of opening, read back."""
+    target = scratch_folder(spark, "by-open-month")
+    return maintenance.write_by_open_month(_landed(spark, tables_dir), target)
+
+
+def _text_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current non-hidden, non-empty text bulletins with their fields and text."""
+    files = last_versions(_text_log(spark, tables_dir), include_hidden=False).where(F.col("size_bytes") > 0)
+    fields = ex.landing_fields(files, ["file_name", "classcode", "salary_start", "salary_end", "duties"])
+    text = ex.flatten_landings(files).withColumnRenamed("flat", "text")
+    return fields.join(text, ["path", "landed_at"])
+
+
+def salary_model_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted salary ranges for text bulletins whose salary could not be read,
+    learned from the bulletins (text and landed table) whose salary is known."""
+    docs = _text_bulletins(spark, tables_dir)
+    landed = _landed(spark, tables_dir).where(
+        F.col("salary_start").isNotNull() & F.col("salary_end").isNotNull() & F.col("file_name").isNotNull()
+    ).select("file_name", "salary_start", "salary_end", F.concat_ws(" ", "req", "notes", "duties").alias("text"))
+    known = docs.where(F.col("salary_start").isNotNull()).select(
+        "file_name", "salary_start", "salary_end", "text"
+    ).unionByName(landed)
+    unknown = docs.where(F.col("salary_start").isNull())
+    start, end = models.salary_model(known, unknown)
+    return start.predictions.join(end.predictions.select("path", "salary_end_pred"), "path").select(
+        "path", "file_name", F.round("salary_start_pred", 0).alias("salary_start_pred"),
+        F.round("salary_end_pred", 0).alias("salary_end_pred"),
+        F.lit(start.score).alias("holdout_rmse_start"), F.lit(start.baseline).alias("baseline_rmse_start"),
+    )
+
+
+def class_code_from_title_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested class codes for text bulletins without a Class Code line,
+    learned from titles and duties of bulletins that have one."""
+    docs = _text_bulletins(spark, tables_dir)
+    landed = _landed(spark, tables_dir).where(
+        F.col("classcode").isNotNull() & F.col("file_name").isNotNull()
+    ).select("file_name", "duties", "classcode")
+    known = docs.where(F.col("classcode").isNotNull()).select("file_name", "duties", "classcode").unionByName(landed)
+    unknown = docs.where(F.col("classcode").isNull())
+    fitted = models.class_code_model(known, unknown)
+    return fitted.predictions.select(
+        "path", "file_name", "classcode_pred",
+        F.lit(fitted.score).alias("holdout_accuracy"), F.lit(fitted.baseline).alias("baseline_accuracy"),
+    )
