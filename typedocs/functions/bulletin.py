@@ -25,6 +25,9 @@ from typedocs.functions.text import col_of, first_line, flatten, flatten_lf_join
 USD = r"\$([0-9]{1,3}(?:,[0-9]{3})++)"
 # Count words for years, in the case they must be written in.
 COUNT = "One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|one|two|three|four|five"
+# A look-ahead on the first letters of the count words: it changes no match,
+# but lets the scan skip most positions without trying fifteen alternatives.
+COUNT_START = "(?=[OTFSENotf])"
 
 # The patterns of the bulletin rule set, by output field.
 PATTERNS = {
@@ -45,8 +48,8 @@ PATTERNS = {
     "duties_start": "DUTIES:",
     "duties_end": "REQ[A-Z]",
     "selection": r"(?U)([A-Z][a-z]+)\s\.\s",
-    "experience_length": rf"(?U)({COUNT})\syears?\sof\sfull[-\s]time",
-    "education_length": rf"(?U)({COUNT})[-\s]years?\s(?:college|university)",
+    "experience_length": rf"(?U){COUNT_START}({COUNT})\syears?\sof\sfull[-\s]time",
+    "education_length": rf"(?U){COUNT_START}({COUNT})[-\s]years?\s(?:college|university)",
     "application_location": r"(?iu)applications? will only be accepted on-?line",
 }
 
@@ -66,6 +69,7 @@ def bulletin_rules(
     on_error: str = "null",
     join_lf: bool = False,
     patterns: dict[str, str] | None = None,
+    flat: Column | None = None,
 ) -> "OrderedDict[str, Column]":
     """The bulletin rule set applied to the document column ``doc``.
 
@@ -77,7 +81,8 @@ def bulletin_rules(
     """
     p = dict(PATTERNS, **(patterns or {}))
     raw = col_of(doc)
-    flat = flatten_lf_join(raw) if join_lf else flatten(raw)
+    if flat is None:
+        flat = flatten_lf_join(raw) if join_lf else flatten(raw)
     salary = rules.money_range(flat, p["salary"], USD)
     out: OrderedDict[str, Column] = OrderedDict()
     out["file_name"] = first_line(raw)
@@ -112,11 +117,14 @@ def extract_bulletin_fields(
 ):
     """Add the bulletin fields (all, or ``fields``) to ``df`` in one projection.
 
-    Works on batch and streaming DataFrames alike; it adds no shuffle.
+    Works on batch and streaming DataFrames alike; it adds no shuffle. The
+    flattened document is computed once, in its own column, and dropped.
     """
-    all_rules = bulletin_rules(doc, on_error=on_error, join_lf=join_lf)
+    flat_doc = flatten_lf_join(doc) if join_lf else flatten(doc)
+    staged = df.withColumn("_flat", flat_doc)
+    all_rules = bulletin_rules(doc, on_error=on_error, flat=F.col("_flat"))
     wanted = fields or FIELD_ORDER
-    return df.withColumns({name: all_rules[name] for name in wanted})
+    return staged.withColumns({name: all_rules[name] for name in wanted}).drop("_flat")
 
 
 def selection_text(selection: Column | str) -> Column:

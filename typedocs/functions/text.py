@@ -47,10 +47,11 @@ def strip(c: Column | str) -> Column:
 def flatten(doc: Column | str) -> Column:
     """Put a document on one line: each CRLF, lone CR and lone LF becomes one space.
 
-    Done with two literal replacements instead of a regex; the result is never
-    longer than the input.
+    Done with literal byte-level replacements (much cheaper than a regex or
+    ``translate``); the result is never longer than the input.
     """
-    return F.translate(F.replace(col_of(doc), F.lit("\r\n"), F.lit(" ")), "\r\n", "  ")
+    crlf = F.replace(col_of(doc), F.lit("\r\n"), F.lit(" "))
+    return F.replace(F.replace(crlf, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def flatten_lf_join(doc: Column | str) -> Column:
@@ -59,13 +60,14 @@ def flatten_lf_join(doc: Column | str) -> Column:
     Equal to :func:`flatten` on documents whose line breaks are all CRLF; on
     LF-only documents it glues the last word of a line to the next line.
     """
-    return F.translate(col_of(doc), "\r\n", " ")
+    no_lf = F.replace(col_of(doc), F.lit("\n"), F.lit(""))
+    return F.replace(no_lf, F.lit("\r"), F.lit(" "))
 
 
 def first_line(doc: Column | str) -> Column:
     """The first non-blank line, stripped; '' for a blank document, null for null."""
     head = F.substring_index(strip(doc), "\n", 1)
-    return strip(F.translate(head, "\r", " "))
+    return strip(F.replace(head, F.lit("\r"), F.lit(" ")))
 
 
 def normal_title(title: Column | str) -> Column:

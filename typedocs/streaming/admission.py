@@ -48,9 +48,9 @@ TOO_OLD = "too_old"
 REPLACED = "replaced"
 
 
-def _join_days(big: DataFrame, days: DataFrame, how: str = "left") -> DataFrame:
+def _join_days(big: DataFrame, days: DataFrame, n_days: int, how: str = "left") -> DataFrame:
     """Join a per-day table, broadcast when its checked row count is small."""
-    if days.count() <= MAX_BROADCAST_DAYS:
+    if n_days <= MAX_BROADCAST_DAYS:
         days = F.broadcast(days)
     return big.join(days, "day", how)
 
@@ -65,8 +65,8 @@ def _newest_before(taken: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _taken_versions(candidates: DataFrame, newest: DataFrame, age_us: int) -> DataFrame:
-    judged = _join_days(candidates, newest)
+def _taken_versions(candidates: DataFrame, newest: DataFrame, n_days: int, age_us: int) -> DataFrame:
+    judged = _join_days(candidates, newest, n_days)
     passes = F.col("newest_us").isNull() | (F.col("mod_us") >= F.col("newest_us") - F.lit(age_us))
     return judged.where(passes).groupBy("path").agg(F.min("day").alias("taken_day"))
 
@@ -98,10 +98,11 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     keys = keys.checkpoint()
     candidates = keys.where(F.col("visible") & ~F.col("hidden")).select("path", "day", "mod_us")
     days = candidates.select("day").distinct().checkpoint()
+    n_days = days.count()
 
     newest = days.select("day", F.lit(None).cast("bigint").alias("newest_us")).checkpoint()
     for _ in range(max_rounds):
-        first_pass = _taken_versions(candidates, newest, age_us)
+        first_pass = _taken_versions(candidates, newest, n_days, age_us)
         taken = candidates.join(
             first_pass.withColumnRenamed("taken_day", "day"), ["path", "day"], "left_semi"
         )
@@ -117,8 +118,8 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     else:
         raise RuntimeError("file admission did not settle; raise max_rounds")
 
-    first_pass = _taken_versions(candidates, newest, age_us).checkpoint()
-    judged = _join_days(keys, newest).join(first_pass, "path", "left")
+    first_pass = _taken_versions(candidates, newest, n_days, age_us).checkpoint()
+    judged = _join_days(keys, newest, n_days).join(first_pass, "path", "left")
     status = (
         F.when(F.col("hidden"), F.lit(HIDDEN))
         .when(~F.col("visible"), F.lit(REPLACED))

@@ -32,8 +32,24 @@ class BulletinStreams:
     def __init__(self, text_log: DataFrame, json_log: DataFrame, max_file_age_days: float = 7.0):
         self.text_log = text_log
         self.json_log = json_log
-        self.text_admission = admit_files(text_log, max_file_age_days)
-        self.json_admission = admit_files(json_log, max_file_age_days)
+        self.max_file_age_days = max_file_age_days
+        self._admissions: dict[str, DataFrame] = {}
+
+    def _admission(self, folder: str) -> DataFrame:
+        if folder not in self._admissions:
+            log = self.text_log if folder == "text" else self.json_log
+            self._admissions[folder] = admit_files(log, self.max_file_age_days)
+        return self._admissions[folder]
+
+    @property
+    def text_admission(self) -> DataFrame:
+        """Fate of each text-folder landing (computed once, on first use)."""
+        return self._admission("text")
+
+    @property
+    def json_admission(self) -> DataFrame:
+        """Fate of each JSON-folder landing (computed once, on first use)."""
+        return self._admission("json")
 
     # -- what each stream reads
 
