@@ -314,9 +314,8 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    text = ex.landing_fields(last_versions(
-        _text_log(spark, tables_dir).where(F.col("size_bytes") > 0), include_hidden=False
-    ))
+    current = last_versions(_text_log(spark, tables_dir), include_hidden=False)
+    text = ex.landing_fields(current.where(F.col("size_bytes") > 0))
     json = ex.json_records(last_versions(_json_log(spark, tables_dir), include_hidden=False))
     return reconcile.text_json_differences(text, json.where(~F.col("corrupt")))
 
