@@ -25,16 +25,18 @@ from typedocs.functions.text import col_of, first_line, flatten, flatten_lf_join
 USD = r"\$([0-9]{1,3}(?:,[0-9]{3})++)"
 # Count words for years, in the case they must be written in.
 COUNT = "One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|one|two|three|four|five"
-# A look-ahead on the first letters of the count words: it changes no match,
-# but lets the scan skip most positions without trying fifteen alternatives.
-COUNT_START = "(?=[OTFSENotf])"
+# Look-aheads that change no match but let the scan skip most positions
+# without trying every alternative: a count word (3 to 5 letters) followed by
+# a separator and "year", and the first letter of an upper-case month name.
+COUNT_START = r"(?=[OTFSENotf][a-z]{2,4}[-\s]year)"
+MONTH_START = "(?=[ADFJMNOS][A-Z]{2})"
 
 # The patterns of the bulletin rule set, by output field.
 PATTERNS = {
     "classcode": r"(?U)Class Code:\s+([0-9]+)",
     "start_date": r"(?U)Open [Dd]ate: \s+[0-9]{2}-[0-9]{2}-[0-9]{2}",
     "end_date": (
-        r"(?U)(?:JANUARY|FEBRUARY|MARCH|APRIL|MAY|JUNE|JULY|AUGUST|SEPTEMBER|OCTOBER"
+        rf"(?U){MONTH_START}(?:JANUARY|FEBRUARY|MARCH|APRIL|MAY|JUNE|JULY|AUGUST|SEPTEMBER|OCTOBER"
         r"|NOVEMBER|DECEMBER)\s[0-9]{1,2},\s[0-9]{4}"
     ),
     "salary": (
@@ -96,9 +98,7 @@ def bulletin_rules(
     out["salary_end"] = salary["salary_end"]
     out["req"] = rules.section(flat, p["req_start"], p["req_end"], flags="sU", guard="PROCESS NOTES")
     out["notes"] = rules.section(flat, p["notes_start"], p["notes_end"], flags="siu")
-    out["duties"] = rules.section(
-        flat, p["duties_start"], p["duties_end"], nearest_end=True, flags="s", guard="DUTIES:"
-    )
+    out["duties"] = rules.literal_section(flat, "DUTIES:", p["duties_end"], end_length=4)
     out["selection"] = rules.all_matches(flat, p["selection"], 1)
     out["experience_length"] = rules.captured(flat, p["experience_length"], 1, guard="full")
     out["education_length"] = rules.captured(flat, p["education_length"], 1, guard="year")

@@ -21,6 +21,8 @@ Conventions shared by all rules:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +82,19 @@ def section(
     return strip(F.regexp_extract(whole, pattern, 1))
 
 
+def literal_section(flat: Column, start: str, end: str, end_length: int, flags: str = "s") -> Column:
+    """Stripped text between the first literal ``start`` and the nearest ``end``
+    (a regex fragment matching exactly ``end_length`` characters) after it.
+
+    The regex runs once; the section is then cut out by the literal's position
+    (``instr``, a byte-level search) instead of a second regex pass.
+    """
+    pattern = f"(?{flags})^(?>.*?{re.escape(start)})(.*?){end}"
+    whole = first_match(flat, pattern, guard=start)
+    begin = F.instr(whole, start) + len(start)
+    return strip(F.substring(whole, begin, F.length(whole) - begin + 1 - end_length))
+
+
 def all_matches(flat: Column, pattern: str, group: int = 1) -> Column:
     """Group ``group`` of every non-overlapping match, in order; null, never [], when none."""
     found = F.regexp_extract_all(flat, F.lit(pattern), F.lit(group))

@@ -9,6 +9,8 @@ contents only for taken files, and drop logged copies after extraction.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,20 @@ class BulletinStreams:
             self._admissions[folder] = admit_files(log, self.max_file_age_days)
         return self._admissions[folder]
 
+    def admit_both(self) -> "BulletinStreams":
+        """Decide both folders at once: their jobs are independent, so they are
+        submitted from two threads and share the cluster."""
+        missing = [f for f in ("text", "json") if f not in self._admissions]
+        if len(missing) == 2:
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                for folder, adm in zip(missing, pool.map(self._admit, missing)):
+                    self._admissions[folder] = adm
+        return self
+
+    def _admit(self, folder: str) -> DataFrame:
+        log = self.text_log if folder == "text" else self.json_log
+        return admit_files(log, self.max_file_age_days)
+
     @property
     def text_admission(self) -> DataFrame:
         """Fate of each text-folder landing (computed once, on first use)."""
@@ -75,6 +91,7 @@ class BulletinStreams:
 
     def records(self, keep: list[str] | None = None) -> DataFrame:
         """Both branches' records, 13 columns; corrupt JSON records included."""
+        self.admit_both()
         keep = keep or []
         text = self.text_records(keep=keep)
         json = ex.conform(self.json_records(keep=keep), extra=list(dict.fromkeys(LANDING_KEY + keep)))
@@ -93,6 +110,7 @@ class BulletinStreams:
 
     def late_files(self) -> DataFrame:
         """Landings skipped by the age rule alone, both folders."""
+        self.admit_both()
         def late(adm: DataFrame, folder: str) -> DataFrame:
             return adm.where(F.col("status") == "too_old").select(
                 F.lit(folder).alias("folder"), "path", "landed_at", "modified_at", "newest"
@@ -117,6 +135,7 @@ class BulletinStreams:
 
     def arrivals(self) -> DataFrame:
         """Per landing day: files taken, paths landed but not taken, records appended."""
+        self.admit_both()
         adm = self.text_admission.unionByName(self.json_admission)
         per_path = adm.groupBy("day", "path").agg(
             F.max((F.col("status") == TAKEN).cast("int")).alias("taken")
@@ -132,6 +151,7 @@ class BulletinStreams:
 
     def console_batches(self, rows: int = CONSOLE_ROWS) -> DataFrame:
         """Per landing day that takes a file: the batch's records and how many print."""
+        self.admit_both()
         adm = self.text_admission.unionByName(self.json_admission)
         days = adm.where(F.col("status") == TAKEN).select("day").distinct()
         per_day = days.join(self._records_per_day(), "day", "left").select(
