@@ -9,7 +9,8 @@ Dropping logged copies is a shuffle on ``(path, landed_at)``; callers project
 to the columns they need (usually extracted fields, not the raw content)
 before calling :func:`distinct_landings`, so the shuffle moves as few bytes as
 possible. The de-duplication aggregates map-side first, so a landing logged
-many times costs one row per map task, not one per copy.
+many times costs one row per map task, not one per copy. It relies on the log
+property that rows equal in ``(path, landed_at)`` are copies of each other.
 """
 
 from __future__ import annotations
@@ -46,8 +47,15 @@ def with_document(files: DataFrame, binary: bool = True, name: str = "value") ->
 
 
 def distinct_landings(df: DataFrame) -> DataFrame:
-    """One row per ``(path, landed_at)``: drops copies of a logged landing."""
-    return df.dropDuplicates(LANDING_KEY)
+    """One row per ``(path, landed_at)``: drops copies of a logged landing.
+
+    A landing logged twice is an exact copy, so every column derived from it
+    is equal too and a plain ``distinct`` of the projected row does the job.
+    That plans as a hash aggregate on the row (map-side combined); dropping by
+    the key alone would need ``first()`` over string columns, which Spark can
+    only aggregate after sorting each partition.
+    """
+    return df.distinct()
 
 
 def last_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
