@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from typedocs.functions.bulletin import FIELD_ORDER, extract_bulletin_fields, selection_text
 from typedocs.functions.text import flatten, flatten_lf_join
 from typedocs.sources.json_records import explode_json_lines, explode_json_records
-from typedocs.sources.landing import LANDING_KEY, distinct_landings, with_document
+from typedocs.sources.landing import LANDING_KEY, distinct_landings, spread, with_document
 from typedocs.sources.schemas import RECORD_FIELDS
 
 TEXT, JSON = "text", "json"
@@ -21,7 +21,7 @@ TEXT, JSON = "text", "json"
 
 def flatten_landings(files: DataFrame, join_lf: bool = False) -> DataFrame:
     """``path, landed_at, flat``: each distinct landing's document on one line."""
-    docs = with_document(files.select(*LANDING_KEY, "content"))
+    docs = with_document(spread(files.select(*LANDING_KEY, "content")))
     flat = flatten_lf_join("value") if join_lf else flatten("value")
     return distinct_landings(docs.select(*LANDING_KEY, flat.alias("flat")))
 
@@ -33,14 +33,14 @@ def landing_fields(
 ) -> DataFrame:
     """``path, landed_at`` and the bulletin fields of each distinct landing."""
     wanted = fields or FIELD_ORDER
-    docs = with_document(files.select(*LANDING_KEY, "content"))
+    docs = with_document(spread(files.select(*LANDING_KEY, "content")))
     out = extract_bulletin_fields(docs, "value", wanted, on_error=on_error)
     return distinct_landings(out.select(*LANDING_KEY, *wanted))
 
 
 def document_fields(docs: DataFrame, key: str, text: str, on_error: str = "null") -> DataFrame:
     """The bulletin fields of a table of documents, keeping its key column."""
-    out = extract_bulletin_fields(docs.select(key, text), text, on_error=on_error)
+    out = extract_bulletin_fields(spread(docs.select(key, text)), text, on_error=on_error)
     return out.select(key, *FIELD_ORDER)
 
 
@@ -78,7 +78,7 @@ def json_records(taken: DataFrame, keep: list[str] | None = None, index: str | N
     """Records of JSON files (16 schema fields and ``corrupt``), one per object."""
     keep = list(dict.fromkeys(LANDING_KEY + (keep or [])))
     files = distinct_landings(taken.select(*keep, "content"))
-    return explode_json_records(files, "content", keep=keep, index=index)
+    return explode_json_records(spread(files), "content", keep=keep, index=index)
 
 
 def json_line_records(taken: DataFrame) -> DataFrame:

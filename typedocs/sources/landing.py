@@ -40,6 +40,23 @@ def day_date(day_number: Column | str) -> Column:
     return F.date_from_unix_date(c)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-document work over every core.
+
+    A scan gives one task per file split, and a table stored as a few large
+    row groups gives fewer tasks than the cluster has cores; then the rows are
+    dealt round-robin into one partition per core. When the scan already has
+    at least that many tasks (any large input) nothing changes and no shuffle
+    is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def with_document(files: DataFrame, binary: bool = True, name: str = "value") -> DataFrame:
     """Add the document text: ``content`` decoded as UTF-8 (bad bytes as U+FFFD)."""
     text = decode_utf8("content") if binary else F.col("content")
