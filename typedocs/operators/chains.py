@@ -8,12 +8,14 @@ The relation is a bipartite graph of files and keys (``c:<class code>``,
    map-side combine, so a hot key such as a common clerk code costs one
    partial row per map task);
 3. every file takes the least label of its keys;
-4. repeat until no label changes.
+4. every file takes the label of its label (pointer jumping: a label is itself
+   a file of the same chain), which halves the remaining depth each round;
+5. repeat until no label changes.
 
 Each round is two aggregates and a join over the small file-key table (two
 rows per file at most), checkpointed to cut the lineage. The number of
-rounds grows with the longest chain of alternating links, not with the data
-volume; labels only ever decrease, so it always ends.
+rounds grows with the logarithm of the longest chain of alternating links,
+not with the data volume; labels only ever decrease, so it always ends.
 """
 
 from __future__ import annotations
@@ -36,9 +38,13 @@ def connected_chains(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         key_label = edges.join(labels, "path").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_label, "key").groupBy("path").agg(F.min("kl").alias("kl"))
+        stepped = labels.join(via_keys, "path", "left").select(
+            "path", F.least("label", F.coalesce("kl", "label")).alias("label")
+        )
+        hop = stepped.select(F.col("path").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(via_keys, "path", "left")
-            .select("path", F.least("label", F.coalesce("kl", "label")).alias("label"))
+            stepped.join(hop, "label", "left")
+            .select("path", F.least("label", F.coalesce("jump", "label")).alias("label"))
             .checkpoint()
         )
         changed = updated.alias("u").join(labels.alias("l"), "path").where(
