@@ -14,7 +14,7 @@ from typedocs.functions.bulletin import date_errors
 from typedocs.functions.text import decode_utf8, is_hidden_name, is_valid_utf8, strip
 from typedocs.operators.extract import landing_fields
 from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA
-from typedocs.sources.landing import LANDING_KEY, last_versions, with_document
+from typedocs.sources.landing import LANDING_KEY, last_version_keys, pick, spread, with_document
 
 BOM = "EFBBBF"
 _VALUES = T.ArrayType(T.StringType())
@@ -26,8 +26,9 @@ def _occurrences(text: Column, needle: str) -> Column:
 
 def text_file_audit(files: DataFrame) -> DataFrame:
     """Per path, at its last version: empty, hidden, valid UTF-8, byte-order mark,
-    kind of line ends and whether the title would be blank."""
-    last = last_versions(files.select("path", "landed_at", "size_bytes", "content"))
+    kind of line ends and whether the title would be blank. Every landing is
+    checked where it is read; only the small results are shuffled to pick
+    each path's last version."""
     doc = decode_utf8("content")
     crlf = _occurrences(doc, "\r\n")
     cr = _occurrences(doc, "\r") - crlf
@@ -37,8 +38,8 @@ def text_file_audit(files: DataFrame) -> DataFrame:
         F.when(kinds == 0, "none").when(kinds > 1, "mixed")
         .when(crlf > 0, "crlf").when(lf > 0, "lf").otherwise("cr")
     )
-    return last.select(
-        "path",
+    checked = spread(files).select(
+        *LANDING_KEY,
         (F.col("size_bytes") == 0).alias("empty"),
         is_hidden_name("path").alias("hidden"),
         is_valid_utf8("content").alias("utf8"),
@@ -46,6 +47,7 @@ def text_file_audit(files: DataFrame) -> DataFrame:
         line_end.alias("line_end"),
         (strip(doc) == "").alias("title_blank"),
     )
+    return pick(checked, last_version_keys(files)).drop("landed_at")
 
 
 def _single_value(text: Column) -> Column:
@@ -62,7 +64,6 @@ def json_file_audit(files: DataFrame) -> DataFrame:
     """Per path, at its last version: shape (object, array, lines, invalid), the
     number of objects, whether every value fits the schema, and how many
     objects a multi-line reader would silently drop."""
-    last = last_versions(files.select("path", "landed_at", "content"))
     content = F.col("content")
     lead = F.regexp_extract(content, r"^\s*(\S)", 1)
     single = _single_value(content)
@@ -87,12 +88,13 @@ def json_file_audit(files: DataFrame) -> DataFrame:
         .when(F.col("shape") == "lines", F.forall(lines, _fits))
         .otherwise(False)
     )
-    shaped = last.select("path", "content", shape.alias("shape"))
-    return shaped.select(
-        "path", "shape", objects.alias("objects"), typed_ok.alias("typed_ok"),
+    shaped = spread(files.select(*LANDING_KEY, "content")).select(*LANDING_KEY, "content", shape.alias("shape"))
+    checked = shaped.select(
+        *LANDING_KEY, "shape", objects.alias("objects"), typed_ok.alias("typed_ok"),
     ).withColumn(
         "lost", F.when(F.col("shape") == "lines", F.col("objects") - 1).otherwise(0).cast("bigint")
     )
+    return pick(checked, last_version_keys(files)).drop("landed_at")
 
 
 def rewritten_files(text_files: DataFrame, json_files: DataFrame) -> DataFrame:

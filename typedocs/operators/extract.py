@@ -13,29 +13,46 @@ from pyspark.sql import functions as F
 from typedocs.functions.bulletin import FIELD_ORDER, extract_bulletin_fields, selection_text
 from typedocs.functions.text import flatten, flatten_lf_join
 from typedocs.sources.json_records import explode_json_lines, explode_json_records
-from typedocs.sources.landing import LANDING_KEY, distinct_landings, spread, with_document
+from typedocs.sources.landing import LANDING_KEY, distinct_landings, pick, spread, with_document
 from typedocs.sources.schemas import RECORD_FIELDS
 
+# Fields the record needs from the text rules (position is not in the record).
+RECORD_RULES = [
+    "file_name", "start_date", "end_date", "salary_start", "salary_end", "classcode", "req",
+    "notes", "duties", "selection", "experience_length", "education_length",
+    "application_location",
+]
+
 TEXT, JSON = "text", "json"
 
 
-def flatten_landings(files: DataFrame, join_lf: bool = False) -> DataFrame:
-    """``path, landed_at, flat``: each distinct landing's document on one line."""
+def _picked(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return distinct_landings(rows) if keys is None else pick(rows, keys)
+
+
+def flatten_landings(files: DataFrame, join_lf: bool = False, keys: DataFrame | None = None) -> DataFrame:
+    """``path, landed_at, flat``: each distinct landing's document on one line
+    (only the landings in ``keys``, when given)."""
     docs = with_document(spread(files.select(*LANDING_KEY, "content")))
     flat = flatten_lf_join("value") if join_lf else flatten("value")
-    return distinct_landings(docs.select(*LANDING_KEY, flat.alias("flat")))
+    return _picked(docs.select(*LANDING_KEY, flat.alias("flat")), keys)
 
 
 def landing_fields(
     files: DataFrame,
     fields: list[str] | None = None,
     on_error: str = "null",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """``path, landed_at`` and the bulletin fields of each distinct landing."""
+    """``path, landed_at`` and the bulletin fields of each distinct landing.
+
+    With ``keys`` (``path, landed_at`` and any extra columns), only those
+    landings are kept, chosen after extraction so no file content is shuffled.
+    """
     wanted = fields or FIELD_ORDER
     docs = with_document(spread(files.select(*LANDING_KEY, "content")))
     out = extract_bulletin_fields(docs, "value", wanted, on_error=on_error)
-    return distinct_landings(out.select(*LANDING_KEY, *wanted))
+    return _picked(out.select(*LANDING_KEY, *wanted), keys)
 
 
 def document_fields(docs: DataFrame, key: str, text: str, on_error: str = "null") -> DataFrame:
@@ -60,31 +77,34 @@ def conform(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*extra, *cols)
 
 
-def text_records(taken: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Records of taken text files: one per non-empty file, 13 columns.
+def text_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Records of text files: one per non-empty landing (in ``keys``, when
+    given), as ``path, landed_at``, the extra columns of ``keys`` and the 13
+    record columns. Copies of a landing give one record."""
+    nonempty = files.where(F.col("size_bytes") > 0)
+    fields = landing_fields(nonempty, RECORD_RULES, keys=keys)
+    extra = [c for c in fields.columns if c not in RECORD_RULES]
+    return conform(fields, extra=extra)
 
-    ``taken`` holds landing-log rows; copies of a landing give one record.
-    """
-    keep = keep or []
-    nonempty = taken.where(F.col("size_bytes") > 0)
-    fields = landing_fields(nonempty.select(*LANDING_KEY, "content"))
-    if keep:
-        extra = distinct_landings(nonempty.select(*LANDING_KEY, *[k for k in keep if k not in LANDING_KEY]))
-        fields = fields.join(extra, LANDING_KEY)
-    return conform(fields, extra=list(dict.fromkeys(LANDING_KEY + keep)))
 
+def json_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Records of JSON files (16 schema fields and ``corrupt``), one per object,
+    with ``path, landed_at`` and the extra columns of ``keys``.
 
-def json_records(taken: DataFrame, keep: list[str] | None = None, index: str | None = None) -> DataFrame:
-    """Records of JSON files (16 schema fields and ``corrupt``), one per object."""
-    keep = list(dict.fromkeys(LANDING_KEY + (keep or [])))
-    files = distinct_landings(taken.select(*keep, "content"))
-    return explode_json_records(spread(files), "content", keep=keep, index=index)
+    Files are parsed where they are read; the landings in ``keys`` are picked
+    from the parsed records, whose position in their file keeps equal objects
+    of one file apart while copies of a logged landing are dropped.
+    """
+    parsed = explode_json_records(
+        spread(files.select(*LANDING_KEY, "content")), "content", keep=LANDING_KEY, index="_record"
+    )
+    return _picked(parsed, keys).drop("_record")
 
 
-def json_line_records(taken: DataFrame) -> DataFrame:
+def json_line_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Records of JSON files read line by line, with their 1-based ``line``."""
-    files = distinct_landings(taken.select(*LANDING_KEY, "content"))
-    return explode_json_lines(files, "content", keep=LANDING_KEY)
+    parsed = explode_json_lines(spread(files.select(*LANDING_KEY, "content")), "content", keep=LANDING_KEY)
+    return _picked(parsed, keys)
 
 
 def union_records(text: DataFrame, json: DataFrame) -> DataFrame:

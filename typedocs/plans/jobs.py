@@ -24,7 +24,7 @@ from typedocs.operators import approx, audit, bulletin_table, chains, models, re
 from typedocs.operators import extract as ex
 from typedocs.plans import maintenance
 from typedocs.session import scratch_folder
-from typedocs.sources.landing import first_versions, last_versions, read_table
+from typedocs.sources.landing import first_version_keys, last_version_keys, read_table
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams
 
@@ -235,7 +235,7 @@ def read_text_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each JSON file the stream takes, typed by the fixed schema."""
-    return _streams(spark, tables_dir).json_records(keep=["path"]).drop("landed_at")
+    return _streams(spark, tables_dir).json_records().drop("landed_at", "day")
 
 
 def read_json_lines_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,8 +294,9 @@ def stream_dedup_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _current_branches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Text and JSON records of each non-hidden path at its last version."""
-    text = ex.text_records(last_versions(_text_log(spark, tables_dir), include_hidden=False))
-    json = ex.json_records(last_versions(_json_log(spark, tables_dir), include_hidden=False))
+    text_log, json_log = _text_log(spark, tables_dir), _json_log(spark, tables_dir)
+    text = ex.text_records(text_log, last_version_keys(text_log, include_hidden=False))
+    json = ex.json_records(json_log, last_version_keys(json_log, include_hidden=False))
     return text, json
 
 
@@ -314,16 +315,17 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = last_versions(_text_log(spark, tables_dir), include_hidden=False)
-    text = ex.landing_fields(current.where(F.col("size_bytes") > 0))
-    json = ex.json_records(last_versions(_json_log(spark, tables_dir), include_hidden=False))
+    text_log, json_log = _text_log(spark, tables_dir), _json_log(spark, tables_dir)
+    last_text = last_version_keys(text_log, include_hidden=False)
+    text = ex.landing_fields(text_log.where(F.col("size_bytes") > 0), keys=last_text)
+    json = ex.json_records(json_log, last_version_keys(json_log, include_hidden=False))
     return reconcile.text_json_differences(text, json.where(~F.col("corrupt")))
 
 
 def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bulletin table after upserting the text stream's records by
     (classcode, start_date), the newest file winning."""
-    source = _streams(spark, tables_dir).text_records(keep=["path", "landed_at"])
+    source = _streams(spark, tables_dir).text_records()
     return reconcile.merge_by_key(_landed(spark, tables_dir), source)
 
 
@@ -332,8 +334,9 @@ def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFram
 
 def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files linked through a shared class code or title, transitively."""
-    firsts = first_versions(_text_log(spark, tables_dir), include_hidden=False).where(F.col("size_bytes") > 0)
-    fields = ex.landing_fields(firsts, ["file_name", "classcode"])
+    log = _text_log(spark, tables_dir)
+    firsts = first_version_keys(log, include_hidden=False)
+    fields = ex.landing_fields(log.where(F.col("size_bytes") > 0), ["file_name", "classcode"], keys=firsts)
     title = normal_title("file_name")
     links = fields.select(
         "path",
@@ -353,9 +356,11 @@ def bulletin_partitioned_by_open_month(spark: SparkSession, tables_dir: str) ->
 
 def _text_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current non-hidden, non-empty text bulletins with their fields and text."""
-    files = last_versions(_text_log(spark, tables_dir), include_hidden=False).where(F.col("size_bytes") > 0)
-    fields = ex.landing_fields(files, ["file_name", "classcode", "salary_start", "salary_end", "duties"])
-    text = ex.flatten_landings(files).withColumnRenamed("flat", "text")
+    log = _text_log(spark, tables_dir)
+    files = log.where(F.col("size_bytes") > 0)
+    current = last_version_keys(log, include_hidden=False)
+    fields = ex.landing_fields(files, ["file_name", "classcode", "salary_start", "salary_end", "duties"], keys=current)
+    text = ex.flatten_landings(files, keys=current).withColumnRenamed("flat", "text")
     return fields.join(text, ["path", "landed_at"])
 
 

@@ -75,23 +75,44 @@ def distinct_landings(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def last_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
-    """Each path at its last landed version (greatest ``landed_at``).
+def last_version_keys(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
+    """``path, landed_at`` of each path's last landed version (greatest ``landed_at``).
 
-    Implemented as a join of the log with its per-path latest time, which is
-    an aggregate with map-side combine: a path with a third of all rows still
-    sends one partial row per map task to the aggregate. Copies of the last
-    landing are dropped.
+    Reads only the two key columns; the per-path maximum is an aggregate with
+    map-side combine, so a path with a third of all rows still sends one
+    partial row per map task.
     """
+    keys = files.select("path", "landed_at")
     if not include_hidden:
-        files = files.where(~is_hidden_name("path"))
-    latest = files.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
-    return distinct_landings(files.join(latest, LANDING_KEY, "left_semi"))
+        keys = keys.where(~is_hidden_name("path"))
+    return keys.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
 
 
-def first_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
-    """Each path at its first landed version (least ``landed_at``)."""
+def first_version_keys(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
+    """``path, landed_at`` of each path's first landed version (least ``landed_at``)."""
+    keys = files.select("path", "landed_at")
     if not include_hidden:
-        files = files.where(~is_hidden_name("path"))
-    first = files.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
-    return distinct_landings(files.join(first, LANDING_KEY, "left_semi"))
+        keys = keys.where(~is_hidden_name("path"))
+    return keys.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
+
+
+def pick(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the landings listed in ``keys`` (one row per landing there),
+    with any extra columns of ``keys``, copies dropped.
+
+    Callers pick *after* extracting what they need from each landing, so the
+    join and the copy drop move extracted values, not file contents. The
+    join partitions by ``(path, landed_at)``, which already groups equal rows,
+    so the copy drop adds no second exchange.
+    """
+    return distinct_landings(rows.join(keys, LANDING_KEY, "inner"))
+
+
+def last_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
+    """Each path at its last landed version, whole log rows (contents included)."""
+    return pick(files, last_version_keys(files, include_hidden=include_hidden))
+
+
+def first_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:
+    """Each path at its first landed version, whole log rows (contents included)."""
+    return pick(files, first_version_keys(files, include_hidden=include_hidden))

@@ -3,8 +3,10 @@
 With :func:`typedocs.streaming.admission.admit_files` deciding which landing
 each stream takes, these jobs give what the live streams append (text
 records, JSON records, both together), per-trigger arrival reports and the
-event-time window counts, as batch Spark jobs over the logs. They read
-contents only for taken files, and drop logged copies after extraction.
+event-time window counts, as batch Spark jobs over the logs. Contents are
+read where they lie and reduced to extracted values there; the taken landings
+are then picked by key, so no file content crosses the network except where
+the output is the content itself.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from typedocs.functions.text import decode_utf8, normal_title
 from typedocs.operators import extract as ex
 from typedocs.sources.json_records import json_values
-from typedocs.sources.landing import LANDING_KEY, distinct_landings, utc_day
+from typedocs.sources.landing import LANDING_KEY, pick, utc_day
 from typedocs.sources.schemas import RECORD_COLUMNS
-from typedocs.streaming.admission import TAKEN, admit_files, taken_landings
+from typedocs.streaming.admission import TAKEN, admit_files
 
 MICROS_PER_DAY = 86_400_000_000
 CONSOLE_ROWS = 20
@@ -69,42 +71,49 @@ class BulletinStreams:
 
     # -- what each stream reads
 
+    def taken_keys(self, folder: str) -> DataFrame:
+        """``path, landed_at, day`` of each landing the folder's stream takes."""
+        adm = self._admission(folder)
+        return adm.where(F.col("status") == TAKEN).select(*LANDING_KEY, "day")
+
     def text_documents(self) -> DataFrame:
         """``path, value``: each taken non-empty text file, whole and untouched."""
-        taken = taken_landings(self.text_log, self.text_admission).where(F.col("size_bytes") > 0)
-        docs = taken.select(*LANDING_KEY, decode_utf8("content").alias("value"))
-        return distinct_landings(docs).select("path", "value")
+        docs = self.text_log.where(F.col("size_bytes") > 0).select(
+            *LANDING_KEY, decode_utf8("content").alias("value")
+        )
+        return pick(docs, self.taken_keys("text")).select("path", "value")
 
-    def text_records(self, keep: list[str] | None = None) -> DataFrame:
-        """Extracted 13-column records of the taken text files (plus ``keep``)."""
-        taken = taken_landings(self.text_log, self.text_admission)
-        return ex.text_records(taken, keep=keep)
+    def text_records(self) -> DataFrame:
+        """Extracted records of the taken text files: ``path, landed_at, day`` and 13 columns."""
+        return ex.text_records(self.text_log, self.taken_keys("text"))
 
-    def json_records(self, keep: list[str] | None = None) -> DataFrame:
-        """Parsed records (16 fields and ``corrupt``) of the taken JSON files."""
-        taken = taken_landings(self.json_log, self.json_admission)
-        return ex.json_records(taken, keep=keep)
+    def json_records(self) -> DataFrame:
+        """Parsed records (16 fields and ``corrupt``) of the taken JSON files,
+        with ``path, landed_at, day``."""
+        return ex.json_records(self.json_log, self.taken_keys("json"))
 
     def json_line_records(self) -> DataFrame:
-        taken = taken_landings(self.json_log, self.json_admission)
-        return ex.json_line_records(taken).drop("landed_at")
+        keys = self.taken_keys("json").drop("day")
+        return ex.json_line_records(self.json_log, keys).drop("landed_at")
 
-    def records(self, keep: list[str] | None = None) -> DataFrame:
+    def records(self) -> DataFrame:
         """Both branches' records, 13 columns; corrupt JSON records included."""
         self.admit_both()
-        keep = keep or []
-        text = self.text_records(keep=keep)
-        json = ex.conform(self.json_records(keep=keep), extra=list(dict.fromkeys(LANDING_KEY + keep)))
-        return text.unionByName(json).select(*keep, *RECORD_COLUMNS)
+        text = self.text_records()
+        json = ex.conform(self.json_records(), extra=[*LANDING_KEY, "day"])
+        return text.unionByName(json).select(*RECORD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Taken JSON files with a corrupt record: ``path, content, records``."""
-        taken = distinct_landings(
-            taken_landings(self.json_log, self.json_admission).select(*LANDING_KEY, "content")
+        """Taken JSON files with a corrupt record: ``path, content, records``.
+
+        Files are checked where they are read; only the bad ones carry their
+        content on to the pick.
+        """
+        parsed = self.json_log.select(*LANDING_KEY, "content", json_values(F.col("content")).alias("r"))
+        bad = parsed.where(F.exists("r", lambda x: x["_corrupt_record"].isNotNull())).select(
+            *LANDING_KEY, "content", F.size("r").cast("bigint").alias("records")
         )
-        parsed = taken.select("path", "content", json_values(F.col("content")).alias("r"))
-        bad = F.exists("r", lambda x: x["_corrupt_record"].isNotNull())
-        return parsed.where(bad).select("path", "content", F.size("r").cast("bigint").alias("records"))
+        return pick(bad, self.taken_keys("json").drop("day")).select("path", "content", "records")
 
     # -- per-trigger reports
 
@@ -120,17 +129,11 @@ class BulletinStreams:
 
     def _records_per_day(self) -> DataFrame:
         text = (
-            taken_landings(self.text_log, self.text_admission)
-            .where(F.col("size_bytes") > 0)
-            .select(*LANDING_KEY, "day").dropDuplicates(LANDING_KEY)
+            self.text_admission.where((F.col("status") == TAKEN) & (F.col("size_bytes") > 0))
             .groupBy("day").agg(F.count(F.lit(1)).alias("n"))
         )
-        json_files = distinct_landings(
-            taken_landings(self.json_log, self.json_admission).select(*LANDING_KEY, "day", "content")
-        )
-        json = json_files.groupBy("day").agg(
-            F.sum(F.size(json_values(F.col("content")))).alias("n")
-        )
+        counts = self.json_log.select(*LANDING_KEY, F.size(json_values(F.col("content"))).alias("n"))
+        json = pick(counts, self.taken_keys("json")).groupBy("day").agg(F.sum("n").alias("n"))
         return text.unionByName(json).groupBy("day").agg(F.sum("n").cast("bigint").alias("records"))
 
     def arrivals(self) -> DataFrame:
@@ -164,10 +167,8 @@ class BulletinStreams:
         time, with a watermark of ``delay_days`` that advances after each
         landing day; files whose window closed before they arrived are dropped."""
         files = (
-            taken_landings(self.text_log, self.text_admission)
-            .where(F.col("size_bytes") > 0)
-            .select(*LANDING_KEY, "modified_at", "size_bytes", utc_day("landed_at").alias("d"))
-            .dropDuplicates(LANDING_KEY)
+            self.text_admission.where((F.col("status") == TAKEN) & (F.col("size_bytes") > 0))
+            .select("modified_at", "size_bytes", utc_day("landed_at").alias("d"))
             .withColumn("m_us", F.unix_micros("modified_at"))
         )
         per_day = files.groupBy("d").agg(F.max("m_us").alias("day_max"))
@@ -190,7 +191,7 @@ class BulletinStreams:
     def first_postings(self) -> DataFrame:
         """JSON postings (classcode, start_date, title) with the file that first
         brought each and the number of copies over the whole stream."""
-        recs = self.json_records(keep=["path", "landed_at"])
+        recs = self.json_records()
         keyed = recs.select(
             "classcode", "start_date", normal_title("file_name").alias("title"), "path", "landed_at"
         )
