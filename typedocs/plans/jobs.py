@@ -73,46 +73,57 @@ def extract_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_class_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class code after the 'Class Code:' label, leading zeros kept, per landed document."""
     return _single_field(spark, tables_dir, "classcode")
 
 
 def extract_open_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening date (MM-DD-YY after 'Open Date:', 69-99 in the 1900s) per landed document."""
     return _single_field(spark, tables_dir, "start_date")
 
 
 def extract_close_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First upper-case 'MONTH D, YYYY' date, the closing date, per landed document."""
     return _single_field(spark, tables_dir, "end_date")
 
 
 def extract_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary range: first amount and last amount of an optional second range, per landed document."""
     return _single_field(spark, tables_dir, "salary_start", "salary_end")
 
 
 def extract_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requirements section, from its heading to the last PROCESS NOTES, per landed document."""
     return _single_field(spark, tables_dir, "req")
 
 
 def extract_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes section, from the first NOTE(S): to the last DUTIES in any case, per landed document."""
     return _single_field(spark, tables_dir, "notes")
 
 
 def extract_duties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duties section, from DUTIES: to the nearest REQ and a capital, per landed document."""
     return _single_field(spark, tables_dir, "duties")
 
 
 def extract_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selection methods (capitalised words before a dot leader), in order, per landed document."""
     return _single_field(spark, tables_dir, "selection")
 
 
 def extract_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number word of the required years of full-time experience, per landed document."""
     return _single_field(spark, tables_dir, "experience_length")
 
 
 def extract_education(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number word of the required years of college or university, per landed document."""
     return _single_field(spark, tables_dir, "education_length")
 
 
 def extract_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'Online' when applications are only accepted online, else 'Mail or In Person'."""
     return _single_field(spark, tables_dir, "application_location")
 
 
@@ -128,10 +139,12 @@ def documents_extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulletin_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bulletin markers each landed document has, and whether it is a bulletin."""
     return audit.bulletin_signals(_text_log(spark, tables_dir))
 
 
 def strict_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents whose matched opening or closing date is not a real date, by field."""
     return audit.date_conversion_errors(_text_log(spark, tables_dir))
 
 
@@ -139,14 +152,17 @@ def strict_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of each text file at its last version: empty, hidden, UTF-8, BOM, line ends, blank title."""
     return audit.text_file_audit(_text_log(spark, tables_dir))
 
 
 def json_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of each JSON file at its last version: shape, objects held, typed fit, objects a multi-line reader drops."""
     return audit.json_file_audit(_json_log(spark, tables_dir))
 
 
 def rewritten_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths landed more than once, per folder, with first and last landing and whether content changed."""
     return audit.rewritten_files(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
 
 
@@ -154,70 +170,87 @@ def rewritten_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulletin_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct bulletin records with the number of exact copies of each."""
     return bulletin_table.exact_duplicates(_landed(spark, tables_dir))
 
 
 def bulletin_latest_by_class_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current (latest opened) bulletin of each class code and its posting count."""
     return bulletin_table.latest_by_class_code(_landed(spark, tables_dir))
 
 
 def open_bulletins_on_date(spark: SparkSession, tables_dir: str, day: str = "2019-06-01") -> DataFrame:
+    """Bulletins open for applications on ``day`` (start_date <= day <= end_date)."""
     return bulletin_table.open_on(_landed(spark, tables_dir), day)
 
 
 def salary_band_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary band of each class code: postings, rows with a salary, lowest start, highest end, mean midpoint."""
     return bulletin_table.salary_band_by_class(_landed(spark, tables_dir))
 
 
 def selection_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions and bulletins per selection method."""
     return bulletin_table.selection_method_counts(_landed(spark, tables_dir))
 
 
 def experience_education_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulletins per (experience_length, education_length) pair, values as written."""
     return bulletin_table.experience_education_matrix(_landed(spark, tables_dir))
 
 
 def application_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of opening: online, mail and other counts and the online share."""
     return bulletin_table.application_channel_share(_landed(spark, tables_dir))
 
 
 def openings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of opening: bulletins, distinct class codes and distinct titles."""
     return bulletin_table.openings_by_month(_landed(spark, tables_dir))
 
 
 def date_salary_sanity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record and broken rule: end before start, inverted or half salary."""
     return bulletin_table.date_salary_sanity(_landed(spark, tables_dir))
 
 
 def missing_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record column: rows, nulls, blank strings and the null share."""
     return bulletin_table.missing_field_report(_landed(spark, tables_dir))
 
 
 def title_normalized_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title regardless of case and spacing: bulletins, spellings and class codes."""
     return bulletin_table.title_groups(_landed(spark, tables_dir))
 
 
 def class_code_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class codes used with two or more titles, with those titles."""
     return bulletin_table.class_code_title_conflicts(_landed(spark, tables_dir))
 
 
 def top_posted_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most posted titles, ranked."""
     return bulletin_table.top_titles(_landed(spark, tables_dir), 10)
 
 
 def duties_keyword_search(spark: SparkSession, tables_dir: str, term: str = "inspection") -> DataFrame:
+    """Bulletins whose duties contain ``term``, ignoring case."""
     return bulletin_table.duties_search(_landed(spark, tables_dir), term)
 
 
 def salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary-start percentiles (10, 25, 50, 75, 90) in one pass, rank error about 0.01%."""
     return approx.salary_quantiles(_landed(spark, tables_dir))
 
 
 def distinct_titles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct titles per year of opening (HLL sketch; exact for small counts)."""
     return approx.distinct_titles_by_year(_landed(spark, tables_dir))
 
 
 def frequent_class_codes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class codes carrying at least 1% of the postings, with their counts."""
     return approx.frequent_class_codes(_landed(spark, tables_dir))
 
 
@@ -244,10 +277,12 @@ def read_json_lines_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taken JSON files that hold a corrupt record, with their raw text, for quarantine."""
     return _streams(spark, tables_dir).quarantine()
 
 
 def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the text stream appends: one extracted 13-column record per taken non-empty file."""
     return _streams(spark, tables_dir).text_records().select(*RECORD_COLUMNS)
 
 
@@ -270,22 +305,27 @@ def bulletin_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the streams skip because they are more than 7 days older than the newest taken file."""
     return _streams(spark, tables_dir).late_files()
 
 
 def stream_incremental_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: files taken, paths not taken, and records appended."""
     return _streams(spark, tables_dir).arrivals()
 
 
 def bulletin_console_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day that takes a file: records in that micro-batch and how many the console prints."""
     return _streams(spark, tables_dir).console_batches()
 
 
 def bulletins_per_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files per one-day event-time window of their modification time, under a 3-day watermark."""
     return _streams(spark, tables_dir).text_windows()
 
 
 def stream_dedup_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each JSON posting once, with the file that brought it first and its number of copies."""
     return _streams(spark, tables_dir).first_postings()
 
 
@@ -315,6 +355,8 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings found in both folders (current versions) whose text and JSON records
+    disagree, one row per differing field."""
     text_log, json_log = _text_log(spark, tables_dir), _json_log(spark, tables_dir)
     last_text = last_version_keys(text_log, include_hidden=False)
     text = ex.landing_fields(text_log.where(F.col("size_bytes") > 0), keys=last_text)
