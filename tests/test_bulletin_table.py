@@ -70,6 +70,12 @@ def test_rewritten_files_match_sql(spark, tables):
     assert _rows(got.collect()) == _rows(con.execute(sql.REWRITTEN_FILES_SQL).fetchall())
 
 
+def test_landing_delays_match_sql(spark, tables):
+    folder, con = tables
+    got = audit.landing_delays(read_table(spark, folder, "bulletin_files"), read_table(spark, folder, "bulletin_json_files"))
+    assert _rows(got.collect()) == _rows(con.execute(sql.LANDING_DELAYS_SQL).fetchall())
+
+
 def test_quantiles_within_rank_error(spark, tables):
     folder, con = tables
     values = sorted(v for (v,) in con.execute(

@@ -14,7 +14,15 @@ from typedocs.functions.bulletin import date_errors
 from typedocs.functions.text import decode_utf8, is_hidden_name, is_valid_utf8, strip
 from typedocs.operators.extract import landing_fields
 from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA
-from typedocs.sources.landing import LANDING_KEY, last_version_keys, pick, spread, with_document
+from typedocs.sources.landing import (
+    LANDING_KEY,
+    day_date,
+    last_version_keys,
+    pick,
+    spread,
+    utc_day,
+    with_document,
+)
 
 BOM = "EFBBBF"
 _VALUES = T.ArrayType(T.StringType())
@@ -131,3 +139,27 @@ def date_conversion_errors(files: DataFrame) -> DataFrame:
     docs = with_document(files.select(*LANDING_KEY, "content"))
     errs = docs.select(*LANDING_KEY, F.explode(date_errors("value")).alias("field"))
     return errs.dropDuplicates([*LANDING_KEY, "field"])
+
+
+def landing_delays(text_files: DataFrame, json_files: DataFrame, age_limit_days: float = 7.0) -> DataFrame:
+    """Per folder and UTC landing day: distinct landings, the mean and largest
+    delay between a file's modification and its landing (hours), and how many
+    landed already older than the age limit a file stream applies.
+
+    Reads only key columns; one aggregate per (folder, day) with map-side
+    combine. Use it to choose ``maxFileAge``.
+    """
+    def delays(files: DataFrame, folder: str) -> DataFrame:
+        keys = files.select("path", "landed_at", "modified_at").distinct()
+        hours = (F.unix_micros("landed_at") - F.unix_micros("modified_at")) / F.lit(3_600_000_000)
+        return keys.select(F.lit(folder).alias("folder"), utc_day("landed_at").alias("d"), hours.alias("h"))
+
+    both = delays(text_files, "text").unionByName(delays(json_files, "json"))
+    per_day = both.groupBy("folder", "d").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.avg("h").alias("mean_delay_hours"),
+        F.max("h").alias("max_delay_hours"),
+        F.count(F.when(F.col("h") > age_limit_days * 24, 1)).alias("over_age_limit"),
+    )
+    return per_day.select("folder", day_date("d").alias("day"), "files", "mean_delay_hours",
+                          "max_delay_hours", "over_age_limit")

@@ -126,3 +126,15 @@ FROM (SELECT 'text' AS folder, path, landed_at, CAST(content AS BLOB) AS content
       SELECT 'json', path, landed_at, CAST(content AS BLOB) FROM bulletin_json_files)
 GROUP BY folder, path HAVING count(DISTINCT landed_at) >= 2
 """
+
+LANDING_DELAYS_SQL = """
+SELECT folder, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS files,
+       avg(h) AS mean_delay_hours, max(h) AS max_delay_hours,
+       count(*) FILTER (WHERE h > 7 * 24) AS over_age_limit
+FROM (SELECT DISTINCT 'text' AS folder, path, landed_at,
+             (epoch_us(landed_at) - epoch_us(modified_at)) / 3600000000.0 AS h FROM bulletin_files
+      UNION ALL
+      SELECT DISTINCT 'json', path, landed_at,
+             (epoch_us(landed_at) - epoch_us(modified_at)) / 3600000000.0 FROM bulletin_json_files)
+GROUP BY folder, day
+"""

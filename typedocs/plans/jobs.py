@@ -166,6 +166,12 @@ def rewritten_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.rewritten_files(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
 
 
+def landing_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder and landing day: files, mean and largest modification-to-landing
+    delay in hours, and files past the 7-day age limit on landing."""
+    return audit.landing_delays(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- bulletin table
 
 
