@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from typedocs.operators.audit import json_file_audit
+from typedocs.operators.audit import json_file_audit, text_file_audit
 from typedocs.sources.json_records import explode_json_records
 from typedocs.sources.landing import last_versions
 from typedocs.sources.schemas import JSON_FIELDS
@@ -99,3 +99,39 @@ def test_record_counts_and_corrupt_files(spark, data_dir, scale):
         elif shape == "invalid" and row.content.strip():
             expected[row.path] = (1, True)
     assert got == expected
+
+
+def text_audit(content):
+    data = bytes(content)
+    try:
+        data.decode("utf-8")
+        utf8 = True
+    except UnicodeDecodeError:
+        utf8 = False
+    doc = data.decode("utf-8", "replace")
+    crlf = doc.count("\r\n")
+    cr, lf = doc.count("\r") - crlf, doc.count("\n") - crlf
+    kinds = [k for k, n in (("crlf", crlf), ("cr", cr), ("lf", lf)) if n]
+    line_end = "none" if not kinds else kinds[0] if len(kinds) == 1 else "mixed"
+    return (len(data) == 0, utf8, data[:3] == b"\xef\xbb\xbf", line_end, doc.strip(STRIP) == "")
+
+
+# Unicode white space (Python's, less the separators U+001C-U+001F) and the byte-order mark.
+STRIP = "".join(chr(c) for c in range(0x110000) if chr(c).isspace() and c not in range(0x1C, 0x20)) + "\ufeff"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_text_audit_matches_plain_python(spark, data_dir, scale):
+    path = os.path.join(data_dir, scale, "bulletin_files.parquet")
+    rows = pq.read_table(path, columns=["path", "landed_at", "content"]).to_pylist()
+    last = {}
+    for r in rows:
+        if r["path"] not in last or r["landed_at"] > last[r["path"]]["landed_at"]:
+            last[r["path"]] = r
+    expected = {}
+    for p, r in last.items():
+        empty, utf8, bom, line_end, blank = text_audit(r["content"])
+        expected[p] = (empty, p.rsplit("/", 1)[-1][:1] in ("_", "."), utf8, bom, line_end, blank)
+    got = {r.path: (r.empty, r.hidden, r.utf8, r.bom, r.line_end, r.title_blank)
+           for r in text_file_audit(spark.read.parquet(path)).collect()}
+    assert got == expected
