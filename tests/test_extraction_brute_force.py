@@ -19,7 +19,7 @@ MONTHS = ["JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE", "JULY", "AUGUS
           "SEPTEMBER", "OCTOBER", "NOVEMBER", "DECEMBER"]
 COUNT = "One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|one|two|three|four|five"
 # Python's \s also matches \x1c-\x1f; the rules use Unicode White_Space.
-S = "[" + "".join(c for c in STRIP_CHARS if c != "﻿") + "]"
+S = "[" + "".join(c for c in STRIP_CHARS if c != "\ufeff") + "]"
 AMOUNT = r"\$([0-9]{1,3}(?:,[0-9]{3})++)"
 
 

@@ -49,11 +49,11 @@ GOLDEN = {
 # [output column, whole document, expected value]
 CASES = [
     ["file_name", "\r\n\t CLERK \r\nbody", "CLERK"],
-    ["file_name", "﻿CLERK\nbody", "CLERK"],
+    ["file_name", "\ufeffCLERK\nbody", "CLERK"],
     ["file_name", " \n ", ""],
     ["file_name", None, None],
     ["classcode", "Class Code: 0012\n5 openings", "0012"],
-    ["classcode", "Class Code: 77", "77"],
+    ["classcode", "Class Code:\u00a077", "77"],
     ["classcode", "Class Code:77", None],
     ["classcode", "Class code: 12", None],
     ["start_date", "Open date:  01-02-69", "1969-01-02"],
