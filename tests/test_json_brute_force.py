@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from typedocs.operators.audit import json_file_audit, text_file_audit
+from typedocs.operators.extract import json_line_records
 from typedocs.sources.json_records import explode_json_records
 from typedocs.sources.landing import last_versions
 from typedocs.sources.schemas import JSON_FIELDS
@@ -135,3 +136,29 @@ def test_text_audit_matches_plain_python(spark, data_dir, scale):
     got = {r.path: (r.empty, r.hidden, r.utf8, r.bom, r.line_end, r.title_blank)
            for r in text_file_audit(spark.read.parquet(path)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lines_mode_matches_plain_python(spark, data_dir, scale):
+    path = os.path.join(data_dir, scale, "bulletin_json_files.parquet")
+    files = spark.read.parquet(path)
+    expected = {}
+    for row in files.select("path", "landed_at", "content").distinct().collect():
+        for number, line in enumerate(row.content.split("\n"), start=1):
+            line = line[:-1] if line.endswith("\r") else line
+            if not line.strip():
+                continue
+            vals = values(line)
+            if vals is not None and len(vals) == 1 and isinstance(vals[0], list):
+                objs = vals[0]
+                if objs:
+                    bad = not all(fits(o) for o in objs)
+                    expected[(row.path, row.landed_at, number)] = [bad] * len(objs)
+            elif vals is not None and len(vals) == 1 and isinstance(vals[0], dict):
+                expected[(row.path, row.landed_at, number)] = [not fits(vals[0])]
+            else:
+                expected[(row.path, row.landed_at, number)] = [True]
+    got = {}
+    for r in json_line_records(files).collect():
+        got.setdefault((r.path, r.landed_at, r.line), []).append(r.corrupt)
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}

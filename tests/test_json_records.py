@@ -36,6 +36,9 @@ def test_object_array_lines_and_bad_files(spark):
 
 
 def test_lines_mode_reads_every_line(spark):
-    df = spark.createDataFrame([("p", '{"file_name": "A"}\r\n\n{"file_name": "B"}\n  "x": 1\n')], "path string, content string")
+    content = '{"file_name": "A"}\r\n\n{"file_name": "B"}\n  "x": 1\n{"file_name": "C"} tail\n[{"file_name": "D"}]'
+    df = spark.createDataFrame([("p", content)], "path string, content string")
     rows = explode_json_lines(df, keep=["path"]).orderBy("line").collect()
-    assert [(r.line, r.file_name, r.corrupt) for r in rows] == [(1, "A", False), (3, "B", False), (4, None, True)]
+    assert [(r.line, r.file_name, r.corrupt) for r in rows] == [
+        (1, "A", False), (3, "B", False), (4, None, True), (5, None, True), (6, "D", False),
+    ]

@@ -81,9 +81,9 @@ def explode_json_lines(
     """Read each document line by line: one JSON value per line.
 
     Lines are split at LF, a CR before the LF dropped; blank lines give
-    nothing. A line holding an object gives one record, an array one per
-    element; any other line gives one all-null record marked corrupt. ``line``
-    is the 1-based line number.
+    nothing. A line holding exactly one object gives one record, exactly one
+    array one per element; any other line gives one all-null record marked
+    corrupt. ``line`` is the 1-based line number.
     """
     keep = keep or []
     lines = df.select(*keep, F.posexplode(F.split(F.col(content), "\n")).alias("_i", "_line"))
@@ -91,5 +91,9 @@ def explode_json_lines(
         *keep,
         (F.col("_i") + 1).cast("bigint").alias("line"),
         F.regexp_replace("_line", r"\r$", "").alias("_text"),
-    ).where(F.col("_text").rlike(r"\S"))
+    ).where(F.col("_text").rlike(r"(?U)\S"))
+    # A line must hold exactly one JSON value; anything else (trailing text
+    # after an object, say) is read as text that is not JSON.
+    whole = F.size(F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), "array<string>")) == 1
+    lines = lines.withColumn("_text", F.when(F.coalesce(whole, F.lit(False)), F.col("_text")).otherwise(F.lit("!")))
     return explode_json_records(lines, "_text", keep=keep + ["line"])
