@@ -370,11 +370,21 @@ def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.text_json_differences(text, json.where(~F.col("corrupt")))
 
 
+CURRENT_LANDED = "landed_bulletins_current"
+
+
 def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bulletin table after upserting the text stream's records by
-    (classcode, start_date), the newest file winning."""
+    (classcode, start_date), the newest file winning.
+
+    The merged table is written as a new version under the checkpoint folder
+    and the table name ``landed_bulletins_current`` is switched to it, so
+    readers of that name see the old table or the new one, never a mix.
+    """
     source = _streams(spark, tables_dir).text_records()
-    return reconcile.merge_by_key(_landed(spark, tables_dir), source)
+    merged = reconcile.merge_by_key(_landed(spark, tables_dir), source)
+    root = scratch_folder(spark, "landed-bulletins")
+    return maintenance.replace_table(spark, CURRENT_LANDED, merged, root).select(*RECORD_COLUMNS)
 
 
 # ---------------------------------------------------------------- chains, layout, models

@@ -1,4 +1,4 @@
-"""Table maintenance: compaction and a month-partitioned layout.
+"""Table maintenance: compaction, a month-partitioned layout and table replacement.
 
 Both write a new folder and never touch the folder they read, so a reader
 that started before the job keeps seeing the old files and a reader that
@@ -9,6 +9,8 @@ name is switched from one folder to the other in the catalog (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,4 +64,19 @@ def publish(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Point the table name ``name`` at ``folder`` in one catalog update."""
     df = spark.read.parquet(folder)
     df.createOrReplaceTempView(name)
-    return df
+    return spark.table(name)
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new, never reused version folder under ``root``."""
+    folder = f"{root.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> DataFrame:
+    """Change the table ``name`` to the rows of ``df``: write them as a new
+    version, then switch the name to it. Readers of the name see the old
+    version or the new one, never a mix; the old files stay for readers that
+    are still scanning them."""
+    return publish(spark, name, write_version(df, root))
