@@ -100,7 +100,9 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     days = candidates.select("day").distinct().checkpoint()
     n_days = days.count()
 
-    newest = days.select("day", F.lit(None).cast("bigint").alias("newest_us")).checkpoint()
+    # Round one, with no age limit yet: every path's first version is taken.
+    first_versions = candidates.groupBy("path").agg(F.min("day").alias("day"))
+    newest = _newest_before(candidates.join(first_versions, ["path", "day"], "left_semi"), days).checkpoint()
     for _ in range(max_rounds):
         first_pass = _taken_versions(candidates, newest, n_days, age_us)
         taken = candidates.join(
