@@ -36,10 +36,6 @@ MONTHS_UPPER = [
 ]
 
 
-class ExtractionError(ValueError):
-    """Raised in strict mode when a matched value cannot be converted."""
-
-
 def _guarded(flat: Column, guard: str | None, value: Column) -> Column:
     if guard is None:
         return value

@@ -19,10 +19,6 @@ WHITESPACE = (
 )
 STRIP_CHARS = WHITESPACE + "\ufeff"
 
-# One line break: a CRLF pair, a lone CR or a lone LF.
-LINE_BREAK = r"\r\n|\r|\n"
-
-
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
