@@ -83,3 +83,23 @@ def test_two_sinks_get_the_same_records(spark, scratch):
     run.wait()
     assert rows_received(run.parquet) == rows_received(run.console) == 2
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_quarantine_beside_the_ingest(spark, scratch):
+    _write(f"{scratch}/text/a.txt", BULLETIN)
+    _write(f"{scratch}/json/good.json", "[" + RECORD + "]")
+    bad = '[' + RECORD + ', {"file_name": "X", "salary_start": "5,000"}]'
+    _write(f"{scratch}/json/bad.json", bad)
+    _write(f"{scratch}/json/cut.json", '{"file_name": "Y", ')
+    run = ingest.start_ingest(
+        spark, f"{scratch}/text", f"{scratch}/json", f"{scratch}/out", f"{scratch}/ck",
+        console=False, available_now=True, keep_corrupt=False,
+    )
+    quarantine = ingest.start_quarantine(
+        spark, f"{scratch}/json", f"{scratch}/quarantine", f"{scratch}/ck-q", available_now=True
+    )
+    run.wait()
+    quarantine.awaitTermination()
+    held = {r.path.rsplit("/", 1)[-1]: (r.content, r.records) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert held == {"bad.json": (bad, 2), "cut.json": ('{"file_name": "Y", ', 1)}
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
