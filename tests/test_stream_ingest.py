@@ -7,6 +7,7 @@ import os
 import time
 
 from typedocs.plans import ingest
+from typedocs.sources.folders import read_json_folder
 from typedocs.streaming.sinks import rows_received
 
 BULLETIN = "\r\n".join([
@@ -103,3 +104,17 @@ def test_quarantine_beside_the_ingest(spark, scratch):
     held = {r.path.rsplit("/", 1)[-1]: (r.content, r.records) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
     assert held == {"bad.json": (bad, 2), "cut.json": ('{"file_name": "Y", ', 1)}
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_json_lines_folder_gives_every_record(spark, scratch):
+    _write(f"{scratch}/json/l.json", RECORD + "\n" + RECORD.replace("HARBOR", "RIVER") + "\n")
+    stream = read_json_folder(spark, f"{scratch}/json", stream=True, lines=True)
+    q = (
+        stream.select("line", "file_name").writeStream.format("parquet").option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(1, "HARBOR DATA ANALYST"), (2, "RIVER DATA ANALYST")]
+    whole = read_json_folder(spark, f"{scratch}/json", stream=False)
+    assert [r.file_name for r in whole.collect()] == ["HARBOR DATA ANALYST"]
