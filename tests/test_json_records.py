@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from typedocs.operators.extract import json_line_records
 from typedocs.sources.json_records import explode_json_lines, explode_json_records
 
 
@@ -42,3 +43,12 @@ def test_lines_mode_reads_every_line(spark):
     assert [(r.line, r.file_name, r.corrupt) for r in rows] == [
         (1, "A", False), (3, "B", False), (4, None, True), (5, None, True), (6, "D", False),
     ]
+
+
+def test_equal_objects_in_one_line_are_all_kept(spark):
+    line = '[{"file_name": "A"}, {"file_name": "A"}]'
+    df = spark.createDataFrame(
+        [("p", dt.datetime(2020, 1, 1), line), ("p", dt.datetime(2020, 1, 1), line)],
+        "path string, landed_at timestamp, content string",
+    )
+    assert [r.file_name for r in json_line_records(df).collect()] == ["A", "A"]

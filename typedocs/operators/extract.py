@@ -103,8 +103,10 @@ def json_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
 
 def json_line_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Records of JSON files read line by line, with their 1-based ``line``."""
-    parsed = explode_json_lines(spread(files.select(*LANDING_KEY, "content")), "content", keep=LANDING_KEY)
-    return _picked(parsed, keys)
+    parsed = explode_json_lines(
+        spread(files.select(*LANDING_KEY, "content")), "content", keep=LANDING_KEY, index="_record"
+    )
+    return _picked(parsed, keys).drop("_record")
 
 
 def union_records(text: DataFrame, json: DataFrame) -> DataFrame:

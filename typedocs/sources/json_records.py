@@ -77,13 +77,15 @@ def explode_json_lines(
     df: DataFrame,
     content: str = "content",
     keep: list[str] | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Read each document line by line: one JSON value per line.
 
     Lines are split at LF, a CR before the LF dropped; blank lines give
     nothing. A line holding exactly one object gives one record, exactly one
     array one per element; any other line gives one all-null record marked
-    corrupt. ``line`` is the 1-based line number.
+    corrupt. ``line`` is the 1-based line number; with ``index`` set, also
+    adds each record's 0-based position in its line.
     """
     keep = keep or []
     lines = df.select(*keep, F.posexplode(F.split(F.col(content), "\n")).alias("_i", "_line"))
@@ -96,4 +98,4 @@ def explode_json_lines(
     # after an object, say) is read as text that is not JSON.
     whole = F.size(F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), "array<string>")) == 1
     lines = lines.withColumn("_text", F.when(F.coalesce(whole, F.lit(False)), F.col("_text")).otherwise(F.lit("!")))
-    return explode_json_records(lines, "_text", keep=keep + ["line"])
+    return explode_json_records(lines, "_text", keep=keep + ["line"], index=index)
