@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from typedocs.functions.text import decode_utf8, normal_title
 from typedocs.operators import extract as ex
-from typedocs.sources.json_records import json_values
+from typedocs.sources.json_records import CORRUPT_FIELD, json_values
 from typedocs.sources.landing import LANDING_KEY, pick, utc_day
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.admission import TAKEN, admit_files
@@ -110,7 +110,7 @@ class BulletinStreams:
         content on to the pick.
         """
         parsed = self.json_log.select(*LANDING_KEY, "content", json_values(F.col("content")).alias("r"))
-        bad = parsed.where(F.exists("r", lambda x: x["_corrupt_record"].isNotNull())).select(
+        bad = parsed.where(F.exists("r", lambda x: x[CORRUPT_FIELD].isNotNull())).select(
             *LANDING_KEY, "content", F.size("r").cast("bigint").alias("records")
         )
         return pick(bad, self.taken_keys("json").drop("day")).select("path", "content", "records")
@@ -120,6 +120,7 @@ class BulletinStreams:
     def late_files(self) -> DataFrame:
         """Landings skipped by the age rule alone, both folders."""
         self.admit_both()
+
         def late(adm: DataFrame, folder: str) -> DataFrame:
             return adm.where(F.col("status") == "too_old").select(
                 F.lit(folder).alias("folder"), "path", "landed_at", "modified_at", "newest"
