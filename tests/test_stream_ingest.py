@@ -6,6 +6,7 @@ All bulletins and records below are invented for the test.
 import os
 import time
 
+from typedocs.__main__ import main
 from typedocs.plans import ingest
 from typedocs.sources.folders import read_json_folder
 from typedocs.streaming.sinks import rows_received
@@ -118,3 +119,13 @@ def test_json_lines_folder_gives_every_record(spark, scratch):
     assert got == [(1, "HARBOR DATA ANALYST"), (2, "RIVER DATA ANALYST")]
     whole = read_json_folder(spark, f"{scratch}/json", stream=False)
     assert [r.file_name for r in whole.collect()] == ["HARBOR DATA ANALYST"]
+
+
+def test_command_line_backfill(spark, scratch):
+    _write(f"{scratch}/text/a.txt", BULLETIN)
+    _write(f"{scratch}/json/r.json", RECORD)
+    args = ["ingest", "--text-dir", f"{scratch}/text", "--json-dir", f"{scratch}/json",
+            "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck", "--once"]
+    main(args)
+    main(args)
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
