@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from typedocs.functions.text import STRIP_CHARS
-from typedocs.operators.extract import landing_fields
+from typedocs.operators.extract import document_fields, landing_fields
 
 MONTHS = ["JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE", "JULY", "AUGUST",
           "SEPTEMBER", "OCTOBER", "NOVEMBER", "DECEMBER"]
@@ -99,3 +99,25 @@ def test_fields_match_plain_python(spark, data_dir, scale):
             if g[name] != value:
                 mismatches.append((g.path, name, g[name], value))
     assert mismatches == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_general_corpus_matches_plain_python(spark, data_dir, scale):
+    path = os.path.join(data_dir, scale, "documents.parquet")
+    rows = pq.read_table(path, columns=["doc_id", "text"]).to_pylist()
+    got = document_fields(spark.read.parquet(path), "doc_id", "text").collect()
+    assert len(got) == len(rows)
+    expected = {}
+    for r in rows:
+        expected.setdefault(r["doc_id"], []).append(fields(r["text"]))
+    mismatches = []
+    for g in got:
+        exp = expected[g.doc_id][0]
+        if exp is None:
+            if any(g[k] is not None for k in g.asDict() if k != "doc_id"):
+                mismatches.append((g.doc_id, "not all null"))
+            continue
+        for name, value in exp.items():
+            if g[name] != value:
+                mismatches.append((g.doc_id, name, g[name], value))
+    assert mismatches == []
