@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from typedocs.streaming.admission import admit_files
@@ -42,17 +43,24 @@ def brute_force(rows, age=dt.timedelta(days=7)):
     return status
 
 
-def test_admission_matches_day_by_day_replay(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize(
+    "seed,landings,span_days,stale_share,paths,same_day_share",
+    [(3, 300, 120, 0.15, 200, 0.0), (11, 400, 60, 0.4, 120, 0.1), (29, 250, 400, 0.25, 300, 0.05)],
+)
+def test_admission_matches_day_by_day_replay(spark, seed, landings, span_days, stale_share, paths, same_day_share):
+    rng = random.Random(seed)
     rows = []
-    for i in range(300):
-        landed = T0 + dt.timedelta(hours=rng.randrange(0, 24 * 120))
-        stale = rng.random() < 0.15
+    for i in range(landings):
+        landed = T0 + dt.timedelta(hours=rng.randrange(0, 24 * span_days))
+        stale = rng.random() < stale_share
         modified = landed - (dt.timedelta(days=rng.randrange(8, 40)) if stale else dt.timedelta(minutes=5))
-        name = rng.choice(["", "", "", "", "_", "."]) + f"f{rng.randrange(0, 200)}.txt"
+        name = rng.choice(["", "", "", "", "_", "."]) + f"f{rng.randrange(0, paths)}.txt"
         rows.append((f"in/{name}", landed, modified))
         if rng.random() < 0.1:
             rows.append(rows[-1])
+        if rng.random() < same_day_share and landed.hour < 23:
+            later = landed + dt.timedelta(minutes=rng.randrange(1, 59))
+            rows.append((f"in/{name}", later, later - dt.timedelta(minutes=1)))
     status = brute_force(rows)
     df = spark.createDataFrame(
         [(p, la, m, 10, bytearray(b"x")) for p, la, m in rows],
