@@ -8,11 +8,13 @@ section matching and the literal guards against an independent reading.
 import datetime as dt
 import os
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from typedocs.functions.text import STRIP_CHARS
+from typedocs.operators.audit import extraction_coverage
 from typedocs.operators.extract import document_fields, landing_fields
 
 MONTHS = ["JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE", "JULY", "AUGUST",
@@ -121,3 +123,23 @@ def test_general_corpus_matches_plain_python(spark, data_dir, scale):
             if g[name] != value:
                 mismatches.append((g.doc_id, name, g[name], value))
     assert mismatches == []
+
+
+def test_extraction_coverage_counts_extracted_fields(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01", "bulletin_files.parquet")
+    rows = pq.read_table(path, columns=["path", "landed_at", "size_bytes", "content"]).to_pylist()
+    seen, docs, hits = set(), Counter(), Counter()
+    for r in rows:
+        key = (r["path"], r["landed_at"])
+        if key in seen or r["size_bytes"] == 0 or r["path"].rsplit("/", 1)[-1][:1] in ("_", "."):
+            continue
+        seen.add(key)
+        month = r["landed_at"].date().replace(day=1)
+        docs[month] += 1
+        for name, value in fields(bytes(r["content"]).decode("utf-8", "replace")).items():
+            if value is not None:
+                hits[(month, name)] += 1
+    got = extraction_coverage(spark.read.parquet(path)).collect()
+    assert {(r.month, r.field): (r.documents, r.extracted) for r in got} == {
+        (m, f): (docs[m], hits[(m, f)]) for m in docs for f in {r.field for r in got}
+    }

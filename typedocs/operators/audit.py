@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from typedocs.functions.bulletin import date_errors
+from typedocs.functions.bulletin import FIELD_ORDER, date_errors
 from typedocs.functions.text import decode_utf8, is_hidden_name, is_valid_utf8, strip
 from typedocs.operators.extract import landing_fields
 from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA
@@ -163,3 +163,27 @@ def landing_delays(text_files: DataFrame, json_files: DataFrame, age_limit_days:
     )
     return per_day.select("folder", day_date("d").alias("day"), "files", "mean_delay_hours",
                           "max_delay_hours", "over_age_limit")
+
+
+def extraction_coverage(files: DataFrame) -> DataFrame:
+    """Per UTC landing month and bulletin field: non-empty, non-hidden landed
+    documents, how many of them had the field extracted, and the share.
+
+    A drop in one field's share after some month is the first sign that
+    bulletins changed their layout. One aggregate per month with map-side
+    combine; the fields are turned into rows after aggregating.
+    """
+    fields = [f for f in FIELD_ORDER if f not in ("position", "application_location")]
+    docs = files.where((F.col("size_bytes") > 0) & ~is_hidden_name("path"))
+    got = landing_fields(docs, fields)
+    month = F.trunc(day_date(utc_day("landed_at")), "month")
+    per_month = got.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        *[F.count(F.col(f)).alias(f) for f in fields],
+    )
+    rows = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("extracted")) for f in fields]))
+    out = per_month.select("month", "documents", rows.alias("r"))
+    return out.select(
+        "month", "r.field", "documents", "r.extracted",
+        (F.col("r.extracted") / F.col("documents")).alias("share"),
+    )

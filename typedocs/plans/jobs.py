@@ -172,6 +172,12 @@ def landing_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landing_delays(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
 
 
+def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month and field: landed bulletin documents and how many had
+    the field extracted, to spot layout changes."""
+    return audit.extraction_coverage(_text_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- bulletin table
 
 
