@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from test_json_brute_force import fits
 from typedocs.sources.landing import read_table
 from typedocs.streaming.replay import BulletinStreams
 
@@ -123,3 +124,33 @@ def test_windows_with_watermark(streams):
             watermark = m if watermark is None else max(watermark, m)
     got = {r.window_start: (r.files, r.bytes) for r in s.text_windows().collect()}
     assert got == {k: tuple(v) for k, v in counts.items()}
+
+
+def test_documents_and_quarantine(streams):
+    s, text, js = streams
+    docs = {}
+    for _, _, taken, _ in replay(text):
+        for r in taken:
+            if r["size_bytes"] > 0:
+                docs[r["path"]] = bytes(r["content"]).decode("utf-8", "replace")
+    assert {r.path: r.value for r in s.text_documents().collect()} == docs
+    bad = {}
+    for _, _, taken, _ in replay(js):
+        for r in taken:
+            n, corrupt = json_file_records(r["content"])
+            if corrupt:
+                bad[r["path"]] = (r["content"], n)
+    assert {r.path: (r.content, r.records) for r in s.quarantine().collect()} == bad
+
+
+def json_file_records(text):
+    """Records a JSON file gives and whether any is corrupt, read as a whole file."""
+    if text is None or not text.strip():
+        return 0, False
+    try:
+        value, _ = json.JSONDecoder().raw_decode(text.strip())
+    except ValueError:
+        return 1, True
+    if isinstance(value, list):
+        return len(value), not all(fits(o) for o in value)
+    return 1, not fits(value)
