@@ -8,8 +8,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from test_extraction_brute_force import fields
 from test_json_brute_force import fits
 from typedocs.sources.landing import read_table
+from typedocs.sources.schemas import JSON_FIELDS, RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams
 
 AGE = dt.timedelta(days=7)
@@ -154,3 +156,53 @@ def json_file_records(text):
     if isinstance(value, list):
         return len(value), not all(fits(o) for o in value)
     return 1, not fits(value)
+
+
+def typed_record(obj):
+    """A JSON object typed by the record schema: strings as written, other
+    values as compact JSON text, numbers as doubles, yyyy-MM-dd dates."""
+    out = {}
+    for name, dtype in JSON_FIELDS:
+        v = obj.get(name) if isinstance(obj, dict) else None
+        kind = dtype.typeName()
+        if v is None:
+            out[name] = None
+        elif kind == "string":
+            out[name] = v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+        elif kind == "double":
+            out[name] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        else:
+            try:
+                out[name] = dt.date.fromisoformat(v) if isinstance(v, str) and len(v) == 10 else None
+            except ValueError:
+                out[name] = None
+    return out
+
+
+def json_file_typed(text):
+    if text is None or not text.strip():
+        return []
+    try:
+        value, _ = json.JSONDecoder().raw_decode(text.strip())
+    except ValueError:
+        return [typed_record({})]
+    objs = value if isinstance(value, list) else [value]
+    return [typed_record(o) for o in objs]
+
+
+def test_ingest_records_match_plain_python(streams):
+    s, text, js = streams
+    expected = []
+    for _, _, taken, _ in replay(text):
+        for r in taken:
+            if r["size_bytes"] > 0:
+                f = fields(bytes(r["content"]).decode("utf-8", "replace"))
+                if f["selection"] is not None:
+                    f["selection"] = "[" + ", ".join(f["selection"]) + "]"
+                expected.append(tuple(f[c] for c in RECORD_COLUMNS))
+    for _, _, taken, _ in replay(js):
+        for r in taken:
+            for rec in json_file_typed(r["content"]):
+                expected.append(tuple(rec[c] for c in RECORD_COLUMNS))
+    got = [tuple(r) for r in s.records().collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
