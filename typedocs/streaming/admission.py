@@ -15,7 +15,8 @@ day, ``newest(d)``: the greatest modification time taken on days before
 
 1. guess ``newest`` (at first: no limit);
 2. per path, the taken version is its first version that passes the age test
-   (an aggregate over paths, with map-side combine);
+   (for the few paths that landed on several days an aggregate over paths,
+   with map-side combine; for the rest a filter);
 3. recompute ``newest`` as the running maximum, over days, of the taken
    modification times;
 4. repeat until the table does not change.
@@ -65,10 +66,22 @@ def _newest_before(taken: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _taken_versions(candidates: DataFrame, newest: DataFrame, n_days: int, age_us: int) -> DataFrame:
-    judged = _join_days(candidates, newest, n_days)
-    passes = F.col("newest_us").isNull() | (F.col("mod_us") >= F.col("newest_us") - F.lit(age_us))
-    return judged.where(passes).groupBy("path").agg(F.min("day").alias("taken_day"))
+def _passes(age_us: int):
+    return F.col("newest_us").isNull() | (F.col("mod_us") >= F.col("newest_us") - F.lit(age_us))
+
+
+def _first_passing_day(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int) -> DataFrame:
+    """Per path that landed on several days: the first day whose landing passes the age test."""
+    judged = _join_days(multi, newest, n_days)
+    return judged.where(_passes(age_us)).groupBy("path").agg(F.min("day").alias("taken_day"))
+
+
+def _taken_times(single, multi, newest, n_days: int, age_us: int) -> DataFrame:
+    """``day, mod_us`` of every landing taken under a given per-day ``newest``."""
+    once = _join_days(single, newest, n_days).where(_passes(age_us)).select("day", "mod_us")
+    first = _first_passing_day(multi, newest, n_days, age_us).withColumnRenamed("taken_day", "day")
+    again = multi.join(first, ["path", "day"], "left_semi").select("day", "mod_us")
+    return once.unionByName(again)
 
 
 def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: int = 64) -> DataFrame:
@@ -80,6 +93,10 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     (skipped by the age rule) and ``replaced`` (a later landing of the path on
     the same day replaced it), and ``newest`` the greatest modification time
     taken on earlier days. Only key columns are read; contents are not.
+
+    Most paths land on one day only; their landing is taken exactly when it
+    passes the age test, with no grouping. Only paths that landed on several
+    days are grouped by path, so each round shuffles that minority.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -91,24 +108,30 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
         .withColumn("mod_us", F.unix_micros("modified_at"))
         .withColumn("hidden", is_hidden_name("path"))
     )
-    last_of_day = keys.groupBy("path", "day").agg(F.max("landed_at").alias("_last"))
-    keys = keys.join(last_of_day, ["path", "day"]).withColumn(
-        "visible", F.col("landed_at") == F.col("_last")
-    ).drop("_last")
-    keys = keys.checkpoint()
-    candidates = keys.where(F.col("visible") & ~F.col("hidden")).select("path", "day", "mod_us")
+    # One row per (path, day): its last landing, and on how many days the path
+    # landed (a window over a path's landing days, at most one per calendar day).
+    path_days = keys.groupBy("path", "day").agg(F.max("landed_at").alias("_last")).withColumn(
+        "_days", F.count(F.lit(1)).over(Window.partitionBy("path"))
+    )
+    keys = (
+        keys.join(path_days, ["path", "day"])
+        .withColumn("visible", F.col("landed_at") == F.col("_last"))
+        .withColumn("multi", (F.col("_days") > 1) & ~F.col("hidden"))
+        .drop("_last", "_days")
+        .checkpoint()
+    )
+    candidates = keys.where(F.col("visible") & ~F.col("hidden"))
+    single = candidates.where(~F.col("multi")).select("day", "mod_us")
+    multi = candidates.where(F.col("multi")).select("path", "day", "mod_us")
     days = candidates.select("day").distinct().checkpoint()
     n_days = days.count()
 
     # Round one, with no age limit yet: every path's first version is taken.
-    first_versions = candidates.groupBy("path").agg(F.min("day").alias("day"))
-    newest = _newest_before(candidates.join(first_versions, ["path", "day"], "left_semi"), days).checkpoint()
+    first_days = multi.groupBy("path").agg(F.min("day").alias("day"))
+    first_taken = single.unionByName(multi.join(first_days, ["path", "day"], "left_semi").select("day", "mod_us"))
+    newest = _newest_before(first_taken, days).checkpoint()
     for _ in range(max_rounds):
-        first_pass = _taken_versions(candidates, newest, n_days, age_us)
-        taken = candidates.join(
-            first_pass.withColumnRenamed("taken_day", "day"), ["path", "day"], "left_semi"
-        )
-        updated = _newest_before(taken, days).checkpoint()
+        updated = _newest_before(_taken_times(single, multi, newest, n_days, age_us), days).checkpoint()
         changed = (
             updated.alias("u").join(newest.alias("n"), "day")
             .where(~F.col("u.newest_us").eqNullSafe(F.col("n.newest_us")))
@@ -120,20 +143,27 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     else:
         raise RuntimeError("file admission did not settle; raise max_rounds")
 
-    first_pass = _taken_versions(candidates, newest, n_days, age_us).checkpoint()
-    judged = _join_days(keys, newest, n_days).join(first_pass, "path", "left")
-    status = (
+    judged = _join_days(keys, newest, n_days)
+    once = judged.where(~F.col("multi")).withColumn(
+        "status",
         F.when(F.col("hidden"), F.lit(HIDDEN))
         .when(~F.col("visible"), F.lit(REPLACED))
+        .when(_passes(age_us), F.lit(TAKEN))
+        .otherwise(F.lit(TOO_OLD)),
+    )
+    first_pass = _first_passing_day(multi, newest, n_days, age_us).checkpoint()
+    several = judged.where(F.col("multi")).join(first_pass, "path", "left").withColumn(
+        "status",
+        F.when(~F.col("visible"), F.lit(REPLACED))
         .when(F.col("day") == F.col("taken_day"), F.lit(TAKEN))
         .when(F.col("day") > F.col("taken_day"), F.lit(ALREADY_TAKEN))
-        .otherwise(F.lit(TOO_OLD))
+        .otherwise(F.lit(TOO_OLD)),
     )
-    return judged.select(
+    columns = [
         "path", "landed_at", "modified_at", "size_bytes",
-        day_date("day").alias("day"), status.alias("status"),
-        F.timestamp_micros("newest_us").alias("newest"),
-    )
+        day_date("day").alias("day"), "status", F.timestamp_micros("newest_us").alias("newest"),
+    ]
+    return once.select(*columns).unionByName(several.select(*columns))
 
 
 def taken_landings(files: DataFrame, admission: DataFrame) -> DataFrame:
