@@ -6,6 +6,8 @@ All bulletins and records below are invented for the test.
 import os
 import time
 
+import pytest
+
 from typedocs.__main__ import main
 from typedocs.plans import ingest
 from typedocs.sources.folders import read_json_folder
@@ -129,3 +131,28 @@ def test_command_line_backfill(spark, scratch):
     main(args)
     main(args)
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_watch_ends_when_either_query_ends(spark, scratch):
+    _write(f"{scratch}/text/a.txt", BULLETIN)
+    _write(f"{scratch}/json/r.json", RECORD)
+    run = ingest.start_ingest(
+        spark, f"{scratch}/text", f"{scratch}/json", f"{scratch}/out", f"{scratch}/ck",
+        console=True, console_checkpoint=f"{scratch}/ck-console", trigger="1 second",
+    )
+    run.console.stop()
+    ended = run.watch()
+    assert ended is run.console
+    assert not run.parquet.isActive
+
+
+def test_strict_live_run_stops_and_names_the_field(spark, scratch):
+    _write(f"{scratch}/text/bad.txt", BULLETIN.replace("09-20-19", "13-45-19"))
+    _write(f"{scratch}/json/r.json", RECORD)
+    run = ingest.start_ingest(
+        spark, f"{scratch}/text", f"{scratch}/json", f"{scratch}/out", f"{scratch}/ck",
+        console=False, trigger="1 second", on_error="fail",
+    )
+    with pytest.raises(Exception) as err:
+        run.watch()
+    assert "start_date" in str(err.value)

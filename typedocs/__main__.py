@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trigger", default=LIVE_INTERVAL)
     run.add_argument("--once", action="store_true", help="take every file present, then stop")
     run.add_argument("--drop-corrupt", action="store_true", help="leave out records of bad JSON files")
+    run.add_argument("--strict", action="store_true", help="stop on a matched date that is not a real date")
     run.add_argument("--max-files-per-trigger")
     quarantine = sub.add_parser("quarantine", help="raw text of JSON files that fail the schema")
     quarantine.add_argument("--json-dir", required=True)
@@ -56,9 +57,13 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.text_dir, args.json_dir, args.output, args.checkpoint,
             console=args.console, console_checkpoint=args.console_checkpoint,
             trigger=args.trigger, available_now=args.once, keep_corrupt=not args.drop_corrupt,
+            on_error="fail" if args.strict else "null",
             **options,
         )
-        run.wait()
+        if args.once:
+            run.wait()
+        else:
+            run.watch()
     else:
         ingest.start_quarantine(
             spark, args.json_dir, args.output, args.checkpoint, available_now=args.once
