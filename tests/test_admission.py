@@ -12,9 +12,13 @@ DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2020, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 
-def brute_force(rows, age=dt.timedelta(days=7)):
-    """Replay the stream one landing day at a time, keeping its state."""
-    taken_paths, newest, status = set(), None, {}
+def brute_force(rows, age=dt.timedelta(days=7), forget=False):
+    """Replay the stream one landing day at a time, keeping its state.
+
+    With ``forget`` a taken path is remembered only while its modification
+    time is within ``age`` of the newest taken file, as Spark's file source does.
+    """
+    taken_paths, newest, status = {}, None, {}
     distinct = {(p, la): (p, la, m) for p, la, m in rows}
     by_day = {}
     for p, la, m in distinct.values():
@@ -30,13 +34,13 @@ def brute_force(rows, age=dt.timedelta(days=7)):
         for p, la, m in visible.values():
             if p.rsplit("/", 1)[-1][:1] in ("_", "."):
                 status[(p, la)] = "hidden"
-            elif p in taken_paths:
+            elif p in taken_paths and not (forget and newest is not None and taken_paths[p] < newest - age):
                 status[(p, la)] = "already_taken"
             elif newest is not None and m < newest - age:
                 status[(p, la)] = "too_old"
             else:
                 status[(p, la)] = "taken"
-                taken_paths.add(p)
+                taken_paths[p] = m
                 day_max = m if day_max is None else max(day_max, m)
         if day_max is not None:
             newest = day_max if newest is None else max(newest, day_max)
@@ -47,7 +51,10 @@ def brute_force(rows, age=dt.timedelta(days=7)):
     "seed,landings,span_days,stale_share,paths,same_day_share",
     [(3, 300, 120, 0.15, 200, 0.0), (11, 400, 60, 0.4, 120, 0.1), (29, 250, 400, 0.25, 300, 0.05)],
 )
-def test_admission_matches_day_by_day_replay(spark, seed, landings, span_days, stale_share, paths, same_day_share):
+@pytest.mark.parametrize("forget", [False, True])
+def test_admission_matches_day_by_day_replay(
+    spark, seed, landings, span_days, stale_share, paths, same_day_share, forget
+):
     rng = random.Random(seed)
     rows = []
     for i in range(landings):
@@ -61,14 +68,14 @@ def test_admission_matches_day_by_day_replay(spark, seed, landings, span_days, s
         if rng.random() < same_day_share and landed.hour < 23:
             later = landed + dt.timedelta(minutes=rng.randrange(1, 59))
             rows.append((f"in/{name}", later, later - dt.timedelta(minutes=1)))
-    status = brute_force(rows)
+    status = brute_force(rows, forget=forget)
     df = spark.createDataFrame(
         [(p, la, m, 10, bytearray(b"x")) for p, la, m in rows],
         "path string, landed_at timestamp, modified_at timestamp, size_bytes bigint, content binary",
     )
     got = {
         (r.path, r.landed_at.replace(tzinfo=dt.timezone.utc)): r.status
-        for r in admit_files(df).collect()
+        for r in admit_files(df, forget_after_age=forget).collect()
     }
     assert got == status
     assert set(got.values()) >= {"taken", "too_old", "already_taken", "hidden"}

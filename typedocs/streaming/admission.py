@@ -76,15 +76,64 @@ def _first_passing_day(multi: DataFrame, newest: DataFrame, n_days: int, age_us:
     return judged.where(_passes(age_us)).groupBy("path").agg(F.min("day").alias("taken_day"))
 
 
-def _taken_times(single, multi, newest, n_days: int, age_us: int) -> DataFrame:
+def _forgetting_scan(age_us: int):
+    """A pandas function that judges one path's landings in day order as a file
+    source that forgets a path once the path's time falls behind the age limit
+    (so a later rewrite is read again). It refers only to pandas, so it runs
+    wherever the executors can import pandas."""
+
+    def scan(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("day")
+        last, statuses = None, []
+        for mod, newest in zip(pdf["mod_us"], pdf["newest_us"]):
+            limit = None if pd.isna(newest) else int(newest) - age_us
+            if last is not None and (limit is None or last >= limit):
+                statuses.append("already_taken")
+            elif limit is not None and int(mod) < limit:
+                statuses.append("too_old")
+            else:
+                statuses.append("taken")
+                last = int(mod)
+        return pd.DataFrame({
+            "path": pdf["path"].to_numpy(), "day": pdf["day"].to_numpy(),
+            "mod_us": pdf["mod_us"].to_numpy(), "status": statuses,
+        })
+
+    return scan
+
+
+def _multi_status(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int, forget: bool) -> DataFrame:
+    """``path, day, mod_us, status`` of the visible landings of paths that
+    landed on several days."""
+    if forget:
+        judged = _join_days(multi, newest, n_days).select("path", "day", "mod_us", "newest_us")
+        return judged.groupBy("path").applyInPandas(
+            _forgetting_scan(age_us), "path string, day int, mod_us bigint, status string"
+        )
+    first = _first_passing_day(multi, newest, n_days, age_us)
+    return multi.join(first, "path", "left").select(
+        "path", "day", "mod_us",
+        F.when(F.col("day") == F.col("taken_day"), F.lit(TAKEN))
+        .when(F.col("day") > F.col("taken_day"), F.lit(ALREADY_TAKEN))
+        .otherwise(F.lit(TOO_OLD)).alias("status"),
+    )
+
+
+def _taken_times(single, multi, newest, n_days: int, age_us: int, forget: bool) -> DataFrame:
     """``day, mod_us`` of every landing taken under a given per-day ``newest``."""
     once = _join_days(single, newest, n_days).where(_passes(age_us)).select("day", "mod_us")
-    first = _first_passing_day(multi, newest, n_days, age_us).withColumnRenamed("taken_day", "day")
-    again = multi.join(first, ["path", "day"], "left_semi").select("day", "mod_us")
-    return once.unionByName(again)
+    again = _multi_status(multi, newest, n_days, age_us, forget).where(F.col("status") == TAKEN)
+    return once.unionByName(again.select("day", "mod_us"))
 
 
-def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: int = 64) -> DataFrame:
+def admit_files(
+    files: DataFrame,
+    max_file_age_days: float = 7.0,
+    max_rounds: int = 64,
+    forget_after_age: bool = False,
+) -> DataFrame:
     """The fate of every distinct landing of a landing log under a file stream.
 
     Returns ``path, landed_at, modified_at, size_bytes, day, status, newest``:
@@ -94,9 +143,16 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     the same day replaced it), and ``newest`` the greatest modification time
     taken on earlier days. Only key columns are read; contents are not.
 
+    By default a path once taken is never taken again. With
+    ``forget_after_age`` the rule is that of Spark's file source itself: a
+    taken path is forgotten once its modification time falls more than the
+    age limit behind the newest file, and a later rewrite is then read again.
+
     Most paths land on one day only; their landing is taken exactly when it
     passes the age test, with no grouping. Only paths that landed on several
-    days are grouped by path, so each round shuffles that minority.
+    days are grouped by path, so each round shuffles that minority; with
+    ``forget_after_age`` each such path's landings (at most one per calendar
+    day) are scanned in order by a small pandas function.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -131,7 +187,9 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
     first_taken = single.unionByName(multi.join(first_days, ["path", "day"], "left_semi").select("day", "mod_us"))
     newest = _newest_before(first_taken, days).checkpoint()
     for _ in range(max_rounds):
-        updated = _newest_before(_taken_times(single, multi, newest, n_days, age_us), days).checkpoint()
+        updated = _newest_before(
+            _taken_times(single, multi, newest, n_days, age_us, forget_after_age), days
+        ).checkpoint()
         changed = (
             updated.alias("u").join(newest.alias("n"), "day")
             .where(~F.col("u.newest_us").eqNullSafe(F.col("n.newest_us")))
@@ -151,13 +209,12 @@ def admit_files(files: DataFrame, max_file_age_days: float = 7.0, max_rounds: in
         .when(_passes(age_us), F.lit(TAKEN))
         .otherwise(F.lit(TOO_OLD)),
     )
-    first_pass = _first_passing_day(multi, newest, n_days, age_us).checkpoint()
-    several = judged.where(F.col("multi")).join(first_pass, "path", "left").withColumn(
+    decided = _multi_status(multi, newest, n_days, age_us, forget_after_age).select(
+        "path", "day", F.col("status").alias("_status")
+    ).checkpoint()
+    several = judged.where(F.col("multi")).join(decided, ["path", "day"], "left").withColumn(
         "status",
-        F.when(~F.col("visible"), F.lit(REPLACED))
-        .when(F.col("day") == F.col("taken_day"), F.lit(TAKEN))
-        .when(F.col("day") > F.col("taken_day"), F.lit(ALREADY_TAKEN))
-        .otherwise(F.lit(TOO_OLD)),
+        F.when(~F.col("visible"), F.lit(REPLACED)).otherwise(F.col("_status")),
     )
     columns = [
         "path", "landed_at", "modified_at", "size_bytes",

@@ -31,18 +31,29 @@ class BulletinStreams:
     """The two bulletin streams (text folder and JSON folder) over their logs.
 
     Admission is computed once per folder and reused by every derived table.
+    ``forget_after_age=True`` replays Spark's file source exactly, including
+    re-reading a path rewritten after the age limit has passed.
     """
 
-    def __init__(self, text_log: DataFrame, json_log: DataFrame, max_file_age_days: float = 7.0):
+    def __init__(
+        self,
+        text_log: DataFrame,
+        json_log: DataFrame,
+        max_file_age_days: float = 7.0,
+        forget_after_age: bool = False,
+    ):
         self.text_log = text_log
         self.json_log = json_log
         self.max_file_age_days = max_file_age_days
+        self.forget_after_age = forget_after_age
         self._admissions: dict[str, DataFrame] = {}
 
     def _admission(self, folder: str) -> DataFrame:
         if folder not in self._admissions:
             log = self.text_log if folder == "text" else self.json_log
-            self._admissions[folder] = admit_files(log, self.max_file_age_days)
+            self._admissions[folder] = admit_files(
+                log, self.max_file_age_days, forget_after_age=self.forget_after_age
+            )
         return self._admissions[folder]
 
     def admit_both(self) -> "BulletinStreams":
@@ -57,7 +68,7 @@ class BulletinStreams:
 
     def _admit(self, folder: str) -> DataFrame:
         log = self.text_log if folder == "text" else self.json_log
-        return admit_files(log, self.max_file_age_days)
+        return admit_files(log, self.max_file_age_days, forget_after_age=self.forget_after_age)
 
     @property
     def text_admission(self) -> DataFrame:
