@@ -76,56 +76,82 @@ def _first_passing_day(multi: DataFrame, newest: DataFrame, n_days: int, age_us:
     return judged.where(_passes(age_us)).groupBy("path").agg(F.min("day").alias("taken_day"))
 
 
-def _forgetting_scan(age_us: int):
-    """A pandas function that judges one path's landings in day order as a file
-    source that forgets a path once the path's time falls behind the age limit
-    (so a later rewrite is read again). It refers only to pandas, so it runs
-    wherever the executors can import pandas."""
+def _forgetting_scan(age_us: int, run_days: list[int], newest: list[int | None]):
+    """A pandas function that replays one path's landings as Spark's file
+    source does when it forgets a path whose time fell behind the age limit.
+
+    ``run_days`` are the folder's landing days (one stream run each) and
+    ``newest`` the greatest modification time read before each of them; both
+    have one entry per landing day, a size set by the calendar. A landing that
+    arrives while its path is still remembered is read later, on the first run
+    at which the path is forgotten, if it is still within the age limit then.
+    The function refers only to the standard library and pandas.
+    """
+    floor = -(1 << 62)
+    marks = [floor if n is None else int(n) for n in newest]
+    where = {d: i for i, d in enumerate(run_days)}
 
     def scan(pdf):
+        import bisect
+
         import pandas as pd
 
         pdf = pdf.sort_values("day")
-        last, statuses = None, []
-        for mod, newest in zip(pdf["mod_us"], pdf["newest_us"]):
-            limit = None if pd.isna(newest) else int(newest) - age_us
-            if last is not None and (limit is None or last >= limit):
-                statuses.append("already_taken")
-            elif limit is not None and int(mod) < limit:
-                statuses.append("too_old")
+        days, mods = [int(d) for d in pdf["day"]], [int(m) for m in pdf["mod_us"]]
+        entry, statuses, read = None, [], []
+        for i, (day, mod) in enumerate(zip(days, mods)):
+            at = where[day]
+            limit = None if marks[at] == floor else marks[at] - age_us
+            read_day = None
+            if entry is not None and (limit is None or entry >= limit):
+                status = "already_taken"
+                purge_at = bisect.bisect_right(marks, entry + age_us, lo=at + 1)
+                next_day = days[i + 1] if i + 1 < len(days) else None
+                if purge_at < len(run_days) and (next_day is None or run_days[purge_at] < next_day):
+                    if mod >= marks[purge_at] - age_us:
+                        status, read_day, entry = "taken", run_days[purge_at], mod
+            elif limit is not None and mod < limit:
+                status = "too_old"
             else:
-                statuses.append("taken")
-                last = int(mod)
+                status, read_day, entry = "taken", day, mod
+            statuses.append(status)
+            read.append(read_day)
         return pd.DataFrame({
             "path": pdf["path"].to_numpy(), "day": pdf["day"].to_numpy(),
             "mod_us": pdf["mod_us"].to_numpy(), "status": statuses,
+            "read_day": pd.array(read, dtype="Int64"),
         })
 
     return scan
 
 
+MULTI_SCHEMA = "path string, day int, mod_us bigint, status string, read_day int"
+
+
 def _multi_status(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int, forget: bool) -> DataFrame:
-    """``path, day, mod_us, status`` of the visible landings of paths that
-    landed on several days."""
+    """``path, day, mod_us, status, read_day`` of the visible landings of paths
+    that landed on several days; ``read_day`` is the run that reads the file."""
     if forget:
-        judged = _join_days(multi, newest, n_days).select("path", "day", "mod_us", "newest_us")
-        return judged.groupBy("path").applyInPandas(
-            _forgetting_scan(age_us), "path string, day int, mod_us bigint, status string"
-        )
+        table = newest.orderBy("day").collect()
+        scan = _forgetting_scan(age_us, [r.day for r in table], [r.newest_us for r in table])
+        return multi.groupBy("path").applyInPandas(scan, MULTI_SCHEMA)
     first = _first_passing_day(multi, newest, n_days, age_us)
-    return multi.join(first, "path", "left").select(
-        "path", "day", "mod_us",
+    status = (
         F.when(F.col("day") == F.col("taken_day"), F.lit(TAKEN))
         .when(F.col("day") > F.col("taken_day"), F.lit(ALREADY_TAKEN))
-        .otherwise(F.lit(TOO_OLD)).alias("status"),
+        .otherwise(F.lit(TOO_OLD))
+    )
+    return multi.join(first, "path", "left").select(
+        "path", "day", "mod_us", status.alias("status"),
+        F.when(F.col("day") == F.col("taken_day"), F.col("day")).alias("read_day"),
     )
 
 
 def _taken_times(single, multi, newest, n_days: int, age_us: int, forget: bool) -> DataFrame:
-    """``day, mod_us`` of every landing taken under a given per-day ``newest``."""
+    """``day, mod_us`` of every file read, by the day it is read, under a given per-day ``newest``."""
     once = _join_days(single, newest, n_days).where(_passes(age_us)).select("day", "mod_us")
     again = _multi_status(multi, newest, n_days, age_us, forget).where(F.col("status") == TAKEN)
-    return once.unionByName(again.select("day", "mod_us"))
+    return once.unionByName(again.select(F.col("read_day").alias("day"), "mod_us"))
 
 
 def admit_files(
@@ -136,12 +162,15 @@ def admit_files(
 ) -> DataFrame:
     """The fate of every distinct landing of a landing log under a file stream.
 
-    Returns ``path, landed_at, modified_at, size_bytes, day, status, newest``:
+    Returns ``path, landed_at, modified_at, size_bytes, day, status, newest,
+    read_on``:
     ``day`` is the UTC landing date, ``status`` one of ``taken``, ``hidden``,
     ``already_taken`` (the path was taken on an earlier day), ``too_old``
     (skipped by the age rule) and ``replaced`` (a later landing of the path on
     the same day replaced it), and ``newest`` the greatest modification time
-    taken on earlier days. Only key columns are read; contents are not.
+    taken on earlier days, and ``read_on`` the day the stream reads a taken
+    file (its landing day, except for a rewrite read later once its path is
+    forgotten). Only key columns are read; contents are not.
 
     By default a path once taken is never taken again. With
     ``forget_after_age`` the rule is that of Spark's file source itself: a
@@ -179,7 +208,7 @@ def admit_files(
     candidates = keys.where(F.col("visible") & ~F.col("hidden"))
     single = candidates.where(~F.col("multi")).select("day", "mod_us")
     multi = candidates.where(F.col("multi")).select("path", "day", "mod_us")
-    days = candidates.select("day").distinct().checkpoint()
+    days = keys.select("day").distinct().checkpoint()
     n_days = days.count()
 
     # Round one, with no age limit yet: every path's first version is taken.
@@ -210,15 +239,17 @@ def admit_files(
         .otherwise(F.lit(TOO_OLD)),
     )
     decided = _multi_status(multi, newest, n_days, age_us, forget_after_age).select(
-        "path", "day", F.col("status").alias("_status")
+        "path", "day", F.col("status").alias("_status"), F.col("read_day").alias("_read")
     ).checkpoint()
     several = judged.where(F.col("multi")).join(decided, ["path", "day"], "left").withColumn(
         "status",
         F.when(~F.col("visible"), F.lit(REPLACED)).otherwise(F.col("_status")),
-    )
+    ).withColumn("read_day", F.when(F.col("status") == TAKEN, F.col("_read")))
+    once = once.withColumn("read_day", F.when(F.col("status") == TAKEN, F.col("day")))
     columns = [
         "path", "landed_at", "modified_at", "size_bytes",
         day_date("day").alias("day"), "status", F.timestamp_micros("newest_us").alias("newest"),
+        day_date("read_day").alias("read_on"),
     ]
     return once.select(*columns).unionByName(several.select(*columns))
 

@@ -83,9 +83,10 @@ class BulletinStreams:
     # -- what each stream reads
 
     def taken_keys(self, folder: str) -> DataFrame:
-        """``path, landed_at, day`` of each landing the folder's stream takes."""
+        """``path, landed_at, day`` of each landing the folder's stream takes;
+        ``day`` is the day it is read."""
         adm = self._admission(folder)
-        return adm.where(F.col("status") == TAKEN).select(*LANDING_KEY, "day")
+        return adm.where(F.col("status") == TAKEN).select(*LANDING_KEY, F.col("read_on").alias("day"))
 
     def text_documents(self) -> DataFrame:
         """``path, value``: each taken non-empty text file, whole and untouched."""
