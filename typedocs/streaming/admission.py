@@ -27,6 +27,13 @@ own answer; in practice two or three rounds suffice. The per-day table has
 one row per landing day, a size bound set by the calendar rather than by the
 data; it is checkpointed every round to cut the lineage, and broadcast only
 after its row count is checked.
+
+Spark's own file source differs in one respect: it forgets a path once the
+path's modification time falls more than ``max_file_age`` behind the newest
+file it read, and it lists every file on every trigger, so a rewrite that
+landed while its path was still remembered is read on the first later
+trigger that forgets the path. ``admit_files(..., forget_after_age=True)``
+replays that rule too, giving the day each file is read in ``read_on``.
 """
 
 from __future__ import annotations
