@@ -8,11 +8,12 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from test_admission import brute_force_forgetting
 from test_extraction_brute_force import fields
 from test_json_brute_force import fits
 from typedocs.sources.landing import read_table
 from typedocs.sources.schemas import JSON_FIELDS, RECORD_COLUMNS
-from typedocs.streaming.replay import BulletinStreams
+from typedocs.streaming.replay import BulletinStreams, rereads
 
 AGE = dt.timedelta(days=7)
 DAY = dt.timedelta(days=1)
@@ -206,3 +207,21 @@ def test_ingest_records_match_plain_python(streams):
                 expected.append(tuple(rec[c] for c in RECORD_COLUMNS))
     got = [tuple(r) for r in s.records().collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_rereads_are_later_reads_of_one_path(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    text, js = _logs(data_dir, "sf0.01")
+    expected = set()
+    for name, rows in (("text", text), ("json", js)):
+        fate = brute_force_forgetting([(r["path"], r["landed_at"], r["modified_at"]) for r in rows])
+        reads = defaultdict(list)
+        for (p, la), (status, day) in fate.items():
+            if status == "taken":
+                reads[p].append((day, la))
+        for p, days in reads.items():
+            first = min(days)[0]
+            expected.update((name, p, la, day, first) for day, la in days if day > first)
+    got = rereads(read_table(spark, folder, "bulletin_files"), read_table(spark, folder, "bulletin_json_files"))
+    assert {tuple(r) for r in got.collect()} == expected
+    assert expected

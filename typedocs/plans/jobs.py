@@ -26,7 +26,7 @@ from typedocs.plans import maintenance
 from typedocs.session import scratch_folder
 from typedocs.sources.landing import first_version_keys, last_version_keys, read_table
 from typedocs.sources.schemas import RECORD_COLUMNS
-from typedocs.streaming.replay import BulletinStreams
+from typedocs.streaming.replay import BulletinStreams, rereads
 
 TEXT_LOG = "bulletin_files"
 JSON_LOG = "bulletin_json_files"
@@ -331,6 +331,12 @@ def bulletin_console_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _streams(spark, tables_dir).console_batches()
 
 
+def reread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files a live stream would read a second time (and append again) because
+    Spark's file source forgot their path after the age limit."""
+    return rereads(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
+
+
 def bulletins_per_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text files per one-day event-time window of their modification time, under a 3-day watermark."""
     return _streams(spark, tables_dir).text_windows()

@@ -216,3 +216,22 @@ class BulletinStreams:
             F.col("first.path").alias("first_path"), F.col("first.landed_at").alias("first_landed_at"),
             "copies",
         )
+
+
+def rereads(text_log: DataFrame, json_log: DataFrame, max_file_age_days: float = 7.0) -> DataFrame:
+    """Files a live file stream reads again because it forgot their path.
+
+    Spark's file source forgets a path once its time falls behind the age
+    limit, so a rewrite landing later is read a second time and its records
+    are appended again. One row per such read: ``folder, path, landed_at,
+    read_on`` and ``first_read_on``, the day the path was first read.
+    """
+    def per_folder(log: DataFrame, folder: str) -> DataFrame:
+        adm = admit_files(log, max_file_age_days, forget_after_age=True).where(F.col("status") == TAKEN)
+        first = adm.groupBy("path").agg(F.min("read_on").alias("first_read_on"))
+        return adm.join(first, "path").where(F.col("read_on") > F.col("first_read_on")).select(
+            F.lit(folder).alias("folder"), "path", "landed_at", "read_on", "first_read_on"
+        )
+
+    return per_folder(text_log, "text").unionByName(per_folder(json_log, "json"))
+
