@@ -150,15 +150,20 @@ class BulletinStreams:
         return text.unionByName(json).groupBy("day").agg(F.sum("n").cast("bigint").alias("records"))
 
     def arrivals(self) -> DataFrame:
-        """Per landing day: files taken, paths landed but not taken, records appended."""
+        """Per landing day: files read that day, paths landed that day but not
+        read that day, and records appended."""
         self.admit_both()
         adm = self.text_admission.unionByName(self.json_admission)
-        per_path = adm.groupBy("day", "path").agg(
-            F.max((F.col("status") == TAKEN).cast("int")).alias("taken")
+        landed = adm.select("day", "path").distinct()
+        read = (
+            adm.where(F.col("status") == TAKEN)
+            .select(F.col("read_on").alias("day"), "path").distinct()
+            .withColumn("read", F.lit(1))
         )
+        per_path = landed.join(read, ["day", "path"], "full_outer")
         files = per_path.groupBy("day").agg(
-            F.sum("taken").cast("bigint").alias("new_files"),
-            F.count(F.when(F.col("taken") == 0, 1)).alias("skipped_files"),
+            F.count(F.col("read")).alias("new_files"),
+            F.count(F.when(F.col("read").isNull(), 1)).alias("skipped_files"),
         )
         return files.join(self._records_per_day(), "day", "left").select(
             "day", "new_files", "skipped_files",
