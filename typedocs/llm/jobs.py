@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, packing
+from typedocs.llm import chunk_bpe, fertility, line_crf, packing, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return chunk_bpe.encoding_digests(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality by its lines; one document in five is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _id_remainder(5) == 0
+    model = line_crf.train(with_quality(spark, docs, tables_dir).where(~held_out))
+    return line_crf.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def with_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The text of labelled documents with their ``quality`` mark."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def _id_remainder(modulus: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are copies of each other but for small changes."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
