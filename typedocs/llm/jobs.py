@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, line_crf, packing, simhash
+from typedocs.llm import chunk_bpe, fertility, line_crf, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages found earlier, and a digest of what is left."""
+    return passages.without_repeats(_table(spark, tables_dir, "documents")).drop("text")

@@ -40,7 +40,7 @@ def map_texts(
             arrays = [pa.array(values, type=field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=fields.names)
 
-    text = F.coalesce(docs[text_col], F.lit("")).cast("binary")
+    text = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     return docs.select(docs[id_col].alias("id"), text.alias("text"), *[docs[c].alias(f"other{k}") for k, c in enumerate(others)]).mapInArrow(run, schema)
 
 
