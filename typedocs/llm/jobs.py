@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, line_crf, packing, passages, simhash
+from typedocs.llm import chunk_bpe, fertility, licences, line_crf, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats passages found earlier, and a digest of what is left."""
     return passages.without_repeats(_table(spark, tables_dir, "documents")).drop("text")
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences each document names or quotes."""
+    return licences.licence_labels(_table(spark, tables_dir, "documents"))
