@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, licences, line_crf, packing, passages, simhash
+from typedocs.llm import chunk_bpe, fertility, licences, line_crf, line_runs, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which licences each document names or quotes."""
     return licences.licence_labels(_table(spark, tables_dir, "documents"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_runs.without_repeated_lines(docs)
