@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, licences, line_crf, line_runs, packing, passages, simhash
+from typedocs.llm import chunk_bpe, fertility, kd_search, licences, line_crf, line_runs, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,9 @@ def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_runs.without_repeated_lines(docs)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches among all vectors for every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", kd_search.whole_steps(F.col("embedding")).alias("vector"))
+    return kd_search.top_k(vectors.where("vector is not null"), F.col("vec_id") % 20 == 0)
