@@ -11,20 +11,20 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import chunk_bpe, fertility, kd_search, licences, line_crf, line_runs, packing, passages, simhash
+from typedocs.llm import brown_lm, chunk_bpe, fertility, kd_search, licences, line_crf, line_runs, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fertility_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents to keep by how well a public vocabulary fits them."""
-    return fertility.fertility_rules(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model")).select(
+    return fertility.fertility_rules(_table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "chars_per_token", "byte_share", "entropy_share",
     )
@@ -32,13 +32,13 @@ def fertility_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens go when all are packed into sequences of at most 4096."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return packing.pack(pieces)
 
 
 def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return chunk_bpe.encoding_digests(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return chunk_bpe.encoding_digests(_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth one."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", kd_search.whole_steps(F.col("embedding")).alias("vector"))
     return kd_search.top_k(vectors.where("vector is not null"), F.col("vec_id") % 20 == 0)
+
+
+def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a class-based model; one document in seven is held out of learning."""
+    scored = brown_lm.class_model_scores(_table(spark, tables_dir, "documents"), _id_remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
