@@ -29,7 +29,7 @@ from typedocs.llm.texts import WHITE_SPACE, map_texts, written
 WINDOW = 20
 GROUP = 5
 #: Bits of an anchor's hash. Equal hashes of different anchors only mean more paths to compare.
-ANCHOR_BITS = 44
+ANCHOR_BITS = 40
 MULTIPLIER = 0x9E3779B97F4A7C15
 REMEMBERED_WORDS = 500_000
 
@@ -81,7 +81,10 @@ def _anchors(docs: DataFrame) -> DataFrame:
 
 
 def _paths(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Every document, packed, with the paths whose anchors ``repeated`` lists for it: hash, first window, window hashes."""
+    """Every document's words, counted and digested, and the paths whose anchors ``repeated`` lists for it: hash, first window, window hashes.
+
+    Only documents with such paths keep their text, packed.
+    """
     from zstandard import ZstdCompressor, ZstdDecompressor
 
     def pack(batches: Iterator[list[list]]) -> Iterator[list[list]]:
@@ -92,36 +95,36 @@ def _paths(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     def work(batches: Iterator[list[list]]) -> Iterator[list[list]]:
         known, unpacker = WordHashes(), ZstdDecompressor()
         for ids, packed, numbers in batches:
-            hashes, starts, members = [], [], []
-            for body, chosen in zip(packed, numbers, strict=True):
+            rows = []
+            for i, body, chosen in zip(ids, packed, numbers, strict=True):
                 own: tuple[list, list, list] = ([], [], [])
+                words = unpacker.decompress(body).split()
                 if chosen:
-                    whole, _, first = windows(unpacker.decompress(body).split(), known)
+                    whole, _, first = windows(words, known)
                     stops = np.r_[first[1:], len(whole)]
                     at = np.unique([k for k in chosen if k < len(first)]).astype(int)
                     a, b = first[at], stops[at]
                     path = (whole[a] * np.uint64(MULTIPLIER) ^ whole[b - 1]) * np.uint64(MULTIPLIER) + (b - a).astype(np.uint64)
                     signed = whole.view(np.int64)
                     own = (path.view(np.int64).tolist(), a.tolist(), [signed[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)])
-                for column, value in zip((hashes, starts, members), own, strict=True):
-                    column.append(value)
-            yield [ids, packed, hashes, starts, members]
+                rows.append((i, len(words), hashlib.sha256(b" ".join(words)).hexdigest(), body if chosen else None, *own))
+            yield list(zip(*rows, strict=True))
 
     packed = map_texts(docs, pack, "doc_id bigint, packed binary").join(repeated, "doc_id", "left")
-    schema = "doc_id bigint, packed binary, path array<bigint>, start array<int>, windows array<array<bigint>>"
+    schema = "doc_id bigint, n_words bigint, words_sha256 string, packed binary, path array<bigint>, start array<int>, windows array<array<bigint>>"
     return map_texts(packed, work, schema, "doc_id", "packed", ("numbers",))
 
 
 def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the text ``packed`` with zstd, and ``copied``: runs (start, n) of windows that also start earlier.
+    """``doc_id``, ``n_words``, ``words_sha256``, the text ``packed`` with zstd, and ``copied``: runs (start, n) of windows that also start earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one. ``copied`` is null where there is none. A null text counts as empty.
+    one. ``copied`` is null where there is none; then ``packed`` may be null too. A null text counts as empty.
     Ids are expected to be unique: rows that share one must be equal, and get
     equal results. A row without an id is left as it is.
     """
     docs = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
-    anchors = written(_anchors(docs), "anchors").select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
+    anchors = _anchors(docs).select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
     often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     repeated = anchors.join(often, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
     found = written(_paths(docs, repeated), "paths")
@@ -136,7 +139,7 @@ def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     first_edge = edges.groupBy("window").agg(F.min(here).alias("source"), F.count("*").alias("n")).where("n > 1").select("window", "source")
     inside = edges.join(first_edge, "window").where(here != F.col("source")).select("doc_id", "start", F.lit(1).alias("n"))
     copied = copies.union(inside).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("copied"))
-    return found.select("doc_id", "packed").join(copied, "doc_id", "left")
+    return found.select("doc_id", "n_words", "words_sha256", "packed").join(copied, "doc_id", "left")
 
 
 def removed_words(n_words: int, copied: list[dict]) -> np.ndarray:
@@ -160,25 +163,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined by one space) and the kept ``text``.
 
     Every word inside a window of 20 words that also starts earlier is removed;
-    windows are judged on the texts as given. A text without such words stays as it is.
+    windows are judged on the texts as given. ``text`` is null where nothing is removed.
     """
     from zstandard import ZstdDecompressor
 
     def work(batches: Iterator[list[list]]) -> Iterator[list[list]]:
         unpacker = ZstdDecompressor()
-        for ids, packed, copied in batches:
+        for ids, packed, copied, counts, digests in batches:
             rows = []
-            for i, body, runs in zip(ids, packed, copied, strict=True):
-                text = unpacker.decompress(body)
-                words, n_removed = text.split(), 0
-                n = len(words)
-                if runs:
-                    removed = removed_words(n, runs)
-                    n_removed = int(removed.sum())
-                    text = without(text, removed)
-                    words = text.split()
-                rows.append((i, n, n_removed, hashlib.sha256(b" ".join(words)).hexdigest(), text))
+            for i, body, runs, n, digest in zip(ids, packed, copied, counts, digests, strict=True):
+                if not runs:
+                    rows.append((i, n, 0, digest, None))
+                    continue
+                text, removed = unpacker.decompress(body), removed_words(n, runs)
+                text = without(text, removed)
+                rows.append((i, n, int(removed.sum()), hashlib.sha256(b" ".join(text.split())).hexdigest(), text))
             yield list(zip(*rows, strict=True))
 
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, text string"
-    return map_texts(repeats(docs, id_col, text_col), work, schema, "doc_id", "packed", ("copied",))
+    return map_texts(repeats(docs, id_col, text_col), work, schema, "doc_id", "packed", ("copied", "n_words", "words_sha256"))
