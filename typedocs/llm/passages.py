@@ -3,7 +3,7 @@
 Each window of 20 consecutive words is an edge of the graph. Repeated text is a
 path of such edges, and most edges of a path can be handled together:
 
-1. The least hashed 5-word group of a window, its anchor, depends on the
+1. The least hashed 8-word group of a window, its anchor, depends on the
    window's words alone. Consecutive windows with one anchor form a path. Only
    paths whose anchor occurs more than once can hold a repeated window.
 2. Equal paths are joined on a hash of their words. All but the first of them,
@@ -11,7 +11,7 @@ path of such edges, and most edges of a path can be handled together:
 3. The first of each path is taken apart: its windows are joined with those of
    other first paths, which finds repeats that begin or end inside a path.
 
-So one row stands for up to 16 windows, and a passage shared by very many
+So one row stands for up to 13 windows, and a passage shared by very many
 documents costs one partial minimum per task.
 """
 
@@ -27,7 +27,6 @@ from xxhash import xxh64_intdigest
 from typedocs.llm.texts import WHITE_SPACE, map_texts, written
 
 WINDOW = 20
-GROUP = 5
 #: Bits of an anchor's hash. Equal hashes of different anchors only mean more paths to compare.
 ANCHOR_BITS = 40
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -57,13 +56,14 @@ def windows(words: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarr
     one = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     two = _joined(one, 1, 1)
     four = _joined(two, 2, 2)
-    sixteen = _joined(_joined(four, 4, 4), 8, 8)
+    eight = _joined(four, 4, 4)
+    sixteen = _joined(eight, 8, 8)
     whole = sixteen[:-4] * np.uint64(MULTIPLIER) + four[16:]
     whole ^= whole >> np.uint64(31)
-    least = (four[:-1] * np.uint64(MULTIPLIER) + one[4:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    least = eight * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(29)
     place = np.arange(len(least))
-    for step in (1, 2, 4, 8):  # the leftmost least of 2, 4, 8 and then all 16 groups of a window
+    for step in (1, 2, 4, 5):  # the leftmost least of 2, 4, 8 and then all 13 groups of a window
         right = least[step:] < least[:-step]
         least = np.where(right, least[step:], least[:-step])
         place = np.where(right, place[step:], place[:-step])
