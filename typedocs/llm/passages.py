@@ -132,9 +132,10 @@ def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     paths = found.select("doc_id", F.explode(F.arrays_zip("path", "start", "windows")).alias("p")).select("doc_id", "p.*")
     here = F.struct("doc_id", "start")
     first = paths.groupBy("path").agg(F.min(here).alias("source"))
-    sourced = paths.join(first, "path")
-    copies = sourced.where(here != F.col("source")).select("doc_id", "start", F.size("windows").alias("n"))
-    edges = sourced.where(here == F.col("source")).select("doc_id", "start", F.posexplode("windows").alias("k", "window"))
+    taken_apart = F.when(here == F.col("source"), F.col("windows")).alias("windows")
+    sourced = written(paths.join(first, "path").select("doc_id", "start", F.size("windows").alias("n"), taken_apart), "sourced_paths")
+    copies = sourced.where("windows is null").select("doc_id", "start", "n")
+    edges = sourced.where("windows is not null").select("doc_id", "start", F.posexplode("windows").alias("k", "window"))
     edges = edges.select("doc_id", (F.col("start") + F.col("k")).alias("start"), "window")
     first_edge = edges.groupBy("window").agg(F.min(here).alias("source"), F.count("*").alias("n")).where("n > 1").select("window", "source")
     inside = edges.join(first_edge, "window").where(here != F.col("source")).select("doc_id", "start", F.lit(1).alias("n"))
