@@ -17,6 +17,7 @@ before, times that of the word within its class, mixed with its plain frequency.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str) -> DataF
         for doc_ids, texts, use in batches:
             for i, text, flag in zip(doc_ids, texts, use, strict=True):
                 words = text.lower().split()
-                for word in set(words).difference(number.keys()):
+                for word in filterfalse(number.__contains__, set(words)):
                     number[word] = len(number)
                 parts.append(np.fromiter(map(number.__getitem__, [*words, END]), np.int32, len(words) + 1))
                 ids.append(i)

@@ -118,7 +118,7 @@ def fertility_rules(docs: DataFrame, model_path: str, lang_col: str | None = "la
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = written(measured.withColumn("base_failed", failed), "fertility")
     # Measures of short texts scatter more, so their bands are wider.
-    wider = F.sqrt(1 + F.lit(SHORT_TOKENS) / F.col("n_tokens"))
+    wider = F.sqrt(1 + F.lit(SHORT_TOKENS) / F.greatest("n_tokens", F.lit(1)))
     off = lambda m: (F.col(m) - F.col(f"{m}_median")) / (F.col(f"{m}_width") * wider)
     inside = (F.abs(off("chars_per_token")) <= 1) & (off("byte_share") <= 1) & (off("entropy_share") >= -1)
     judged = measured.join(bands(measured, ~F.col("base_failed")), "band", "left")
