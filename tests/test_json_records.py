@@ -52,3 +52,12 @@ def test_equal_objects_in_one_line_are_all_kept(spark):
         "path string, landed_at timestamp, content string",
     )
     assert [r.file_name for r in json_line_records(df).collect()] == ["A", "A"]
+
+
+def test_values_of_another_form_are_null_and_corrupt(spark):
+    from typedocs.sources.json_records import explode_json_records
+
+    made_up = [("start_date", v) for v in ("2019-3-5", "2019-03", "2019-03-15T10:00:00")] + [("salary_start", v) for v in ("18000", "NaN")]
+    for field, value in made_up:
+        row = explode_json_records(spark.createDataFrame([(f'{{"{field}": "{value}"}}',)], "content string")).first()
+        assert row[field] is None and row.corrupt, (field, value)

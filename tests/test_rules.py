@@ -155,3 +155,11 @@ def test_plan_has_no_python_and_no_shuffle(spark):
 def test_any_text_never_fails_and_keeps_rows(spark, docs):
     df = spark.createDataFrame([(d,) for d in docs], "value string")
     assert extract_bulletin_fields(df, "value").count() == len(docs)
+
+
+def test_overridden_patterns_need_none_of_the_bundled_texts(spark):
+    from typedocs.functions.bulletin import bulletin_rules
+
+    doc = spark.createDataFrame([("CLERK\nJob Code: 4321\n",)], "value string")
+    fields = bulletin_rules("value", patterns={"classcode": r"Job Code:\s+([0-9]{4})"})
+    assert doc.select(fields["classcode"].alias("code")).first().code == "4321"

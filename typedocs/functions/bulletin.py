@@ -82,6 +82,8 @@ def bulletin_rules(
     flattens by the older rule that deletes line feeds.
     """
     p = dict(PATTERNS, **(patterns or {}))
+    # A guard is a text that every match of the bundled pattern holds; another pattern has none.
+    guard = lambda field, text: None if p[field] != PATTERNS[field] else text
     raw = col_of(doc)
     if flat is None:
         flat = flatten_lf_join(raw) if join_lf else flatten(raw)
@@ -89,19 +91,19 @@ def bulletin_rules(
     out: OrderedDict[str, Column] = OrderedDict()
     out["file_name"] = first_line(raw)
     out["position"] = first_line(raw)
-    out["classcode"] = rules.captured(flat, p["classcode"], 1, guard="Class Code:")
+    out["classcode"] = rules.captured(flat, p["classcode"], 1, guard=guard("classcode", "Class Code:"))
     out["start_date"] = rules.two_digit_year_date(
-        flat, p["start_date"], field="start_date", on_error=on_error, guard="ate: "
+        flat, p["start_date"], field="start_date", on_error=on_error, guard=guard("start_date", "ate: ")
     )
     out["end_date"] = rules.month_name_date(flat, p["end_date"], field="end_date", on_error=on_error)
     out["salary_start"] = salary["salary_start"]
     out["salary_end"] = salary["salary_end"]
-    out["req"] = rules.section(flat, p["req_start"], p["req_end"], flags="sU", guard="PROCESS NOTES")
+    out["req"] = rules.section(flat, p["req_start"], p["req_end"], flags="sU", guard=guard("req_end", "PROCESS NOTES"))
     out["notes"] = rules.section(flat, p["notes_start"], p["notes_end"], flags="siu")
     out["duties"] = rules.literal_section(flat, "DUTIES:", p["duties_end"], end_length=4)
     out["selection"] = rules.all_matches(flat, p["selection"], 1)
-    out["experience_length"] = rules.captured(flat, p["experience_length"], 1, guard="full")
-    out["education_length"] = rules.captured(flat, p["education_length"], 1, guard="year")
+    out["experience_length"] = rules.captured(flat, p["experience_length"], 1, guard=guard("experience_length", "full"))
+    out["education_length"] = rules.captured(flat, p["education_length"], 1, guard=guard("education_length", "year"))
     out["application_location"] = rules.phrase_label(
         flat, p["application_location"], ONLINE, MAIL_OR_IN_PERSON
     )
@@ -139,7 +141,7 @@ def date_errors(doc: Column | str) -> Column:
     flat = flatten(col_of(doc))
     checks = []
     for field, reader in (
-        ("start_date", lambda: rules.two_digit_year_date(flat, PATTERNS["start_date"], guard="ate: ")),
+        ("start_date", lambda: rules.two_digit_year_date(flat, PATTERNS["start_date"], guard=guard("start_date", "ate: "))),
         ("end_date", lambda: rules.month_name_date(flat, PATTERNS["end_date"])),
     ):
         pattern = PATTERNS[field]

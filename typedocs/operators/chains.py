@@ -1,21 +1,8 @@
 """Re-posting chains: connected groups of files that share a class code or a title.
 
-The relation is a bipartite graph of files and keys (``c:<class code>``,
-``t:<title>``). Components are found by min-label propagation:
-
-1. every file starts with its own path as label;
-2. every key takes the least label of its files (an aggregate per key, with
-   map-side combine, so a hot key such as a common clerk code costs one
-   partial row per map task);
-3. every file takes the least label of its keys;
-4. every file takes the label of its label (pointer jumping: a label is itself
-   a file of the same chain), which halves the remaining depth each round;
-5. repeat until no label changes.
-
-Each round is two aggregates and a join over the small file-key table (two
-rows per file at most), checkpointed to cut the lineage. The number of
-rounds grows with the logarithm of the longest chain of alternating links,
-not with the data volume; labels only ever decrease, so it always ends.
+Every file is linked to the least file of each of its keys, one link for each
+file and key, so a key that very many files share gives a star and not all
+pairs. The connected components of these links are the chains.
 """
 
 from __future__ import annotations
@@ -23,37 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typedocs.session import checkpoint_root
+from typedocs.operators.components import connected_components
 
 
-def connected_chains(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_chains(links: DataFrame) -> DataFrame:
     """``links``: ``path, key`` rows (a path may have no key: key null).
 
     Returns ``path, chain, chain_size``: chain is the least path of its
     component, chain_size the number of paths in it.
     """
-    checkpoint_root(links.sparkSession)
-    edges = links.where(F.col("key").isNotNull()).select("path", "key").distinct().checkpoint()
-    labels = links.select("path").distinct().withColumn("label", F.col("path")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "path").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "key").groupBy("path").agg(F.min("kl").alias("kl"))
-        stepped = labels.join(via_keys, "path", "left").select(
-            "path", F.least("label", F.coalesce("kl", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("path").alias("label"), F.col("label").alias("jump"))
-        updated = (
-            stepped.join(hop, "label", "left")
-            .select("path", F.least("label", F.coalesce("jump", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.alias("u").join(labels.alias("l"), "path").where(
-            F.col("u.label") != F.col("l.label")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("chains did not settle; raise max_rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    return labels.join(sizes, "label").select("path", F.col("label").alias("chain"), "chain_size")
+    keyed = links.where(F.col("key").isNotNull())
+    least = keyed.groupBy("key").agg(F.min("path").alias("b"))
+    groups = connected_components(keyed.join(least, "key").select(F.col("path").alias("a"), "b"))
+    paths = links.select("path").distinct()
+    labels = paths.join(groups, paths.path == groups.node, "left").select(
+        "path", F.coalesce("component", "path").alias("chain")
+    )
+    sizes = labels.groupBy("chain").agg(F.count(F.lit(1)).alias("chain_size"))
+    return labels.join(sizes, "chain").select("path", "chain", "chain_size")

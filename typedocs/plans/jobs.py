@@ -305,10 +305,9 @@ def json_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text and JSON records merged by column name; corrupt JSON records left out."""
+    """Text and JSON records merged by column name, each kept as often as it occurs."""
     s = _streams(spark, tables_dir)
-    json = s.json_records().where(~F.col("corrupt"))
-    return ex.union_records(s.text_records(), json)
+    return ex.union_records(s.text_records(), s.json_records())
 
 
 def bulletin_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

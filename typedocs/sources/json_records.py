@@ -28,7 +28,12 @@ from typedocs.sources.schemas import JSON_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_record"
 PARSE_SCHEMA = T.StructType(JSON_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "dateFormat": "yyyy-MM-dd",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def _parse_object(text: Column) -> Column:

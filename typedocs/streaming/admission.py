@@ -164,7 +164,6 @@ def _taken_times(single, multi, newest, n_days: int, age_us: int, forget: bool)
 def admit_files(
     files: DataFrame,
     max_file_age_days: float = 7.0,
-    max_rounds: int = 64,
     forget_after_age: bool = False,
 ) -> DataFrame:
     """The fate of every distinct landing of a landing log under a file stream.
@@ -222,7 +221,7 @@ def admit_files(
     first_days = multi.groupBy("path").agg(F.min("day").alias("day"))
     first_taken = single.unionByName(multi.join(first_days, ["path", "day"], "left_semi").select("day", "mod_us"))
     newest = _newest_before(first_taken, days).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends: each round settles at least one more landing day
         updated = _newest_before(
             _taken_times(single, multi, newest, n_days, age_us, forget_after_age), days
         ).checkpoint()
@@ -234,8 +233,6 @@ def admit_files(
         newest = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError("file admission did not settle; raise max_rounds")
 
     judged = _join_days(keys, newest, n_days)
     once = judged.where(~F.col("multi")).withColumn(
