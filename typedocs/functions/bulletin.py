@@ -14,6 +14,7 @@ a caller can pass a changed copy to :func:`bulletin_rules`.
 from __future__ import annotations
 
 from collections import OrderedDict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,28 @@ PATTERNS = {
     "application_location": r"(?iu)applications? will only be accepted on-?line",
 }
 
+# A caller's own rule: the flattened document column -> the field's value.
+Rule = Callable[[Column], Column]
+
+
+def text_rule(pattern: str) -> Rule:
+    """Group 1 of the first match of ``pattern``, as text."""
+    return lambda flat: rules.captured(flat, pattern)
+
+
+def date_rule(pattern: str) -> Rule:
+    """Group 1 of the first match of ``pattern``, a date written MM-DD-YY or MM-DD-YYYY."""
+    return lambda flat: rules.numeric_date(flat, pattern)
+
+
+# Rules for bulletins typed less carefully: labels in any case, four-digit
+# years, and the date of a revision.
+LENIENT_RULES: dict[str, Rule] = {
+    "classcode": text_rule(r"(?i)Class Code:(?U:\s*)([0-9]+)"),
+    "start_date": date_rule(r"(?i)Open Date:(?U:\s+)([0-9]{2}-[0-9]{2}-(?:[0-9]{4}|[0-9]{2}))"),
+    "revised_date": date_rule(r"REVISED(?U:\s)([0-9]{2}-[0-9]{2}-[0-9]{2})"),
+}
+
 ONLINE = "Online"
 MAIL_OR_IN_PERSON = "Mail or In Person"
 
@@ -87,7 +110,7 @@ def bulletin_rules(
     raw = col_of(doc)
     if flat is None:
         flat = flatten_lf_join(raw) if join_lf else flatten(raw)
-    salary = rules.money_range(flat, p["salary"], USD)
+    salary = rules.money_range(flat, p["salary"], USD, guard=guard("salary", "$"))
     out: OrderedDict[str, Column] = OrderedDict()
     out["file_name"] = first_line(raw)
     out["position"] = first_line(raw)
@@ -100,7 +123,10 @@ def bulletin_rules(
     out["salary_end"] = salary["salary_end"]
     out["req"] = rules.section(flat, p["req_start"], p["req_end"], flags="sU", guard=guard("req_end", "PROCESS NOTES"))
     out["notes"] = rules.section(flat, p["notes_start"], p["notes_end"], flags="siu")
-    out["duties"] = rules.literal_section(flat, "DUTIES:", p["duties_end"], end_length=4)
+    if all(p[k] == PATTERNS[k] for k in ("duties_start", "duties_end")):
+        out["duties"] = rules.literal_section(flat, "DUTIES:", p["duties_end"], end_length=4)
+    else:
+        out["duties"] = rules.section(flat, p["duties_start"], p["duties_end"], nearest_end=True)
     out["selection"] = rules.all_matches(flat, p["selection"], 1)
     out["experience_length"] = rules.captured(flat, p["experience_length"], 1, guard=guard("experience_length", "full"))
     out["education_length"] = rules.captured(flat, p["education_length"], 1, guard=guard("education_length", "year"))
@@ -116,16 +142,22 @@ def extract_bulletin_fields(
     fields: list[str] | None = None,
     on_error: str = "null",
     join_lf: bool = False,
+    patterns: dict[str, str] | None = None,
+    own_rules: Mapping[str, Rule] | None = None,
 ):
     """Add the bulletin fields (all, or ``fields``) to ``df`` in one projection.
 
+    ``patterns`` replaces entries of ``PATTERNS``. ``own_rules`` replaces whole
+    rules by field name; a new name adds a field after the bundled ones.
+
     Works on batch and streaming DataFrames alike; it adds no shuffle. The
     flattened document is computed once, in its own column, and dropped.
     """
     flat_doc = flatten_lf_join(doc) if join_lf else flatten(doc)
     staged = df.withColumn("_flat", flat_doc)
-    all_rules = bulletin_rules(doc, on_error=on_error, flat=F.col("_flat"))
-    wanted = fields or FIELD_ORDER
+    all_rules = bulletin_rules(doc, on_error=on_error, flat=F.col("_flat"), patterns=patterns)
+    all_rules.update({name: rule(F.col("_flat")) for name, rule in (own_rules or {}).items()})
+    wanted = fields or list(all_rules)
     return staged.withColumns({name: all_rules[name] for name in wanted}).drop("_flat")
 
 

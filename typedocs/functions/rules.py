@@ -143,6 +143,15 @@ def two_digit_year_date(
     return _strict(value, matched, field, on_error)
 
 
+def numeric_date(flat: Column, pattern: str, pivot: int = 69) -> Column:
+    """Date written MM-DD-YYYY or MM-DD-YY in group 1 of the first match; an
+    impossible date is null. Two-digit years are read as in :func:`two_digit_year_date`."""
+    mdy = captured(flat, pattern)
+    year = F.substring(mdy, 7, 4).cast("int")
+    full = F.when(F.length(mdy) == 10, year).when(year >= pivot, year + 1900).otherwise(year + 2000)
+    return _date_from_parts(full, F.substring(mdy, 1, 2), F.substring(mdy, 4, 2))
+
+
 def month_name_date(
     flat: Column,
     pattern: str,

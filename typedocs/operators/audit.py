@@ -6,14 +6,16 @@ aggregate where a path's versions must be compared.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from typedocs.functions.bulletin import FIELD_ORDER, date_errors
+from typedocs.functions.bulletin import FIELD_ORDER, Rule, date_errors
 from typedocs.functions.text import decode_utf8, is_hidden_name, is_valid_utf8, strip
 from typedocs.operators.extract import landing_fields
-from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA
+from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA, value_sequence
 from typedocs.sources.landing import (
     LANDING_KEY,
     day_date,
@@ -58,11 +60,6 @@ def text_file_audit(files: DataFrame) -> DataFrame:
     return pick(checked, last_version_keys(files)).drop("landed_at")
 
 
-def _single_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value and nothing else."""
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _VALUES)) == 1, F.lit(False))
-
-
 def _fits(text: Column) -> Column:
     parsed = F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
@@ -74,29 +71,27 @@ def json_file_audit(files: DataFrame) -> DataFrame:
     objects a multi-line reader would silently drop."""
     content = F.col("content")
     lead = F.regexp_extract(content, r"^\s*(\S)", 1)
-    single = _single_value(content)
     elements = F.from_json(content, _VALUES)
-    lines = F.filter(F.split(content, "\n"), lambda l: l.rlike(r"\S"))
-    is_lines = (F.size(lines) >= 2) & F.forall(lines, _single_value)
     shape = (
-        F.when(single & (lead == "{"), "object")
-        .when(single & (lead == "["), "array")
-        .when(is_lines, "lines")
+        F.when((F.size("values") == 1) & (lead == "{"), "object")
+        .when((F.size("values") == 1) & (lead == "["), "array")
+        .when(F.size("values") >= 2, "lines")
         .otherwise("invalid")
     )
     objects = (
         F.when(F.col("shape") == "object", 1)
         .when(F.col("shape") == "array", F.size(elements))
-        .when(F.col("shape") == "lines", F.size(lines))
+        .when(F.col("shape") == "lines", F.size("values"))
         .otherwise(0)
     ).cast("bigint")
     typed_ok = (
         F.when(F.col("shape") == "object", _fits(content))
         .when(F.col("shape") == "array", F.forall(elements, _fits))
-        .when(F.col("shape") == "lines", F.forall(lines, _fits))
+        .when(F.col("shape") == "lines", F.forall("values", _fits))
         .otherwise(False)
     )
-    shaped = spread(files.select(*LANDING_KEY, "content")).select(*LANDING_KEY, "content", shape.alias("shape"))
+    split = spread(files.select(*LANDING_KEY, "content")).withColumn("values", value_sequence(content))
+    shaped = split.withColumn("shape", shape)
     checked = shaped.select(
         *LANDING_KEY, "shape", objects.alias("objects"), typed_ok.alias("typed_ok"),
     ).withColumn(
@@ -187,3 +182,27 @@ def extraction_coverage(files: DataFrame) -> DataFrame:
         "month", "r.field", "documents", "r.extracted",
         (F.col("r.extracted") / F.col("documents")).alias("share"),
     )
+
+
+def rule_change_impact(files: DataFrame, own_rules: Mapping[str, Rule]) -> DataFrame:
+    """Per field: landed documents whose value stays the same, is gained, lost
+    or changed when ``own_rules`` take the place of the bundled rules.
+
+    Old and new values are read in one pass, and only those of fields that
+    have a new rule; all others stay the same by definition.
+    """
+    after = {f"{name}_after": rule for name, rule in own_rules.items()}
+    before = [name for name in own_rules if name in FIELD_ORDER]
+    got = landing_fields(files, [*before, *after], own_rules=after)
+    counts = []
+    for name in dict.fromkeys([*FIELD_ORDER, *own_rules]):
+        old = F.col(name) if name in before else F.lit(None)
+        new = F.col(f"{name}_after") if name in own_rules else old
+        kinds = {
+            "same": old.eqNullSafe(new),
+            "gained": old.isNull() & new.isNotNull(),
+            "lost": old.isNotNull() & new.isNull(),
+            "changed": old.isNotNull() & new.isNotNull() & (old != new),
+        }
+        counts.append(F.struct(F.lit(name).alias("field"), *[F.count_if(kind).alias(k) for k, kind in kinds.items()]))
+    return got.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -28,3 +28,17 @@ def connected_chains(links: DataFrame) -> DataFrame:
     )
     sizes = labels.groupBy("chain").agg(F.count(F.lit(1)).alias("chain_size"))
     return labels.join(sizes, "chain").select("path", "chain", "chain_size")
+
+
+def chain_titles(labels: DataFrame, files: DataFrame) -> DataFrame:
+    """Per non-blank title of ``files`` (``path, title``): its chain, the
+    chain's size and number of titles, and how many files have the title.
+
+    Equal titles always share a chain, so each title gives one row.
+    """
+    titled = labels.join(files.where(F.col("title") != "").select("path", "title"), "path")
+    per_title = titled.groupBy("title").agg(
+        F.min("chain").alias("chain"), F.min("chain_size").alias("chain_size"), F.count(F.lit(1)).alias("files")
+    )
+    titles = per_title.groupBy("chain").agg(F.count(F.lit(1)).alias("chain_titles"))
+    return per_title.join(titles, "chain").select("title", "chain", "chain_size", "chain_titles", "files")

@@ -7,10 +7,12 @@ raw file contents.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typedocs.functions.bulletin import FIELD_ORDER, extract_bulletin_fields, selection_text
+from typedocs.functions.bulletin import FIELD_ORDER, Rule, extract_bulletin_fields, selection_text
 from typedocs.functions.text import flatten, flatten_lf_join
 from typedocs.sources.json_records import explode_json_lines, explode_json_records
 from typedocs.sources.landing import LANDING_KEY, distinct_landings, pick, spread, with_document
@@ -43,15 +45,17 @@ def landing_fields(
     fields: list[str] | None = None,
     on_error: str = "null",
     keys: DataFrame | None = None,
+    own_rules: Mapping[str, Rule] | None = None,
 ) -> DataFrame:
-    """``path, landed_at`` and the bulletin fields of each distinct landing.
+    """``path, landed_at`` and the bulletin fields of each distinct landing,
+    with ``own_rules`` in place of the bundled ones or beside them.
 
     With ``keys`` (``path, landed_at`` and any extra columns), only those
     landings are kept, chosen after extraction so no file content is shuffled.
     """
-    wanted = fields or FIELD_ORDER
+    wanted = fields or list(dict.fromkeys([*FIELD_ORDER, *(own_rules or {})]))
     docs = with_document(spread(files.select(*LANDING_KEY, "content")))
-    out = extract_bulletin_fields(docs, "value", wanted, on_error=on_error)
+    out = extract_bulletin_fields(docs, "value", wanted, on_error=on_error, own_rules=own_rules)
     return _picked(out.select(*LANDING_KEY, *wanted), keys)
 
 

@@ -16,17 +16,21 @@ back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typedocs.functions.bulletin import LENIENT_RULES, Rule
 from typedocs.functions.text import normal_title
-from typedocs.operators import approx, audit, bulletin_table, chains, models, reconcile
+from typedocs.operators import approx, audit, bulletin_table, chains, history, models, postings, reconcile
 from typedocs.operators import extract as ex
 from typedocs.plans import maintenance
 from typedocs.session import scratch_folder
-from typedocs.sources.landing import first_version_keys, last_version_keys, read_table
+from typedocs.sources.landing import first_version_keys, last_version_keys, read_table, stream_table
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams, rereads
+from typedocs.streaming.sinks import start_parquet_sink
 
 TEXT_LOG = "bulletin_files"
 JSON_LOG = "bulletin_json_files"
@@ -132,6 +136,20 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.landing_fields(_text_log(spark, tables_dir))
 
 
+def extract_with_user_rules(
+    spark: SparkSession, tables_dir: str, own_rules: Mapping[str, Rule] = LENIENT_RULES
+) -> DataFrame:
+    """The fields of every landed document, by the caller's rules where given and the bundled ones elsewhere."""
+    return ex.landing_fields(_text_log(spark, tables_dir), own_rules=own_rules)
+
+
+def rule_change_impact(
+    spark: SparkSession, tables_dir: str, own_rules: Mapping[str, Rule] = LENIENT_RULES
+) -> DataFrame:
+    """Per field: how many landed documents keep, gain, lose or change it under the caller's rules."""
+    return audit.rule_change_impact(_text_log(spark, tables_dir), own_rules)
+
+
 def documents_extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bulletin rule set over the general ``documents`` corpus (mostly not bulletins)."""
     docs = read_table(spark, tables_dir, "documents")
@@ -293,15 +311,47 @@ def json_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _streams(spark, tables_dir).quarantine()
 
 
+def appended(records: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Append what a stream of records has not delivered yet to the table ``output``; the whole table, read back.
+
+    A run with the same folders goes on where the last one ended, so a
+    repeated run over an unchanged source adds nothing.
+    """
+    start_parquet_sink(records, output, checkpoint, available_now=True).awaitTermination()
+    return records.sparkSession.read.schema(records.schema).parquet(output)
+
+
+def _new_table(records: DataFrame) -> DataFrame:
+    root = scratch_folder(records.sparkSession, "stream")
+    return appended(records, f"{root}/table", f"{root}/checkpoint")
+
+
+def _kept(keys: DataFrame) -> DataFrame:
+    """Keys written to a folder, so that every batch of a stream joins the same ones."""
+    folder = scratch_folder(keys.sparkSession, "keys")
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
+
+
+def _text_stream(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Records of the text landings in ``keys``, as a stream over the log."""
+    return ex.text_records(stream_table(spark, tables_dir, TEXT_LOG), _kept(keys)).select(*RECORD_COLUMNS)
+
+
+def _json_stream(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Records of the JSON landings in ``keys`` with their ``corrupt`` mark, as a stream over the log."""
+    return ex.conform(ex.json_records(stream_table(spark, tables_dir, JSON_LOG), _kept(keys)), extra=["corrupt"])
+
+
 def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the text stream appends: one extracted 13-column record per taken non-empty file."""
-    return _streams(spark, tables_dir).text_records().select(*RECORD_COLUMNS)
+    """The table that the text stream appends to: one extracted 13-column record per taken non-empty file."""
+    return _new_table(_text_stream(spark, tables_dir, _streams(spark, tables_dir).taken_keys("text")))
 
 
 def json_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conformed records of the taken JSON files, corrupt ones kept and marked."""
-    recs = _streams(spark, tables_dir).json_records()
-    return ex.conform(recs, extra=["corrupt"]).select(*RECORD_COLUMNS, "corrupt")
+    """The table that the JSON stream appends to: conformed records, corrupt ones kept and marked."""
+    records = _json_stream(spark, tables_dir, _streams(spark, tables_dir).taken_keys("json"))
+    return _new_table(records.select(*RECORD_COLUMNS, "corrupt"))
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,8 +361,19 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulletin_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Everything the text and JSON streams append to the bulletin table."""
-    return _streams(spark, tables_dir).records()
+    """The bulletin table that the text and JSON streams append to together."""
+    s = _streams(spark, tables_dir).admit_both()
+    text = _text_stream(spark, tables_dir, s.taken_keys("text"))
+    return _new_table(text.unionByName(_json_stream(spark, tables_dir, s.taken_keys("json")).drop("corrupt")))
+
+
+def missed_file_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of files that the streams missed: too old on arrival, or rewritten after they were read."""
+    s = _streams(spark, tables_dir).admit_both()
+    text = ex.text_records(s.text_log, s.missed_keys("text"))
+    json = ex.conform(ex.json_records(s.json_log, s.missed_keys("json")), extra=["path", "landed_at", "reason"])
+    columns = ["path", "landed_at", "reason", *RECORD_COLUMNS]
+    return text.select(F.lit(ex.TEXT).alias("folder"), *columns).unionByName(json.select(F.lit(ex.JSON).alias("folder"), *columns))
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,9 +419,30 @@ def _current_branches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def bulletin_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of both folders as they stand: each path once, at its last version."""
-    text, json = _current_branches(spark, tables_dir)
-    return text.select(*RECORD_COLUMNS).unionByName(ex.conform(json))
+    """A new bulletin table filled from both folders as they stand: each path once, at its last version."""
+    last = [last_version_keys(log(spark, tables_dir), include_hidden=False) for log in (_text_log, _json_log)]
+    return _new_table(_text_stream(spark, tables_dir, last[0]).unionByName(_json_stream(spark, tables_dir, last[1]).drop("corrupt")))
+
+
+def posting_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting once, with the newest value of every field from all its text and JSON records.
+
+    Records that lack a part of the key are written to a side table of their own.
+    """
+    records = postings.with_title(*_current_branches(spark, tables_dir))
+    records.where(~postings.HAS_KEY).write.parquet(scratch_folder(spark, "postings-without-key"))
+    return postings.merged(records.where(postings.HAS_KEY))
+
+
+def landed_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings in the folders that the landed table lacks, with the files to load again."""
+    records = postings.with_title(*_current_branches(spark, tables_dir))
+    return postings.not_landed(records.where(postings.HAS_KEY), _landed(spark, tables_dir))
+
+
+def bulletin_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text bulletin said, and from when to when, through all its revisions."""
+    return history.versions(_text_log(spark, tables_dir))
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,22 +483,36 @@ def bulletin_merge_into_landed(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- chains, layout, models
 
 
-def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files linked through a shared class code or title, transitively."""
+def _first_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``path, classcode, title`` of each text file as it first landed."""
     log = _text_log(spark, tables_dir)
     firsts = first_version_keys(log, include_hidden=False)
     fields = ex.landing_fields(log.where(F.col("size_bytes") > 0), ["file_name", "classcode"], keys=firsts)
-    title = normal_title("file_name")
-    links = fields.select(
+    return fields.select("path", "classcode", normal_title("file_name").alias("title"))
+
+
+def _chains(files: DataFrame) -> DataFrame:
+    links = files.select(
         "path",
         F.explode(F.array(
             F.when(F.col("classcode").isNotNull(), F.concat(F.lit("c:"), "classcode")),
-            F.when(title != "", F.concat(F.lit("t:"), title)),
+            F.when(F.col("title") != "", F.concat(F.lit("t:"), "title")),
         )).alias("key"),
     )
     return chains.connected_chains(links)
 
 
+def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files linked through a shared class code or title, transitively."""
+    return _chains(_first_titles(spark, tables_dir))
+
+
+def repost_chain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title: its re-posting chain, the chain's files and titles, and the files with this title."""
+    files = _first_titles(spark, tables_dir)
+    return chains.chain_titles(_chains(files), files)
+
+
 def bulletin_partitioned_by_open_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bulletin table written partitioned by month of opening, read back."""
     target = scratch_folder(spark, "by-open-month")

@@ -27,10 +27,11 @@ def compact(spark: SparkSession, source: str, target: str, file_bytes: int = TAR
     each split is written as one file, so compaction needs no shuffle. Rows,
     repeats and types are unchanged. Returns the new table.
     """
-    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")
     before = {k: spark.conf.get(k, None) for k in keys}
     spark.conf.set(keys[0], str(file_bytes))
     spark.conf.set(keys[1], "0")
+    spark.conf.set(keys[2], "1")  # else files are split for as many cores as there are
     try:
         spark.read.parquet(source).write.mode("errorifexists").parquet(target)
     finally:
@@ -61,9 +62,12 @@ def read_by_open_month(spark: SparkSession, target: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Point the table name ``name`` at ``folder`` in one catalog update."""
-    df = spark.read.parquet(folder)
-    df.createOrReplaceTempView(name)
+    """Point the catalog table ``name`` at ``folder`` in one update that every session sees."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 
 

@@ -52,6 +52,31 @@ def json_values(content: Column) -> Column:
     return F.transform(texts, _parse_object)
 
 
+#: Set after each value of a sequence; long enough that no document holds it by chance.
+VALUE_END = "~end of value 5f1c09d27b~"
+#: Everything up to white space between two JSON values, strings taken whole.
+_TO_NEXT_VALUE = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\s]++|(?<![^,:\[{])\s++|\s++(?=[,:\]}]|\z))*+)\s++'
+)
+
+
+def value_sequence(content: Column) -> Column:
+    """The JSON values of a text that holds one or more of them, separated by
+    white space only, as an array of texts; null for any other text.
+
+    A mark is set after each value and all is read as one array. A stray
+    bracket ends that array early and a misplaced mark shows in a value, so
+    neither passes.
+    """
+    trimmed = F.regexp_replace(content, r"^\s+|\s+$", "")
+    marked = F.regexp_replace(trimmed, _TO_NEXT_VALUE, f'$1,"{VALUE_END}",')
+    parts = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{VALUE_END}"]')), T.ArrayType(T.StringType()))
+    values, ends = F.filter(parts, lambda x, i: i % 2 == 0), F.filter(parts, lambda x, i: i % 2 == 1)
+    clean = F.forall(values, lambda x: x.isNull() | ~x.contains(VALUE_END))
+    whole = (F.size(values) == F.size(ends)) & F.forall(ends, lambda x: x == VALUE_END) & clean
+    return F.when(F.coalesce(whole, F.lit(False)), values)
+
+
 def explode_json_records(
     df: DataFrame,
     content: str = "content",
@@ -101,6 +126,6 @@ def explode_json_lines(
     ).where(F.col("_text").rlike(r"(?U)\S"))
     # A line must hold exactly one JSON value; anything else (trailing text
     # after an object, say) is read as text that is not JSON.
-    whole = F.size(F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), "array<string>")) == 1
+    whole = F.size(value_sequence(F.col("_text"))) == 1
     lines = lines.withColumn("_text", F.when(F.coalesce(whole, F.lit(False)), F.col("_text")).otherwise(F.lit("!")))
     return explode_json_records(lines, "_text", keep=keep + ["line"], index=index)

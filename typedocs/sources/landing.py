@@ -29,6 +29,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` as a stream of its rows; files added to it later are read by later runs."""
+    schema = read_table(spark, tables_dir, name).schema
+    # A pattern, as a stream takes a single file only by one.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp as a day number, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -70,8 +77,11 @@ def distinct_landings(df: DataFrame) -> DataFrame:
     is equal too and a plain ``distinct`` of the projected row does the job.
     That plans as a hash aggregate on the row (map-side combined); dropping by
     the key alone would need ``first()`` over string columns, which Spark can
-    only aggregate after sorting each partition.
+    only aggregate after sorting each partition. A stream remembers the keys
+    it has seen instead, with the record's position where a file gives several.
     """
+    if df.isStreaming:
+        return df.dropDuplicates([c for c in (*LANDING_KEY, "_record") if c in df.columns])
     return df.distinct()
 
 

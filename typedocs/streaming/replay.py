@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from typedocs.functions.text import decode_utf8, normal_title
 from typedocs.operators import extract as ex
 from typedocs.sources.json_records import CORRUPT_FIELD, json_values
-from typedocs.sources.landing import LANDING_KEY, pick, utc_day
+from typedocs.sources.landing import LANDING_KEY, last_version_keys, pick, utc_day
 from typedocs.sources.schemas import RECORD_COLUMNS
-from typedocs.streaming.admission import TAKEN, admit_files
+from typedocs.streaming.admission import ALREADY_TAKEN, TAKEN, TOO_OLD, admit_files
 
 MICROS_PER_DAY = 86_400_000_000
 CONSOLE_ROWS = 20
@@ -88,6 +88,14 @@ class BulletinStreams:
         adm = self._admission(folder)
         return adm.where(F.col("status") == TAKEN).select(*LANDING_KEY, F.col("read_on").alias("day"))
 
+    def missed_keys(self, folder: str) -> DataFrame:
+        """``path, landed_at, reason`` of each path whose last version the
+        stream did not read: ``rewritten`` after an earlier one was read, or ``late``."""
+        last = last_version_keys(self.text_log if folder == "text" else self.json_log, include_hidden=False)
+        reason = F.when(F.col("status") == ALREADY_TAKEN, "rewritten").when(F.col("status") == TOO_OLD, "late")
+        missed = self._admission(folder).select(*LANDING_KEY, reason.alias("reason")).where("reason IS NOT NULL")
+        return missed.join(last, LANDING_KEY)
+
     def text_documents(self) -> DataFrame:
         """``path, value``: each taken non-empty text file, whole and untouched."""
         docs = self.text_log.where(F.col("size_bytes") > 0).select(
