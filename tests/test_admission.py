@@ -44,65 +44,6 @@ def brute_force(rows, age=dt.timedelta(days=7)):
     return status
 
 
-def brute_force_forgetting(rows, age=dt.timedelta(days=7)):
-    """Replay Spark's file source run by run: every run lists every file in the
-    folder, and a path is remembered only while its time is within ``age`` of
-    the newest file read before the run. Returns (status, read day) per landing."""
-    distinct = {(p, la): (p, la, m) for p, la, m in rows}
-    by_day = {}
-    for p, la, m in distinct.values():
-        by_day.setdefault(la.date(), []).append((p, la, m))
-    folder, remembered, newest, out = {}, {}, None, {}
-    for day in sorted(by_day):
-        for p, la, m in sorted(by_day[day], key=lambda r: r[1]):
-            if p in folder and folder[p][1].date() == day:
-                out[folder[p][:2]] = ("hidden" if p.rsplit("/", 1)[-1][:1] in ("_", ".") else "replaced", None)
-            folder[p] = (p, la, m)
-            hidden = p.rsplit("/", 1)[-1][:1] in ("_", ".")
-            if hidden:
-                out[(p, la)] = ("hidden", None)
-        limit = None if newest is None else newest - age
-        read_today = []
-        for p, (_, la, m) in folder.items():
-            if p.rsplit("/", 1)[-1][:1] in ("_", ".") or out.get((p, la), (None,))[0] in ("taken", "replaced"):
-                continue
-            known = p in remembered and (limit is None or remembered[p] >= limit)
-            if not known and (limit is None or m >= limit):
-                out[(p, la)] = ("taken", day)
-                read_today.append((p, m))
-            elif la.date() == day:
-                out[(p, la)] = ("already_taken" if known else "too_old", None)
-        for p, m in read_today:
-            remembered[p] = m
-        if read_today:
-            top = max(m for _, m in read_today)
-            newest = top if newest is None else max(newest, top)
-    return out
-
-
-def test_forgetting_admission_matches_run_by_run_replay(spark):
-    rng = random.Random(17)
-    rows = []
-    for i in range(400):
-        landed = T0 + dt.timedelta(hours=rng.randrange(0, 24 * 90))
-        stale = rng.random() < 0.2
-        modified = landed - (dt.timedelta(days=rng.randrange(8, 40)) if stale else dt.timedelta(minutes=5))
-        name = rng.choice(["", "", "", "", "", "_"]) + f"f{rng.randrange(0, 60)}.txt"
-        rows.append((f"in/{name}", landed, modified))
-    expected = brute_force_forgetting(rows)
-    df = spark.createDataFrame(
-        [(p, la, m, 10, bytearray(b"x")) for p, la, m in rows],
-        "path string, landed_at timestamp, modified_at timestamp, size_bytes bigint, content binary",
-    )
-    got = {
-        (r.path, r.landed_at.replace(tzinfo=dt.timezone.utc)): (r.status, r.read_on)
-        for r in admit_files(df, forget_after_age=True).collect()
-    }
-    assert got == expected
-    assert any(status == "taken" and read is not None and read != la.date()
-               for (p, la), (status, read) in got.items())
-
-
 @pytest.mark.parametrize(
     "seed,landings,span_days,stale_share,paths,same_day_share",
     [(3, 300, 120, 0.15, 200, 0.0), (11, 400, 60, 0.4, 120, 0.1), (29, 250, 400, 0.25, 300, 0.05)],

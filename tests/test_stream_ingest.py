@@ -11,7 +11,6 @@ import pytest
 from typedocs.__main__ import main
 from typedocs.plans import ingest
 from typedocs.sources.folders import read_json_folder
-from typedocs.streaming.sinks import rows_received
 
 BULLETIN = "\r\n".join([
     "HARBOR DATA ANALYST",
@@ -42,8 +41,7 @@ def _run(spark, root):
     run = ingest.start_ingest(
         spark, f"{root}/text", f"{root}/json", f"{root}/out", f"{root}/ck", console=False, available_now=True
     )
-    run.wait()
-    return rows_received(run.parquet)
+    return run.wait()[0]
 
 
 def test_restart_sequence(spark, scratch):
@@ -84,8 +82,7 @@ def test_two_sinks_get_the_same_records(spark, scratch):
         spark, f"{scratch}/text", f"{scratch}/json", f"{scratch}/out", f"{scratch}/ck",
         console=True, console_checkpoint=f"{scratch}/ck-console", available_now=True,
     )
-    run.wait()
-    assert rows_received(run.parquet) == rows_received(run.console) == 2
+    assert run.wait() == [2, 2]
     assert spark.read.parquet(f"{scratch}/out").count() == 2
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from typedocs.sources.landing import LANDING_KEY
 from typedocs.sources.schemas import RECORD_COLUMNS
 
 KEY = ["classcode", "start_date", "title"]
-HAS_KEY: Column = reduce(Column.__and__, [F.col(c).isNotNull() for c in KEY])
+HAS_KEY = " AND ".join(f"{c} IS NOT NULL" for c in KEY)
 
 
 def with_title(text: DataFrame, json: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from typedocs.plans import maintenance
 from typedocs.session import scratch_folder
 from typedocs.sources.landing import first_version_keys, last_version_keys, read_table, stream_table
 from typedocs.sources.schemas import RECORD_COLUMNS
-from typedocs.streaming.replay import BulletinStreams, rereads
+from typedocs.streaming.replay import BulletinStreams
 from typedocs.streaming.sinks import start_parquet_sink
 
 TEXT_LOG = "bulletin_files"
@@ -391,12 +391,6 @@ def bulletin_console_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _streams(spark, tables_dir).console_batches()
 
 
-def reread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files a live stream would read a second time (and append again) because
-    Spark's file source forgot their path after the age limit."""
-    return rereads(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
-
-
 def bulletins_per_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text files per one-day event-time window of their modification time, under a 3-day watermark."""
     return _streams(spark, tables_dir).text_windows()
@@ -430,7 +424,7 @@ def posting_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records that lack a part of the key are written to a side table of their own.
     """
     records = postings.with_title(*_current_branches(spark, tables_dir))
-    records.where(~postings.HAS_KEY).write.parquet(scratch_folder(spark, "postings-without-key"))
+    records.where(f"NOT ({postings.HAS_KEY})").write.parquet(scratch_folder(spark, "postings-without-key"))
     return postings.merged(records.where(postings.HAS_KEY))
 
 

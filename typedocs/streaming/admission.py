@@ -27,13 +27,6 @@ own answer; in practice two or three rounds suffice. The per-day table has
 one row per landing day, a size bound set by the calendar rather than by the
 data; it is checkpointed every round to cut the lineage, and broadcast only
 after its row count is checked.
-
-Spark's own file source differs in one respect: it forgets a path once the
-path's modification time falls more than ``max_file_age`` behind the newest
-file it read, and it lists every file on every trigger, so a rewrite that
-landed while its path was still remembered is read on the first later
-trigger that forgets the path. ``admit_files(..., forget_after_age=True)``
-replays that rule too, giving the day each file is read in ``read_on``.
 """
 
 from __future__ import annotations
@@ -83,65 +76,9 @@ def _first_passing_day(multi: DataFrame, newest: DataFrame, n_days: int, age_us:
     return judged.where(_passes(age_us)).groupBy("path").agg(F.min("day").alias("taken_day"))
 
 
-def _forgetting_scan(age_us: int, run_days: list[int], newest: list[int | None]):
-    """A pandas function that replays one path's landings as Spark's file
-    source does when it forgets a path whose time fell behind the age limit.
-
-    ``run_days`` are the folder's landing days (one stream run each) and
-    ``newest`` the greatest modification time read before each of them; both
-    have one entry per landing day, a size set by the calendar. A landing that
-    arrives while its path is still remembered is read later, on the first run
-    at which the path is forgotten, if it is still within the age limit then.
-    The function refers only to the standard library and pandas.
-    """
-    floor = -(1 << 62)
-    marks = [floor if n is None else int(n) for n in newest]
-    where = {d: i for i, d in enumerate(run_days)}
-
-    def scan(pdf):
-        import bisect
-
-        import pandas as pd
-
-        pdf = pdf.sort_values("day")
-        days, mods = [int(d) for d in pdf["day"]], [int(m) for m in pdf["mod_us"]]
-        entry, statuses, read = None, [], []
-        for i, (day, mod) in enumerate(zip(days, mods)):
-            at = where[day]
-            limit = None if marks[at] == floor else marks[at] - age_us
-            read_day = None
-            if entry is not None and (limit is None or entry >= limit):
-                status = "already_taken"
-                purge_at = bisect.bisect_right(marks, entry + age_us, lo=at + 1)
-                next_day = days[i + 1] if i + 1 < len(days) else None
-                if purge_at < len(run_days) and (next_day is None or run_days[purge_at] < next_day):
-                    if mod >= marks[purge_at] - age_us:
-                        status, read_day, entry = "taken", run_days[purge_at], mod
-            elif limit is not None and mod < limit:
-                status = "too_old"
-            else:
-                status, read_day, entry = "taken", day, mod
-            statuses.append(status)
-            read.append(read_day)
-        return pd.DataFrame({
-            "path": pdf["path"].to_numpy(), "day": pdf["day"].to_numpy(),
-            "mod_us": pdf["mod_us"].to_numpy(), "status": statuses,
-            "read_day": pd.array(read, dtype="Int64"),
-        })
-
-    return scan
-
-
-MULTI_SCHEMA = "path string, day int, mod_us bigint, status string, read_day int"
-
-
-def _multi_status(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int, forget: bool) -> DataFrame:
+def _multi_status(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int) -> DataFrame:
     """``path, day, mod_us, status, read_day`` of the visible landings of paths
     that landed on several days; ``read_day`` is the run that reads the file."""
-    if forget:
-        table = newest.orderBy("day").collect()
-        scan = _forgetting_scan(age_us, [r.day for r in table], [r.newest_us for r in table])
-        return multi.groupBy("path").applyInPandas(scan, MULTI_SCHEMA)
     first = _first_passing_day(multi, newest, n_days, age_us)
     status = (
         F.when(F.col("day") == F.col("taken_day"), F.lit(TAKEN))
@@ -154,17 +91,16 @@ def _multi_status(multi: DataFrame, newest: DataFrame, n_days: int, age_us: int,
     )
 
 
-def _taken_times(single, multi, newest, n_days: int, age_us: int, forget: bool) -> DataFrame:
+def _taken_times(single, multi, newest, n_days: int, age_us: int) -> DataFrame:
     """``day, mod_us`` of every file read, by the day it is read, under a given per-day ``newest``."""
     once = _join_days(single, newest, n_days).where(_passes(age_us)).select("day", "mod_us")
-    again = _multi_status(multi, newest, n_days, age_us, forget).where(F.col("status") == TAKEN)
+    again = _multi_status(multi, newest, n_days, age_us).where(F.col("status") == TAKEN)
     return once.unionByName(again.select(F.col("read_day").alias("day"), "mod_us"))
 
 
 def admit_files(
     files: DataFrame,
     max_file_age_days: float = 7.0,
-    forget_after_age: bool = False,
 ) -> DataFrame:
     """The fate of every distinct landing of a landing log under a file stream.
 
@@ -175,19 +111,11 @@ def admit_files(
     (skipped by the age rule) and ``replaced`` (a later landing of the path on
     the same day replaced it), and ``newest`` the greatest modification time
     taken on earlier days, and ``read_on`` the day the stream reads a taken
-    file (its landing day, except for a rewrite read later once its path is
-    forgotten). Only key columns are read; contents are not.
-
-    By default a path once taken is never taken again. With
-    ``forget_after_age`` the rule is that of Spark's file source itself: a
-    taken path is forgotten once its modification time falls more than the
-    age limit behind the newest file, and a later rewrite is then read again.
+    file (its landing day). Only key columns are read; contents are not.
 
     Most paths land on one day only; their landing is taken exactly when it
     passes the age test, with no grouping. Only paths that landed on several
-    days are grouped by path, so each round shuffles that minority; with
-    ``forget_after_age`` each such path's landings (at most one per calendar
-    day) are scanned in order by a small pandas function.
+    days are grouped by path, so each round shuffles that minority.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -223,7 +151,7 @@ def admit_files(
     newest = _newest_before(first_taken, days).checkpoint()
     while True:  # ends: each round settles at least one more landing day
         updated = _newest_before(
-            _taken_times(single, multi, newest, n_days, age_us, forget_after_age), days
+            _taken_times(single, multi, newest, n_days, age_us), days
         ).checkpoint()
         changed = (
             updated.alias("u").join(newest.alias("n"), "day")
@@ -242,7 +170,7 @@ def admit_files(
         .when(_passes(age_us), F.lit(TAKEN))
         .otherwise(F.lit(TOO_OLD)),
     )
-    decided = _multi_status(multi, newest, n_days, age_us, forget_after_age).select(
+    decided = _multi_status(multi, newest, n_days, age_us).select(
         "path", "day", F.col("status").alias("_status"), F.col("read_day").alias("_read")
     ).checkpoint()
     several = judged.where(F.col("multi")).join(decided, ["path", "day"], "left").withColumn(
