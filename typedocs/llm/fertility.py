@@ -100,6 +100,7 @@ def measure(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
 def bands(measured: DataFrame, judged: Column, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per language or script: for each measure, the median of its ``judged`` documents and the half-width of the band."""
     medians = measured.where(judged).groupBy("band").agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_median") for m in LEAST_WIDTH])
+    medians = written(medians, "medians")  # of known size now: Spark sends a small table to the documents, not a large language to one task
     spread = [F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5).alias(f"{m}_width") for m in LEAST_WIDTH]
     widths = measured.where(judged).join(medians, "band").groupBy("band").agg(*spread)
     wide = [F.greatest(F.col(f"{m}_width") * tolerance, F.lit(least)).alias(f"{m}_width") for m, least in LEAST_WIDTH.items()]
@@ -121,5 +122,5 @@ def fertility_rules(docs: DataFrame, model_path: str, lang_col: str | None = "la
     wider = F.sqrt(1 + F.lit(SHORT_TOKENS) / F.greatest("n_tokens", F.lit(1)))
     off = lambda m: (F.col(m) - F.col(f"{m}_median")) / (F.col(f"{m}_width") * wider)
     inside = (F.abs(off("chars_per_token")) <= 1) & (off("byte_share") <= 1) & (off("entropy_share") >= -1)
-    judged = measured.join(bands(measured, ~F.col("base_failed")), "band", "left")
+    judged = measured.join(written(bands(measured, ~F.col("base_failed")), "bands"), "band", "left")
     return judged.select(*measured.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
