@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from typedocs.llm import chunk_bpe, fertility, packing
+from typedocs.llm import chunk_bpe, fertility, jobs, packing
 from typedocs.llm.word_tokens import open_tokenizer
 
 
@@ -81,3 +82,13 @@ def test_fertility_counts_and_bands(documents, odd_rows, no_rows):
         assert not (row.kept and row.base_failed)
     assert fertility.fertility_rules(no_rows, model).count() == 0
     assert chunk_bpe.encoding_digests(no_rows, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_fertility_rejects_junk_in_every_language(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
+    langs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
+    found = jobs.fertility_verdicts(spark, tables).where("not base_failed").join(labels, "doc_id").join(langs, "doc_id")
+    counts = {(r.lang, r.quality): (r.n, r.kept) for r in found.groupBy("lang", "quality").agg(F.count("*").alias("n"), F.count_if("kept").alias("kept")).collect()}
+    for (_, quality), (n, kept) in counts.items():
+        assert kept >= 0.99 * n if quality else kept <= 0.1 * n

@@ -23,8 +23,9 @@ def tokenizer(name: str) -> str:
 
 
 def fertility_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents to keep by how well a public vocabulary fits them."""
-    return fertility.fertility_rules(_table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model")).select(
+    """Which documents to keep by how well two public vocabularies fit them, one made for many languages; the measures shown are the first one's."""
+    many_languages = (tokenizer("byte_bpe_multi_50k.tiktoken"),)
+    return fertility.fertility_rules(_table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model"), rank_paths=many_languages).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "chars_per_token", "byte_share", "entropy_share",
     )

@@ -1,6 +1,6 @@
 """Token ids of texts from public tokenizer files, word by word.
 
-Neither tokenizer used here ever merges across white space, so the ids of a
+No tokenizer used here ever merges words across white space, so the ids of a
 text are the ids of its words in order. Natural text repeats its words far more
 often than a tokenizer can encode them: a worker encodes a word once and joins
 stored ids afterwards. Ids are kept as little-endian unsigned 32-bit integers.
@@ -8,6 +8,7 @@ stored ids afterwards. Ids are kept as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -128,3 +129,18 @@ def piece_bpe(path: str) -> WordTokens:
     """Words for a ``sentencepiece`` model."""
     pieces = open_pieces(path)
     return WordTokens(lambda words: {w: np.array(x, "<u4").tobytes() for w, x in zip(words, pieces.encode(words, num_threads=1), strict=True)})
+
+
+#: How byte-level rank files expect text to be cut before merging.
+RANK_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=2)
+def rank_bpe(path: str) -> WordTokens:
+    """Words for a ``tiktoken`` file of byte-level ranks, each encoded with one space before it."""
+    from tiktoken import Encoding
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encode = Encoding(os.path.basename(path), pat_str=RANK_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return WordTokens(lambda words: {word: np.array(encode(f" {word}"), "<u4").tobytes() for word in words})
