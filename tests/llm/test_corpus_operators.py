@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from typedocs.llm import brown_lm, kd_search, licences, line_crf, line_runs, passages, simhash
 
 
@@ -158,3 +159,13 @@ def test_marginals_match_enumeration():
             weight = np.exp(sum((1 if y else -1) * scores[start + k] / 2 for k, y in enumerate(labels)) + sum(changes[a, b] for a, b in zip(labels, labels[1:], strict=False)))
             weights, good = weights + weight, good + weight * np.array(labels)
         assert np.allclose(got[start : start + n], good / weights)
+
+
+def test_documents_without_an_id_stay_and_take_no_lines(spark):
+    # Made-up texts: two share a line, one of them without an id; the third stands alone.
+    shared = "This line stands in two of the documents."
+    rows = [(None, f"{shared}\nOnly the first has this one."), (7, f"{shared}\nAnd only the second has that."), (None, "Something else entirely, found nowhere else.")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for stage in (corpus_pipeline.without_repeated_lines, corpus_pipeline.without_near_copies):
+        docs = stage(spark, docs, "")
+        assert {tuple(row) for row in docs.collect()} == set(rows)

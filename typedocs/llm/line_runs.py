@@ -25,9 +25,10 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, id_col: str
 
     A line is removed if it lies in a run of 1, 2, 4, 8, ... lines with at
     least ``least_chars`` characters that also starts earlier: in a document
-    with a smaller id, or further up in the same one.
+    with a smaller id, or further up in the same one. Documents without an id
+    have no place in this order and are left out.
     """
-    lines = docs.select(docs[id_col].alias("doc_id"), F.posexplode(F.split(docs[text_col], "\n")).alias("line", "content"))
+    lines = docs.where(docs[id_col].isNotNull()).select(docs[id_col].alias("doc_id"), F.posexplode(F.split(docs[text_col], "\n")).alias("line", "content"))
     runs = lines.select("doc_id", "line", F.xxhash64("content").alias("name"), F.length("content").alias("chars"))
     size, later = 1, []
     while True:
@@ -57,7 +58,8 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, id_c
 
     A copy of a whole document keeps an empty text. A null text stays null,
     with no lines. Ids are expected to be unique: rows that share one must be
-    equal, and get equal results. A row without an id is left as it is.
+    equal, and get equal results. A row without an id is left as it is, and no
+    other loses lines to it.
     """
     found = repeated_lines(docs, least_chars, id_col, text_col).select(F.col("doc_id").alias("_removed_id"), F.col("removed").alias("_removed"))
     joined = docs.join(found, docs[id_col] == F.col("_removed_id"), "left").withColumn("_lines", F.split(text_col, "\n"))
