@@ -169,3 +169,16 @@ def test_documents_without_an_id_stay_and_take_no_lines(spark):
     for stage in (corpus_pipeline.without_repeated_lines, corpus_pipeline.without_near_copies):
         docs = stage(spark, docs, "")
         assert {tuple(row) for row in docs.collect()} == set(rows)
+
+
+def test_licences_are_found_by_their_phrase_or_a_later_clause(spark):
+    # Made-up files: two name a licence in other words than its notice, the third holds only a late clause of one.
+    texts = [
+        "Licensed under the GNU Lesser General Public License.",
+        "Mozilla Public License 2.0",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "No licence here.",
+    ]
+    found = rows_of(licences.licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[k].labels for k in range(4)] == ["lgpl", "mpl-2.0", "mit", ""]
+    assert [found[k].score > 0 for k in range(4)] == [True, True, True, False]

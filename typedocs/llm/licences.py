@@ -1,18 +1,22 @@
-"""Licence labels from a positional index of each notice's rarest words.
-
-A notice is recognised by the few of its words that are rarest in the corpus.
-The index says at which place of which notice each of them stands. A file is
-looked up by these words only; where most of them stand at one distance from
-their places in a notice, the notice's mandatory phrase is searched for, and
-the words around are compared with it. Everything runs as Spark expressions.
+"""Licence labels from a positional index of the rarest words of licence phrases.
+
+A notice or clause is recognised by its mandatory phrase, and the phrase by the
+few of its words that are rarest in the corpus. The index says at which place of
+which notice each of them stands. A file is looked up by these words only; where
+all of them stand at one distance from their places in a notice, the phrase is
+searched for, and the words around are compared with the notice. So no file with
+a phrase is missed. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from typedocs.llm.licence_texts import CLAUSES
+
 #: Phrases that name a licence outright, and their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -37,7 +41,17 @@ NOTICES = [
     ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
-#: Rarest words of a notice that the index holds.
+
+
+def _clause(line: str) -> tuple[str, str, str]:
+    label, place, clause = line.split(" ", 2)
+    return label, " ".join(clause.split()[int(place) :][:8]), clause
+
+
+#: Whole licence texts, clause by clause, so that a part of a licence is recognised too.
+NOTICES += map(_clause, CLAUSES.strip().split("\n"))
+
+#: Rarest words of a phrase that the index holds.
 INDEXED_WORDS = 3
 
 
@@ -58,34 +72,44 @@ def has_phrase(plain: Column, phrase: str) -> Column:
 
 
 def word_index(plain: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> list[tuple[int, str, int]]:
-    """(notice, word, place) for the words of each notice that the fewest documents of ``plain`` hold."""
-    vocabulary = sorted({word for _, _, notice in notices for word in notice.split()})
+    """(notice, word, place) for the words of each notice's phrase that the fewest documents of ``plain`` hold.
+
+    A phrase with a word that no document holds is in none, so its notice is left out.
+    """
+    vocabulary = sorted({word for _, phrase, _ in notices for word in phrase.split()})
     known = F.array(*[F.lit(word) for word in vocabulary])
     held = plain.select(F.explode(F.array_intersect(F.split("plain", " "), known)).alias("word"))
-    documents = {row.word: row.n for row in held.groupBy("word").agg(F.count("*").alias("n")).collect()}  # a row for each word of the notices at most
+    documents = {row.word: row.n for row in held.groupBy("word").agg(F.count("*").alias("n")).collect()}  # a row for each word of the phrases at most
     index = []
-    for k, (_, _, notice) in enumerate(notices):
-        words = notice.split()
-        rarest = sorted(set(words), key=lambda word: (documents.get(word, 0), word))[:INDEXED_WORDS]
-        index += [(k, word, words.index(word)) for word in rarest]
+    for k, (_, phrase, notice) in enumerate(notices):
+        words = phrase.split()
+        if all(word in documents for word in words):
+            before, inside, _ = f" {notice} ".partition(f" {phrase} ")
+            start = len(before.split()) if inside else 0
+            rarest = sorted(set(words), key=lambda word: (documents[word], word))[:INDEXED_WORDS]
+            index += [(k, word, start + words.index(word)) for word in rarest]
     return index
 
 
 def found_notices(plain: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """``doc_id``, ``notice_labels`` and ``share``, the largest part of a notice's words found in place, for documents with a notice."""
     index = word_index(plain, notices)
+    if not index:
+        return plain.where("false").select("doc_id", F.array().cast("array<string>").alias("notice_labels"), F.lit(0.0).alias("share"))
+    indexed = Counter(k for k, _, _ in index)
     postings = F.array(*[F.struct(F.lit(k).alias("notice"), F.lit(word).alias("word"), F.lit(place).alias("place")) for k, word, place in index])
     rare = F.array(*[F.lit(word) for word in sorted({word for _, word, _ in index})])
     spark = plain.sparkSession
     table = spark.range(1).select(F.inline(postings))
     texts = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("notice"), F.lit(label).alias("label"), F.lit(phrase).alias("phrase"), F.split(F.lit(text), " ").alias("notice_words"))
+        F.struct(F.lit(k).alias("notice"), F.lit(indexed[k]).alias("indexed"), F.lit(label).alias("label"), F.lit(phrase).alias("phrase"), F.split(F.lit(text), " ").alias("notice_words"))
         for k, (label, phrase, text) in enumerate(notices)
+        if k in indexed
     ])))
-    files = plain.withColumn("words", F.split("plain", " ")).where(F.size(F.array_intersect("words", rare)) >= 2)
+    files = plain.withColumn("words", F.split("plain", " ")).where(F.size(F.array_intersect("words", rare)) >= min(indexed.values()))
     hits = files.select("doc_id", F.posexplode("words").alias("at", "word")).join(F.broadcast(table), "word")  # the index has a few words for each notice
     aligned = hits.groupBy("doc_id", "notice", (F.col("at") - F.col("place")).alias("start")).agg(F.count_distinct("word").alias("n"))
-    best = aligned.where("n >= 2").join(F.broadcast(texts), "notice")
+    best = aligned.join(F.broadcast(texts), "notice").where("n = indexed")
     placed = best.join(files, "doc_id").where(F.contains(F.concat(F.lit(" "), "plain", F.lit(" ")), F.concat(F.lit(" "), "phrase", F.lit(" "))))
     same = F.filter(F.sequence(F.lit(0), F.size("notice_words") - 1), lambda k: F.get("words", F.col("start") + k) == F.get("notice_words", k))
     share = F.size(same) / F.size("notice_words")
