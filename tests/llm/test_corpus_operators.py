@@ -182,3 +182,13 @@ def test_licences_are_found_by_their_phrase_or_a_later_clause(spark):
     found = rows_of(licences.licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
     assert [found[k].labels for k in range(4)] == ["lgpl", "mpl-2.0", "mit", ""]
     assert [found[k].score > 0 for k in range(4)] == [True, True, True, False]
+
+
+def test_words_without_known_neighbours_join_the_largest_class(spark):
+    # Made-up text: "x" and "y" stand between unknown words only.
+    blocks = brown_lm._blocks(spark.createDataFrame([(1, "a b a b u x v u y v")], "doc_id bigint, text string"), F.lit(True), "doc_id", "text")
+    steps = np.full((4, 4), 0.25)
+    row = brown_lm._votes(blocks, {b"a": 1, b"b": 2, brown_lm.END: 0}, steps, 3).first()
+    found = {bytes(word): (own, votes) for word, own, votes in zip(row.words, row.classes, row.votes, strict=True)}
+    assert found[b"x"] == found[b"y"] == (3, 0)
+    assert found[b"a"] == (1, 2) and found[b"v"][1] == 2

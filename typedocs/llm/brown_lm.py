@@ -9,7 +9,8 @@ before, times that of the word within its class, mixed with its plain frequency.
    moves to the class that raises the likelihood most, until none moves. It
    needs only the table of their bigrams, which Spark counts over all blocks.
 3. Every other word joins the class that its neighbours make likeliest, judged
-   in each block and decided by the majority of its occurrences.
+   in each block and decided by the majority of its occurrences that have such
+   neighbours. A word that never has any joins the largest class.
 4. Word counts and classes are joined back to the vocabularies of the blocks,
    so no task needs a vocabulary larger than its own texts.
 """
@@ -27,15 +28,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 from typedocs.llm.texts import map_texts, written
 
 CLASSES = 48
-#: Words dealt by exchange clustering: at most so many, each with at least this share of some block.
+#: Words dealt by exchange clustering, the most frequent of all texts to learn from.
 SEEDS = 500
-SEED_SHARE = 1 / 2000
 #: Weight of the class model against plain word frequency.
 CLASS_WEIGHT = 0.95
 BLOCK_BYTES = 8_000_000
 BLOCKS = (
     "block bigint, doc_ids array<bigint>, lengths array<int>, learned array<boolean>, tokens binary, "
-    "words array<binary>, counts array<int>, frequent array<boolean>"
+    "words array<binary>, counts array<int>"
 )
 #: The end of a text is a token of its own; no word holds white space.
 END = b"\n"
@@ -54,7 +54,7 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str) -> DataF
             tokens, lengths = np.concatenate(parts), [len(x) for x in parts]
             counts = np.bincount(tokens[np.repeat(np.array(learned, bool), lengths)], minlength=len(number))
             own = (TaskContext.get().partitionId() << 32) + made
-            row = (own, ids, lengths, learned, pack(tokens.tobytes()), list(number), counts, counts >= max(1, counts.sum() * SEED_SHARE))
+            row = (own, ids, lengths, learned, pack(tokens.tobytes()), list(number), counts)
             return [[value] for value in row]
 
         for doc_ids, texts, use in batches:
@@ -145,8 +145,11 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> n
     return own
 
 
-def _votes(blocks: DataFrame, seeds: dict[bytes, int], steps: np.ndarray) -> DataFrame:
-    """For each block: the class that each word's neighbours there make likeliest, and the class bigrams that follow."""
+def _votes(blocks: DataFrame, seeds: dict[bytes, int], steps: np.ndarray, largest: int) -> DataFrame:
+    """For each block: the class that each word's neighbours there make likeliest, how many occurrences say so, and the class bigrams that follow.
+
+    Without a neighbour among the ``seeds`` a word is given the class ``largest``, and no occurrence says so.
+    """
     classes, log_steps = len(steps), np.log(steps).astype(np.float32)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +163,17 @@ def _votes(blocks: DataFrame, seeds: dict[bytes, int], steps: np.ndarray) -> Dat
                     use = learned[here] & (near[here] < 0) & (near[beside] >= 0)
                     counts = np.bincount(tokens[here][use].astype(int) * classes + near[beside][use], minlength=best.size)
                     best += counts.reshape(best.shape).astype(np.float32) @ log
+                told = (own >= 0) | best.any(axis=1)
                 best[:, 0] = -np.inf
-                own = np.where(own < 0, best.argmax(axis=1), own)
+                own = np.where(own < 0, np.where(told, best.argmax(axis=1), largest), own)
+                votes = np.where(told, row["counts"], 0)
                 both = learned[1:] & learned[:-1]
                 pairs = np.bincount(own[tokens[:-1][both]] * classes + own[tokens[1:][both]], minlength=classes * classes)
-                arrays = [pa.array([x], pa.list_(kind)) for x, kind in ((row["words"], pa.binary()), (row["counts"], pa.int32()), (own, pa.int32()), (pairs, pa.int64()))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["words", "counts", "classes", "pairs"])
+                arrays = [pa.array([x], pa.list_(kind)) for x, kind in ((row["words"], pa.binary()), (row["counts"], pa.int32()), (votes, pa.int32()), (own, pa.int32()), (pairs, pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["words", "counts", "votes", "classes", "pairs"])
 
     chosen = blocks.select("tokens", "learned", "lengths", "words", "counts")
-    return chosen.mapInArrow(vote, "words array<binary>, counts array<int>, classes array<int>, pairs array<bigint>")
+    return chosen.mapInArrow(vote, "words array<binary>, counts array<int>, votes array<int>, classes array<int>, pairs array<bigint>")
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
@@ -188,21 +193,23 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     all tokens are unknown and equally likely.
     """
     blocks = written(_blocks(docs, F.coalesce(learn, F.lit(False)), id_col, text_col), "blocks")
-    vocabulary = blocks.select(F.explode(F.arrays_zip("words", "counts", "frequent")).alias("w")).where("w.frequent")
+    vocabulary = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     ranked = vocabulary.groupBy("w.words").agg(F.sum("w.counts").alias("n")).where(F.col("words") != F.lit(END))
     seeds = [bytes(row.words) for row in ranked.orderBy(F.desc("n"), "words").limit(SEEDS).collect()]
     bigrams = _seed_bigrams(blocks, seeds)
     own = exchange(bigrams)
     member = np.eye(CLASSES)[own]
-    votes = written(_votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), _smoothed(member.T @ bigrams @ member)), "votes")
+    table = member.T @ bigrams @ member
+    largest = 1 + int(table.sum(axis=0)[1:].argmax())
+    votes = written(_votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), _smoothed(table), largest), "votes")
 
     pairs = votes.select(F.posexplode("pairs").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()  # classes squared
     steps = np.zeros(CLASSES * CLASSES)
     steps[[row.cell for row in pairs]] = [row.n for row in pairs]
     steps = _smoothed(steps.reshape(CLASSES, CLASSES))
-    voted = votes.select(F.explode(F.arrays_zip("words", "counts", "classes")).alias("w")).select("w.*").where("counts > 0")
-    by_class = voted.groupBy("words", "classes").agg(F.sum("counts").alias("n"))
-    words = by_class.groupBy("words").agg(F.sum("n").alias("n"), F.max_by("classes", F.struct("n", "classes")).alias("class"))
+    voted = votes.select(F.explode(F.arrays_zip("words", "counts", "votes", "classes")).alias("w")).select("w.*").where("counts > 0")
+    by_class = voted.groupBy("words", "classes").agg(F.sum("counts").alias("n"), F.sum("votes").alias("votes"))
+    words = by_class.groupBy("words").agg(F.sum("n").alias("n"), F.max_by("classes", F.struct("votes", "n", "classes")).alias("class"))
     words = written(words, "words")
     totals = {row["class"]: (row.n, row.distinct) for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     n_all, n_distinct = (sum(x[k] for x in totals.values()) for k in (0, 1))
