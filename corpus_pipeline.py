@@ -37,8 +37,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and pack it into training sequences."""
-    return packing.pack(packing.token_pieces(docs.where("text <> ''"), jobs.tokenizer("word_bpe_49k.json")))
+    """Tokenise what is left and pack it into training sequences; a document without text is its end token alone."""
+    return packing.pack(packing.token_pieces(docs, jobs.tokenizer("word_bpe_49k.json")))
 
 
 def _retexted(docs: DataFrame, changed: DataFrame) -> DataFrame:

@@ -192,3 +192,8 @@ def test_words_without_known_neighbours_join_the_largest_class(spark):
     found = {bytes(word): (own, votes) for word, own, votes in zip(row.words, row.classes, row.votes, strict=True)}
     assert found[b"x"] == found[b"y"] == (3, 0)
     assert found[b"a"] == (1, 2) and found[b"v"][1] == 2
+
+
+def test_every_document_is_packed(spark):
+    docs = spark.createDataFrame([(1, "Some text."), (2, ""), (3, None)], "doc_id bigint, text string")
+    assert {row.doc_id for row in corpus_pipeline.packed(spark, docs, "").collect()} == {1, 2, 3}
