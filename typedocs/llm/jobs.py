@@ -1,17 +1,18 @@
 """Ready-made corpus jobs: each takes the session and a folder of tables and returns its result.
 
 ``documents.parquet`` there holds doc_id and text, with lang and source;
-``labels.parquet`` the quality marks of some documents; ``embeddings.parquet``
-vectors. Tokenizer files come from the folder that TOKENIZER_DIR names.
+``labels.parquet`` the quality marks of some documents; ``benchmark.parquet``
+test items; ``embeddings.parquet`` vectors. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from typedocs.llm import brown_lm, chunk_bpe, fertility, kd_search, licences, line_crf, line_runs, packing, passages, simhash
+from typedocs.llm import brown_lm, chunk_bpe, decontamination, dual_tree, fertility, filter_audit, kd_search, licences, line_crf, line_runs, packing, passages, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,30 @@ def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a class-based model; one document in seven is held out of learning."""
     scored = brown_lm.class_model_scores(_table(spark, tables_dir, "documents"), _id_remainder(7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_removal_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes in each order of them, by language, with its share over all orders."""
+    counts = filter_audit.failure_counts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_audit.removal_steps(counts)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and of which items."""
+    hits = decontamination.benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit, n_items = F.size("hits").cast("bigint"), F.size("items").cast("bigint")
+    return hits.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), n_items.alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, its error, and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "label", kd_search.whole_steps(F.col("embedding"), 1024).alias("vector"))
+    encoded, codebooks = dual_tree.train_and_encode(vectors, keep="label")
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("codes", lambda x: F.lpad(F.hex(x), 2, "0")), ""))
+    return dual_tree.with_group_error(encoded, "label").select(
+        "vec_id", code.alias("code"), "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256")
+    )
