@@ -39,26 +39,50 @@ def test_passages_match_every_window(documents, odd_rows, no_rows):
     assert passages.without_repeats(no_rows).count() == 0
 
 
-def test_line_runs_match_runs_of_every_power_of_two(documents, odd_rows, no_rows):
-    docs, texts = with_texts(documents, odd_rows)
-    gone, size = {doc_id: set() for doc_id, _ in texts}, 1
-    while size < 1024:
-        seen = set()
-        for doc_id, text in texts:
-            lines = [] if text is None else text.split("\n")
-            for at in range(len(lines) - size + 1):
-                run = tuple(lines[at : at + size])
-                if run in seen and sum(map(len, run)) >= line_runs.LEAST_CHARS:
-                    gone[doc_id].update(range(at, at + size))
-                seen.add(run)
-        size *= 2
-    found = rows_of(line_runs.without_repeated_lines(docs))
+def lines_left(texts, least_chars):
+    """The lines of each text (sorted by id) that stay, by the longest match of every line with every earlier one."""
+    places, left = {}, {}
     for doc_id, text in texts:
-        want = None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[doc_id])
-        assert (found[doc_id].text, found[doc_id].n_removed_lines) == (want, len(gone[doc_id]))
+        lines, reach, runs = (text or "").split("\n"), 0, []
+        for at, line in enumerate(lines):
+            longest = 0
+            for other, start in places.setdefault(line, []):
+                n = 1
+                while at + n < len(lines) and start + n < len(other) and other[start + n] == lines[at + n]:
+                    n += 1
+                longest = max(longest, n)
+            places[line].append((lines, at))
+            if longest:
+                if at >= reach:
+                    runs.append([at, at])
+                reach = max(reach, at + longest)
+                runs[-1][1] = reach
+        gone = {k for a, b in runs if sum(map(len, lines[a:b])) >= least_chars for k in range(a, b)}
+        left[doc_id] = None if text is None else [x for k, x in enumerate(lines) if k not in gone]
+    return left
+
+
+def test_line_runs_match_runs_of_every_length(spark, documents, odd_rows, no_rows):
+    docs, _ = with_texts(documents, odd_rows)
+    # Made-up texts: three short lines that repeat together, two runs that overlap, and a file of many lines with its copy.
+    short, file = "one tiny.\ntwo tiny.\nand more.", "\n".join(f"row {k}" for k in range(3000))
+    texts = [short, f"new\n{short}\nlast", "a first line\nb second\nc", "x\nb second\nc\nd fourth line", "a first line\nb second\nc\nd fourth line", file, file, "two tiny."]
+    docs = docs.union(spark.createDataFrame([(200_000 + k, text) for k, text in enumerate(texts)], "doc_id bigint, text string"))
+    want = lines_left(sorted((r.doc_id, r.text) for r in docs.collect()), line_runs.LEAST_CHARS)
+    for row in line_runs.without_repeated_lines(docs).collect():
+        left = want[row.doc_id]
+        assert (row.text, row.n_lines - row.n_removed_lines) == ((None, 0) if left is None else ("\n".join(left), len(left)))
     assert line_runs.without_repeated_lines(no_rows).count() == 0
 
 
+def test_columns_named_like_counts_pass_through_the_stages(spark):
+    # Made-up rows that already hold columns of these names.
+    docs = spark.createDataFrame([(1, "A line that stands in both texts.", 5, "x"), (2, "A line that stands in both texts.\nmore", 6, "y")], "doc_id bigint, text string, n_lines int, n_removed_lines string")
+    left = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert sorted(map(tuple, left.collect())) == [(1, "A line that stands in both texts.", 5, "x"), (2, "more", 6, "y")]
+    assert line_runs.without_repeated_lines(docs).columns == docs.columns
+
+
 def components(codes, most_bits=4):
     first = list(range(len(codes)))
     for i in range(len(codes)):
@@ -139,12 +163,12 @@ def test_class_model_counts_and_beats_word_frequency(documents, odd_rows, no_row
 def test_line_model_tells_held_out_documents_apart(spark, data_dir, odd_rows, no_rows):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labelled = docs.join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id")
-    model = line_crf.train(labelled.where("doc_id % 5 <> 0"))
+    model = line_crf.train(docs.where("doc_id % 5 <> 0"), labelled)
     held_out = line_crf.score(labelled.where("doc_id % 5 = 0"), model).join(labelled.select("doc_id", "quality"), "doc_id").collect()
     assert sum((row.score >= 0.3) == bool(row.quality) for row in held_out) >= 0.95 * len(held_out)
     assert all(0 <= row.score <= 1 for row in line_crf.score(odd_rows, model).collect())
     assert line_crf.keep_good(odd_rows, model).columns == odd_rows.columns
-    assert line_crf.score(no_rows, line_crf.train(no_rows.withColumn("quality", F.lit(1)))).count() == 0
+    assert line_crf.score(no_rows, line_crf.train(no_rows, no_rows.withColumn("quality", F.lit(1)))).count() == 0
 
 
 def test_marginals_match_enumeration():

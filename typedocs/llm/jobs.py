@@ -47,14 +47,13 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality by its lines; one document in five is held out of training."""
     docs = _table(spark, tables_dir, "documents")
     held_out = _id_remainder(5) == 0
-    model = line_crf.train(with_quality(spark, docs, tables_dir).where(~held_out))
+    model = line_crf.train(docs.where(~held_out), quality_marks(spark, tables_dir))
     return line_crf.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The text of labelled documents with their ``quality`` mark."""
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def quality_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of labelled documents with their ``quality`` mark."""
+    return _table(spark, tables_dir, "labels")
 
 
 def _id_remainder(modulus: int) -> Column:

@@ -98,7 +98,9 @@ def marginals(scores: np.ndarray, counts: np.ndarray, changes: np.ndarray) -> tu
 
 
 def fit(features: np.ndarray, counts: np.ndarray, good: np.ndarray, steps: int = 100, ridge: float = 1e-3) -> LineModel:
-    """Maximum likelihood with a small penalty, by Adam steps; ``good`` labels the documents.
+    """Adam steps towards the likeliest weights, with a small penalty; ``good`` labels the documents.
+
+    Lines of the rarer label weigh more, changes between labels do not.
 
     Without both labels there is nothing to tell apart: the weights stay zero and each line is good with probability one half.
     """
@@ -121,21 +123,31 @@ def fit(features: np.ndarray, counts: np.ndarray, good: np.ndarray, steps: int =
     return LineModel(theta[:N_FEATURES] / scale, theta[N_FEATURES:].reshape(2, 2))
 
 
-def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel:
-    """Fit the model on at most ``most`` documents, chosen by a hash of their id, of at most ``TRAINING_LINES`` lines each.
+def train(
+    docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> LineModel:
+    """Fit the model on at most ``most`` labelled documents, chosen by a hash of their id; those of over ``TRAINING_LINES`` lines are left out.
 
-    ``label_col`` is 1 for good documents and 0 for bad ones; rows without a label or text are left out.
+    ``label_col`` of ``labels`` is 1 for good documents and 0 for bad ones; an id
+    without such a label, with several, or of several documents is not chosen. The
+    choice needs ids alone: the texts stay where they lie, and only the features
+    of the chosen ones are gathered.
     """
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
+    usable = docs.select(id_col).join(marks, id_col).groupBy(id_col).agg(F.min("_label").alias("_label"), F.count("*").alias("_n")).where("_n = 1")
+    share = 2_000_000 * most // (usable.count() or 1) + 1  # holds twice as many as needed
+    ids = usable.where(place < share).orderBy(place, id_col).limit(most).select(id_col, "_label")
     lines = F.length(F.regexp_replace(text_col, "[^\n]", "")) + 1
-    usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull() & (lines <= TRAINING_LINES))
-    chosen = usable.orderBy(F.xxhash64(id_col), id_col, text_col).limit(most)
+    own = docs.select(id_col, text_col).join(F.broadcast(ids), id_col)  # at most ``most`` ids
+    chosen = own.where(F.col(text_col).isNotNull() & (lines <= TRAINING_LINES))
 
     def work(batches: Iterator[list[list]]) -> Iterator[list[list]]:
         for _, texts, labels in batches:
             per_text = [np.array(own_features(text), np.float32) for text in texts]
             yield [[x.tobytes() for x in per_text], labels]
 
-    rows = map_texts(chosen, work, "lines binary, label int", id_col, text_col, (label_col,)).collect()  # bounded by the two limits
+    rows = map_texts(chosen, work, "lines binary, label int", id_col, text_col, ("_label",)).collect()  # bounded by the two limits
     if not rows:
         return fit(np.zeros((0, N_FEATURES)), np.zeros(0, int), np.zeros(0, int))
     own = [np.frombuffer(row.lines, np.float32).reshape(-1, N_OWN) for row in rows]
