@@ -15,12 +15,12 @@ from typedocs.llm.texts import written
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose lines look bad to the line model, which is fitted on the labelled ones."""
-    return line_crf.keep_good(docs, line_crf.train(jobs.with_quality(spark, docs, sf_dir)))
+    return line_crf.keep_good(docs, line_crf.train(docs, jobs.quality_marks(spark, sf_dir)))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of the texts that earlier documents have, alone or in runs."""
-    return _retexted(docs, line_runs.without_repeated_lines(docs).drop("n_lines", "n_removed_lines"))
+    return _retexted(docs, line_runs.without_repeated_lines(docs, counted=False))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
