@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from typedocs.functions.bulletin import LENIENT_RULES, Rule
 from typedocs.functions.text import normal_title
-from typedocs.operators import approx, audit, bulletin_table, chains, history, models, postings, reconcile
+from typedocs.operators import approx, audit, bulletin_table, chains, history, models, openings, postings, reconcile, search, sequences
 from typedocs.operators import extract as ex
 from typedocs.plans import maintenance
 from typedocs.session import scratch_folder
@@ -556,3 +556,30 @@ def class_code_from_title_model(spark: SparkSession, tables_dir: str) -> DataFra
         "path", "file_name", "classcode_pred",
         F.lit(fitted.score).alias("holdout_accuracy"), F.lit(fitted.baseline).alias("baseline_accuracy"),
     )
+
+
+# ---------------------------------------------------------------- patterns across bulletins
+
+
+def _current_fields(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+    """The given fields of each non-hidden path at its last version."""
+    log = _text_log(spark, tables_dir)
+    return ex.landing_fields(log, fields, keys=last_version_keys(log, include_hidden=False))
+
+
+def peak_open_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bulletins that were open on one day, per class code and over all, and when."""
+    return openings.peak_open(_landed(spark, tables_dir))
+
+
+def selection_step_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selection methods that follow each other, in this order, in at least 1% of the bulletins that name any."""
+    return sequences.frequent_sequences(_current_fields(spark, tables_dir, ["selection"]))
+
+
+def bulletin_ranked_search(spark: SparkSession, tables_dir: str, query: str = "inspects bridge joints") -> DataFrame:
+    """The 20 bulletins whose duties and requirements fit a query best, from a new index."""
+    folder = scratch_folder(spark, "search-index")
+    fields = _current_fields(spark, tables_dir, ["duties", "req"])
+    search.write_index(fields.select("path", F.concat_ws(" ", "duties", "req").alias("text")), folder)
+    return search.search(spark, folder, query)

@@ -34,6 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def scratch_name(purpose: str) -> str:
+    """A name that no other run has."""
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint folder for one run.
 
@@ -41,4 +46,4 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     runs never share or clear each other's output.
     """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/typedocs/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/typedocs/{scratch_name(purpose)}"
