@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from typedocs.functions.bulletin import PATTERNS, date_rule, extract_bulletin_fields, text_rule
+from typedocs.operators import audit
 from typedocs.plans import jobs, maintenance
 from typedocs.sources.json_records import value_sequence
 
@@ -51,6 +52,40 @@ def test_streams_append_once(spark, tables, scratch):
         assert sorted(r.file_name for r in table.collect()) == ["Cook", "NO CODE", "PILOT"]
 
 
+JSON_RECORDS = [(" pilot ", "0100", None, "Steers")] * 2 + [(None, None, None, None)]
+
+
+def _values(table, *extra):
+    return sorted((tuple(r[c] for c in (*extra, "file_name", "classcode", "salary_start", "duties")) for r in table.collect()), key=repr)
+
+
+def test_streams_merge_every_record_once(spark, tables):
+    want = [("PILOT", "0100", 50000.0, None), ("Cook", "0200", None, None), ("NO CODE", None, None, None), *JSON_RECORDS]
+    for job in (jobs.union_sources, jobs.bulletin_stream_ingest):
+        assert _values(job(spark, tables)) == sorted(want, key=repr)
+
+
+def test_folders_as_they_stand_give_every_record(spark, tables):
+    text = {"in/a.txt": ("PILOT", "0100", 70000.0, None), "in/b.txt": ("Cook", "0200", None, None), "in/late.txt": ("CLERK", "0300", None, None), "in/none.txt": ("NO CODE", None, None, None)}
+    assert _values(jobs.bulletin_backfill(spark, tables)) == sorted([*text.values(), *JSON_RECORDS], key=repr)
+    want = [("text", path, *values) for path, values in text.items()] + [("json", path, *values) for path, values in zip(["in/r.json", "in/r.json", "in/bad.json"], JSON_RECORDS, strict=True)]
+    assert _values(jobs.conform_schema(spark, tables), "branch", "path") == sorted(want, key=repr)
+
+
+def test_quarantine_and_what_flows_on(spark, tables):
+    assert [tuple(r) for r in jobs.json_corrupt_quarantine(spark, tables).collect()] == [("in/bad.json", '{"classcode": "05', 1)]
+
+
+def test_dates_that_do_not_exist_and_bulletin_marks(spark):
+    # Made-up documents: two impossible dates, a good bulletin, and a memo.
+    docs = ["X\nOpen Date:  02-30-20\nFEBRUARY 31, 2020", _bulletin("PILOT", "0100", "$50,000 to $60,000") + "DUTIES: Flies. REQUIRED", "Memo about parking"]
+    log = spark.createDataFrame([(f"{k}.txt", _day(1), _day(1), len(d), bytearray(d.encode())) for k, d in enumerate(docs)], LOG + "binary")
+    errors = audit.date_conversion_errors(log.unionAll(log)).collect()
+    assert sorted((r.path, r.field) for r in errors) == [("0.txt", "end_date"), ("0.txt", "start_date")]
+    marks = {r.path: (r.signals, r.is_bulletin) for r in audit.bulletin_signals(log).collect()}
+    assert marks == {"0.txt": (0, False), "1.txt": (4, True), "2.txt": (0, False)}
+
+
 def test_missed_files(spark, tables):
     got = {(r.folder, r.path, r.reason, r.salary_start) for r in jobs.missed_file_recovery(spark, tables).collect()}
     assert got == {("text", "in/a.txt", "rewritten", 70000.0), ("text", "in/late.txt", "late", None)}

@@ -130,6 +130,17 @@ def test_command_line_backfill(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 2
 
 
+def test_live_run_prints_and_a_second_one_adds_nothing(spark, scratch, capfd):
+    _write(f"{scratch}/text/a.txt", BULLETIN)
+    _write(f"{scratch}/json/r.json", RECORD)
+    for prints in (1, 0):
+        records = ingest.bulletin_records(spark, f"{scratch}/text", f"{scratch}/json")
+        ingest.start_sinks(records, f"{scratch}/out", f"{scratch}/ck", console_checkpoint=f"{scratch}/ck-console").drain()
+        printed = capfd.readouterr().out
+        assert spark.read.parquet(f"{scratch}/out").count() == 2
+        assert printed.count("Keeps the berth records.") == printed.count("Batch: 0") == prints
+
+
 def test_watch_ends_when_either_query_ends(spark, scratch):
     _write(f"{scratch}/text/a.txt", BULLETIN)
     _write(f"{scratch}/json/r.json", RECORD)

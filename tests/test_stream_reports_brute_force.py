@@ -10,6 +10,7 @@ import pytest
 
 from test_extraction_brute_force import fields
 from test_json_brute_force import fits
+from typedocs.plans import jobs
 from typedocs.sources.landing import read_table
 from typedocs.sources.schemas import JSON_FIELDS, RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams
@@ -74,11 +75,11 @@ def streams(request, spark, data_dir):
     folder = os.path.join(data_dir, request.param)
     text, js = _logs(data_dir, request.param)
     s = BulletinStreams(read_table(spark, folder, "bulletin_files"), read_table(spark, folder, "bulletin_json_files"))
-    return s, text, js
+    return s, text, js, folder
 
 
 def test_late_files(streams):
-    s, text, js = streams
+    s, text, js, _ = streams
     expected = set()
     for folder, rows in (("text", text), ("json", js)):
         for _, _, _, late in replay(rows):
@@ -88,8 +89,8 @@ def test_late_files(streams):
     assert got == expected
 
 
-def test_arrivals_and_console_batches(streams):
-    s, text, js = streams
+def test_arrivals_and_console_batches(spark, streams, capsys):
+    _, text, js, tables = streams
     per_day = defaultdict(lambda: [0, set(), set(), 0])
     for folder, rows in (("text", text), ("json", js)):
         for day, landed, taken, _ in replay(rows):
@@ -103,14 +104,18 @@ def test_arrivals_and_console_batches(streams):
                 else:
                     entry[3] += json_record_count(r["content"])
     expected = {d: (e[0], len(e[1] - e[2]), e[3]) for d, e in per_day.items()}
-    got = {r.day: (r.new_files, r.skipped_files, r.new_records) for r in s.arrivals().collect()}
+    got = {r.day: (r.new_files, r.skipped_files, r.new_records) for r in jobs.stream_incremental_arrivals(spark, tables).collect()}
     assert got == expected
-    console = {r.day: (r.records, r.shown) for r in s.console_batches().collect()}
+    capsys.readouterr()
+    console = {r.day: (r.records, r.shown) for r in jobs.bulletin_console_watch(spark, tables).collect()}
     assert console == {d: (e[2], min(e[2], 20)) for d, e in expected.items() if e[0] > 0}
+    printed = capsys.readouterr().out
+    assert printed.count("\nBatch: ") + printed.startswith("Batch: ") == sum(e[2] > 0 for e in expected.values())
+    assert printed.count("Mail or In Person\n") + printed.count("Online\n") + printed.count("None\n") >= sum(min(e[2], 20) for e in expected.values())
 
 
 def test_windows_with_watermark(streams):
-    s, text, _ = streams
+    s, text, *_ = streams
     counts = defaultdict(lambda: [0, 0])
     watermark = None
     for _, _, taken, _ in replay(text):
@@ -128,8 +133,8 @@ def test_windows_with_watermark(streams):
     assert got == {k: tuple(v) for k, v in counts.items()}
 
 
-def test_documents_and_quarantine(streams):
-    s, text, js = streams
+def test_documents_and_quarantine(spark, streams):
+    s, text, js, tables = streams
     docs = {}
     for _, _, taken, _ in replay(text):
         for r in taken:
@@ -142,7 +147,7 @@ def test_documents_and_quarantine(streams):
             n, corrupt = json_file_records(r["content"])
             if corrupt:
                 bad[r["path"]] = (r["content"], n)
-    assert {r.path: (r.content, r.records) for r in s.quarantine().collect()} == bad
+    assert {r.path: (r.content, r.records) for r in jobs.json_corrupt_quarantine(spark, tables).collect()} == bad
 
 
 def json_file_records(text):
@@ -191,7 +196,7 @@ def json_file_typed(text):
 
 
 def test_ingest_records_match_plain_python(streams):
-    s, text, js = streams
+    s, text, js, _ = streams
     expected = []
     for _, _, taken, _ in replay(text):
         for r in taken:

@@ -26,7 +26,7 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, data_dir):
             spark.conf.set("spark.sql.session.timeZone", tz)
             text, js = read_table(spark, folder, "bulletin_files"), read_table(spark, folder, "bulletin_json_files")
             streams = BulletinStreams(text, js)
-            frames = [streams.arrivals(), streams.text_windows(), streams.late_files(), landing_delays(text, js)]
+            frames = [streams.arrivals(streams.text_records()), streams.text_windows(), streams.late_files(), landing_delays(text, js)]
             spark.conf.set("spark.sql.session.timeZone", "UTC")
             results.append([sorted(map(tuple, _as_text(f).collect()), key=repr) for f in frames])
     finally:

@@ -26,15 +26,18 @@ from typedocs.functions.text import normal_title
 from typedocs.operators import approx, audit, bulletin_table, chains, history, models, openings, postings, reconcile, search, sequences
 from typedocs.operators import extract as ex
 from typedocs.plans import maintenance
+from typedocs.plans.ingest import start_sinks
 from typedocs.session import scratch_folder
 from typedocs.sources.landing import first_version_keys, last_version_keys, read_table, stream_table
 from typedocs.sources.schemas import RECORD_COLUMNS
-from typedocs.streaming.replay import BulletinStreams
-from typedocs.streaming.sinks import start_parquet_sink
+from typedocs.streaming.replay import BulletinStreams, corrupt_files
+from typedocs.streaming.sinks import SHOWN, start_parquet_sink, watch_by_day
 
 TEXT_LOG = "bulletin_files"
 JSON_LOG = "bulletin_json_files"
 LANDED = "landed_bulletins"
+#: Catalog table of records that belong to no posting.
+WITHOUT_POSTING = "records_without_posting"
 
 
 def _text_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,8 +310,16 @@ def read_json_lines_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Taken JSON files that hold a corrupt record, with their raw text, for quarantine."""
-    return _streams(spark, tables_dir).quarantine()
+    """The quarantine folder: taken JSON files that hold a corrupt record, with their raw text.
+
+    The records of all other taken files go to a bulletin table beside it.
+    """
+    root = scratch_folder(spark, "quarantine")
+    keys = _kept(_streams(spark, tables_dir).taken_keys("json"))
+    log = stream_table(spark, tables_dir, JSON_LOG)
+    good = ex.conform(ex.json_records(log, keys).where("NOT corrupt"))
+    appended(good, f"{root}/bulletins", f"{root}/bulletins-checkpoint")
+    return appended(corrupt_files(log, keys), f"{root}/files", f"{root}/files-checkpoint")
 
 
 def appended(records: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -321,6 +332,13 @@ def appended(records: DataFrame, output: str, checkpoint: str) -> DataFrame:
     return records.sparkSession.read.schema(records.schema).parquet(output)
 
 
+def _watched_table(records: DataFrame) -> DataFrame:
+    """The table that a live run appends to every 5 seconds while a second query prints its first records; read back once all has landed."""
+    spark, root = records.sparkSession, scratch_folder(records.sparkSession, "stream")
+    start_sinks(records, f"{root}/table", f"{root}/checkpoint", console_checkpoint=f"{root}/console-checkpoint").drain()
+    return spark.read.schema(records.schema).parquet(f"{root}/table")
+
+
 def _new_table(records: DataFrame) -> DataFrame:
     root = scratch_folder(records.sparkSession, "stream")
     return appended(records, f"{root}/table", f"{root}/checkpoint")
@@ -333,14 +351,20 @@ def _kept(keys: DataFrame) -> DataFrame:
     return keys.sparkSession.read.schema(keys.schema).parquet(folder)
 
 
-def _text_stream(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
-    """Records of the text landings in ``keys``, as a stream over the log."""
-    return ex.text_records(stream_table(spark, tables_dir, TEXT_LOG), _kept(keys)).select(*RECORD_COLUMNS)
+def _text_stream(spark: SparkSession, tables_dir: str, keys: DataFrame, *extra: str) -> DataFrame:
+    """Records of the text landings in ``keys``, as a stream over the log, after any ``extra`` columns of the keys."""
+    return ex.text_records(stream_table(spark, tables_dir, TEXT_LOG), _kept(keys)).select(*extra, *RECORD_COLUMNS)
+
+
+def _json_stream(spark: SparkSession, tables_dir: str, keys: DataFrame, *extra: str) -> DataFrame:
+    """The same for the JSON landings in ``keys``; their ``corrupt`` mark can be an extra column too."""
+    return ex.conform(ex.json_records(stream_table(spark, tables_dir, JSON_LOG), _kept(keys)), extra=list(extra))
 
 
-def _json_stream(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
-    """Records of the JSON landings in ``keys`` with their ``corrupt`` mark, as a stream over the log."""
-    return ex.conform(ex.json_records(stream_table(spark, tables_dir, JSON_LOG), _kept(keys)), extra=["corrupt"])
+def _both_streams(spark: SparkSession, tables_dir: str, streams: BulletinStreams, *extra: str) -> DataFrame:
+    """Records of all landings that the two streams take."""
+    text, json = streams.admit_both().taken_keys("text"), streams.taken_keys("json")
+    return _text_stream(spark, tables_dir, text, *extra).unionByName(_json_stream(spark, tables_dir, json, *extra))
 
 
 def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +374,7 @@ def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table that the JSON stream appends to: conformed records, corrupt ones kept and marked."""
-    records = _json_stream(spark, tables_dir, _streams(spark, tables_dir).taken_keys("json"))
+    records = _json_stream(spark, tables_dir, _streams(spark, tables_dir).taken_keys("json"), "corrupt")
     return _new_table(records.select(*RECORD_COLUMNS, "corrupt"))
 
 
@@ -361,19 +385,24 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulletin_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bulletin table that the text and JSON streams append to together."""
-    s = _streams(spark, tables_dir).admit_both()
-    text = _text_stream(spark, tables_dir, s.taken_keys("text"))
-    return _new_table(text.unionByName(_json_stream(spark, tables_dir, s.taken_keys("json")).drop("corrupt")))
+    """The bulletin table that the text and JSON streams append to together, watched on the console."""
+    return _watched_table(_both_streams(spark, tables_dir, _streams(spark, tables_dir)))
 
 
 def missed_file_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of files that the streams missed: too old on arrival, or rewritten after they were read."""
-    s = _streams(spark, tables_dir).admit_both()
-    text = ex.text_records(s.text_log, s.missed_keys("text"))
-    json = ex.conform(ex.json_records(s.json_log, s.missed_keys("json")), extra=["path", "landed_at", "reason"])
-    columns = ["path", "landed_at", "reason", *RECORD_COLUMNS]
-    return text.select(F.lit(ex.TEXT).alias("folder"), *columns).unionByName(json.select(F.lit(ex.JSON).alias("folder"), *columns))
+    """The table of records that the streams missed: of files too old on arrival, or rewritten after they were read.
+
+    It lies beside the streams' own table, to be read together with it, as a
+    file sink lets only one query write to a folder.
+    """
+    return _new_table(missed_records(spark, tables_dir))
+
+
+def missed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """These records as a stream, with their folder, path, landing time and the reason."""
+    s, origin = _streams(spark, tables_dir).admit_both(), ["path", "landed_at", "reason"]
+    text = _text_stream(spark, tables_dir, s.missed_keys("text"), *origin).select(F.lit(ex.TEXT).alias("folder"), "*")
+    return text.unionByName(_json_stream(spark, tables_dir, s.missed_keys("json"), *origin).select(F.lit(ex.JSON).alias("folder"), "*"))
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,13 +411,16 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_incremental_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing day: files taken, paths not taken, and records appended."""
-    return _streams(spark, tables_dir).arrivals()
+    """Per landing day: files taken, paths not taken, and records appended to a new table."""
+    s = _streams(spark, tables_dir)
+    return s.arrivals(_new_table(_both_streams(spark, tables_dir, s, "day")))
 
 
 def bulletin_console_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing day that takes a file: records in that micro-batch and how many the console prints."""
-    return _streams(spark, tables_dir).console_batches()
+    """Print the records that each landing day brings; per day, how many there were and how many were printed."""
+    s, root = _streams(spark, tables_dir), scratch_folder(spark, "console")
+    watch_by_day(_both_streams(spark, tables_dir, s, "day"), f"{root}/shown", f"{root}/checkpoint").awaitTermination()
+    return s.shown_days(spark.read.schema(SHOWN).parquet(f"{root}/shown"))
 
 
 def bulletins_per_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,16 +447,16 @@ def _current_branches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def bulletin_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new bulletin table filled from both folders as they stand: each path once, at its last version."""
     last = [last_version_keys(log(spark, tables_dir), include_hidden=False) for log in (_text_log, _json_log)]
-    return _new_table(_text_stream(spark, tables_dir, last[0]).unionByName(_json_stream(spark, tables_dir, last[1]).drop("corrupt")))
+    return _new_table(_text_stream(spark, tables_dir, last[0]).unionByName(_json_stream(spark, tables_dir, last[1])))
 
 
 def posting_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each posting once, with the newest value of every field from all its text and JSON records.
 
-    Records that lack a part of the key are written to a side table of their own.
+    Records that lack a part of the key become the table ``records_without_posting``.
     """
     records = postings.with_title(*_current_branches(spark, tables_dir))
-    records.where(f"NOT ({postings.HAS_KEY})").write.parquet(scratch_folder(spark, "postings-without-key"))
+    maintenance.replace_table(spark, WITHOUT_POSTING, records.where(f"NOT ({postings.HAS_KEY})"), scratch_folder(spark, "postings"))
     return postings.merged(records.where(postings.HAS_KEY))
 
 
@@ -452,7 +484,7 @@ def text_json_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     disagree, one row per differing field."""
     text_log, json_log = _text_log(spark, tables_dir), _json_log(spark, tables_dir)
     last_text = last_version_keys(text_log, include_hidden=False)
-    text = ex.landing_fields(text_log.where(F.col("size_bytes") > 0), keys=last_text)
+    text = ex.landing_fields(text_log.where(F.col("size_bytes") > 0), ["file_name", "classcode", "start_date", *reconcile.COMPARED], keys=last_text)
     json = ex.json_records(json_log, last_version_keys(json_log, include_hidden=False))
     return reconcile.text_json_differences(text, json.where(~F.col("corrupt")))
 

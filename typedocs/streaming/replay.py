@@ -24,7 +24,17 @@ from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.admission import ALREADY_TAKEN, TAKEN, TOO_OLD, admit_files
 
 MICROS_PER_DAY = 86_400_000_000
-CONSOLE_ROWS = 20
+
+
+def corrupt_files(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """``path, content, records`` of the JSON landings in ``keys`` with a corrupt record.
+
+    Files are checked where they are read; only the bad ones carry their
+    content on to the pick.
+    """
+    parsed = log.select(*LANDING_KEY, "content", json_values(F.col("content")).alias("r"))
+    bad = parsed.where(F.exists("r", lambda x: x[CORRUPT_FIELD].isNotNull()))
+    return pick(bad.select(*LANDING_KEY, "content", F.size("r").cast("bigint").alias("records")), keys).select("path", "content", "records")
 
 
 class BulletinStreams:
@@ -117,18 +127,6 @@ class BulletinStreams:
         json = ex.conform(self.json_records(), extra=[*LANDING_KEY, "day"])
         return text.unionByName(json).select(*RECORD_COLUMNS)
 
-    def quarantine(self) -> DataFrame:
-        """Taken JSON files with a corrupt record: ``path, content, records``.
-
-        Files are checked where they are read; only the bad ones carry their
-        content on to the pick.
-        """
-        parsed = self.json_log.select(*LANDING_KEY, "content", json_values(F.col("content")).alias("r"))
-        bad = parsed.where(F.exists("r", lambda x: x[CORRUPT_FIELD].isNotNull())).select(
-            *LANDING_KEY, "content", F.size("r").cast("bigint").alias("records")
-        )
-        return pick(bad, self.taken_keys("json").drop("day")).select("path", "content", "records")
-
     # -- per-trigger reports
 
     def late_files(self) -> DataFrame:
@@ -142,18 +140,9 @@ class BulletinStreams:
 
         return late(self.text_admission, "text").unionByName(late(self.json_admission, "json"))
 
-    def _records_per_day(self) -> DataFrame:
-        text = (
-            self.text_admission.where((F.col("status") == TAKEN) & (F.col("size_bytes") > 0))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-        )
-        counts = self.json_log.select(*LANDING_KEY, F.size(json_values(F.col("content"))).alias("n"))
-        json = pick(counts, self.taken_keys("json")).groupBy("day").agg(F.sum("n").alias("n"))
-        return text.unionByName(json).groupBy("day").agg(F.sum("n").cast("bigint").alias("records"))
-
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, records: DataFrame) -> DataFrame:
         """Per landing day: files read that day, paths landed that day but not
-        read that day, and records appended."""
+        read that day, and how many ``records`` have this ``day``."""
         self.admit_both()
         adm = self.text_admission.unionByName(self.json_admission)
         landed = adm.select("day", "path").distinct()
@@ -167,20 +156,17 @@ class BulletinStreams:
             F.count(F.col("read")).alias("new_files"),
             F.count(F.when(F.col("read").isNull(), 1)).alias("skipped_files"),
         )
-        return files.join(self._records_per_day(), "day", "left").select(
+        return files.join(records.groupBy("day").agg(F.count("*").alias("records")), "day", "left").select(
             "day", "new_files", "skipped_files",
             F.coalesce("records", F.lit(0)).cast("bigint").alias("new_records"),
         )
 
-    def console_batches(self, rows: int = CONSOLE_ROWS) -> DataFrame:
-        """Per landing day that takes a file: the batch's records and how many print."""
+    def shown_days(self, shown: DataFrame) -> DataFrame:
+        """``day, records, shown`` of each landing day that takes a file, also of those whose files hold no record."""
         self.admit_both()
         adm = self.text_admission.unionByName(self.json_admission)
         days = adm.where(F.col("status") == TAKEN).select("day").distinct()
-        per_day = days.join(self._records_per_day(), "day", "left").select(
-            "day", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-        )
-        return per_day.withColumn("shown", F.least("records", F.lit(rows)).cast("bigint"))
+        return days.join(shown, "day", "left").fillna(0, ["records", "shown"])
 
     def text_windows(self, window_days: int = 1, delay_days: int = 3) -> DataFrame:
         """Taken text files counted per event-time window of their modification
