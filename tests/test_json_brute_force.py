@@ -10,8 +10,9 @@ import pytest
 
 from typedocs.operators.audit import json_file_audit, text_file_audit
 from typedocs.operators.extract import json_line_records
+from typedocs.plans import jobs
 from typedocs.sources.json_records import explode_json_records
-from typedocs.sources.landing import last_versions
+from typedocs.sources.landing import last_versions, read_table
 from typedocs.sources.schemas import JSON_FIELDS
 
 DECODER = json.JSONDecoder()
@@ -162,3 +163,20 @@ def test_lines_mode_matches_plain_python(spark, data_dir, scale):
     for r in json_line_records(files).collect():
         got.setdefault((r.path, r.landed_at, r.line), []).append(r.corrupt)
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_inventory_lists_every_key(spark, data_dir, scale):
+    folder, last = os.path.join(data_dir, scale), {}
+    for r in read_table(spark, folder, "bulletin_json_files").collect():
+        if os.path.basename(r.path)[:1] not in ("_", "."):
+            last[r.path] = max(last.get(r.path, (r.landed_at, r.content)), (r.landed_at, r.content))
+    types = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    seen = {}
+    for path, (landed, text) in last.items():
+        held = values(text) or []
+        for value in held[0] if len(held) == 1 and isinstance(held[0], list) else held:
+            for key, own in value.items() if isinstance(value, dict) else ():
+                seen.setdefault((key, types.get(type(own), "number")), []).append((path, landed))
+    want = {(*k, k[0] in dict(JSON_FIELDS), len(v), len({p for p, _ in v}), min(t for _, t in v)) for k, v in seen.items()}
+    assert {tuple(r) for r in jobs.json_key_inventory(spark, folder).collect()} == want

@@ -1,7 +1,9 @@
 """Learned suggestions must beat a trivial baseline on held-out bulletins."""
 
+import datetime as dt
 import os
 
+from typedocs.operators import models
 from typedocs.plans import jobs
 
 
@@ -15,3 +17,20 @@ def test_class_code_model_beats_the_most_common_code(spark, data_dir):
     out = jobs.class_code_from_title_model(spark, os.path.join(data_dir, "sf0.01"))
     row = out.select("holdout_accuracy", "baseline_accuracy").first()
     assert row.holdout_accuracy > row.baseline_accuracy
+
+
+def test_salary_scores_hold_out_early_days_and_ignore_amounts(spark):
+    # Made-up bulletins whose salary follows one word; the amounts in the text would give it away.
+    def rows(amount):
+        kinds = [("senior", 90_000.0), ("junior", 40_000.0)]
+        return [(dt.date(2020, 1, 1 + k % 20), f"{word} clerk paid ${amount(pay, k)} a year", pay, pay + 5000) for k in range(200) for word, pay in [kinds[k % 3 == 0]]]
+
+    schema, found = "start_date date, text string, salary_start double, salary_end double", []
+    for amount in (lambda pay, k: f"{pay:,.0f}", lambda pay, k: f"{k * 7919:,}"):
+        cases = spark.createDataFrame(rows(amount), schema)
+        found.append([tuple(r) for r in models.salary_model_scores(cases, cases.where("false")).collect()])
+    assert found[0] == found[1]
+    for target, n_train, n_test, model_error, baseline_error in found[0]:
+        assert (n_train, n_test) == (140, 60) and model_error < baseline_error
+    nothing = models.salary_model_scores(cases.where("false"), cases.where("false"))
+    assert [tuple(r) for r in nothing.collect()] == [(t, 0, 0, None, None) for t in ("salary_start", "salary_end")]

@@ -10,7 +10,7 @@ import pytest
 
 from typedocs.__main__ import main
 from typedocs.plans import ingest
-from typedocs.sources.folders import read_json_folder
+from typedocs.sources.folders import read_csv_folder, read_json_folder
 
 BULLETIN = "\r\n".join([
     "HARBOR DATA ANALYST",
@@ -164,3 +164,14 @@ def test_strict_live_run_stops_and_names_the_field(spark, scratch):
     with pytest.raises(Exception) as err:
         run.watch()
     assert "start_date" in str(err.value)
+
+
+def test_csv_columns_go_by_their_names(spark, scratch):
+    # Made-up exports: columns in two orders, one unknown, most missing; nulls, empty strings, and a field with all that needs quotes.
+    _write(f"{scratch}/csv/a.csv", 'classcode,req,salary_start,start_date\n0042,"a ""b"", c\r\n d ",1.5e4,2020-01-05\n,"",,\n')
+    _write(f"{scratch}/csv/b.csv", "extra,start_date,classcode\nx,2020-02-01,0007\n")
+    _write(f"{scratch}/csv/none.csv", "classcode\n")
+    _write(f"{scratch}/csv/empty.csv", "")
+    got = read_csv_folder(spark, f"{scratch}/csv", stream=False).selectExpr("classcode", "req", "salary_start", "string(start_date)", "notes")
+    want = [("0042", 'a "b", c\r\n d ', 15000.0, "2020-01-05", None), (None, "", None, None, None), ("0007", None, None, "2020-02-01", None)]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)

@@ -16,6 +16,7 @@ from typedocs.functions.bulletin import FIELD_ORDER, Rule, date_errors
 from typedocs.functions.text import decode_utf8, is_hidden_name, is_valid_utf8, strip
 from typedocs.operators.extract import landing_fields
 from typedocs.sources.json_records import CORRUPT_FIELD, PARSE_OPTIONS, PARSE_SCHEMA, value_sequence
+from typedocs.sources.schemas import JSON_SCHEMA
 from typedocs.sources.landing import (
     LANDING_KEY,
     day_date,
@@ -100,6 +101,31 @@ def json_file_audit(files: DataFrame) -> DataFrame:
     return pick(checked, last_version_keys(files)).drop("landed_at")
 
 
+#: JSON's names for the types that Spark finds in a value.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+
+def json_key_inventory(files: DataFrame) -> DataFrame:
+    """Every key of the objects in JSON files, by the type of its value: whether
+    the fixed schema knows it, in how many objects and files it stands, and when it first landed.
+
+    Each path counts at its last version, with all objects of an array or of
+    JSON Lines; only their own keys count, not those of objects inside them.
+    """
+    split = spread(files.where(~is_hidden_name("path")).select(*LANDING_KEY, "content")).withColumn("values", value_sequence(F.col("content")))
+    is_array = (F.size("values") == 1) & F.get("values", F.lit(0)).startswith("[")
+    values = F.when(is_array, F.try_parse_json(F.get("values", F.lit(0))).cast("array<variant>")).otherwise(F.transform("values", F.try_parse_json))
+    objects = split.select(*LANDING_KEY, F.posexplode(values).alias("place", "value")).where(F.schema_of_variant("value").startswith("OBJECT"))
+    keys = objects.select(*LANDING_KEY, "place", F.explode(F.col("value").cast("map<string,variant>")).alias("key", "value"))
+    found = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    kind = F.coalesce(*[F.when(found == name, kind) for name, kind in JSON_TYPES.items()], F.lit("number"))
+    current = pick(keys.select(*LANDING_KEY, "place", "key", kind.alias("type")), last_version_keys(files, include_hidden=False))
+    per_file = current.groupBy(*LANDING_KEY, "key", "type").agg(F.count("*").alias("objects"))
+    return per_file.groupBy("key", "type").agg(F.sum("objects").alias("objects"), F.count("*").alias("files"), F.min("landed_at").alias("first_landed_at")).select(
+        "key", "type", F.col("key").isin(JSON_SCHEMA.fieldNames()).alias("in_schema"), "objects", "files", "first_landed_at"
+    )
+
+
 def rewritten_files(text_files: DataFrame, json_files: DataFrame) -> DataFrame:
     """Paths landed two or more times, per folder, and whether the content changed."""
     def versions(files: DataFrame, folder: str) -> DataFrame:

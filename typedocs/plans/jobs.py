@@ -182,6 +182,11 @@ def json_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.json_file_audit(_json_log(spark, tables_dir))
 
 
+def json_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of the JSON records, with those that the fixed schema drops."""
+    return audit.json_key_inventory(_json_log(spark, tables_dir))
+
+
 def rewritten_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths landed more than once, per folder, with first and last landing and whether content changed."""
     return audit.rewritten_files(_text_log(spark, tables_dir), _json_log(spark, tables_dir))
@@ -574,6 +579,17 @@ def salary_model_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salary_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far salaries predicted from a bulletin's text are off, for bulletins opened on the first six days of a month."""
+    log = _text_log(spark, tables_dir)
+    keys = last_version_keys(log, include_hidden=False)
+    fields = ["file_name", "start_date", "salary_start", "salary_end", "duties", "req", "notes"]
+    text = F.concat_ws(" ", "file_name", "duties", "req", "notes").alias("text")
+    columns = ["start_date", "salary_start", "salary_end", text]
+    cases = ex.landing_fields(log, fields, keys=keys).where("start_date IS NOT NULL AND salary_start IS NOT NULL AND salary_end IS NOT NULL")
+    return models.salary_model_scores(cases.select(*columns), _landed(spark, tables_dir).select(*columns))
+
+
 def class_code_from_title_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested class codes for text bulletins without a Class Code line,
     learned from titles and duties of bulletins that have one."""
