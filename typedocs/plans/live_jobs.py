@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from typedocs.functions.bulletin import extract_bulletin_fields
+from typedocs.functions.text import is_hidden_name
 from typedocs.plans.jobs import JSON_LOG, TEXT_LOG, appended
 from typedocs.session import scratch_folder
 from typedocs.sources.landing import LANDING_KEY, stream_table, with_document
@@ -19,19 +21,19 @@ from typedocs.streaming import change_feed
 from typedocs.streaming.counterparts import without_counterpart
 from typedocs.streaming.landings import json_landings, text_landings, tick, with_clock
 from typedocs.streaming.open_periods import open_periods
-from typedocs.functions.bulletin import extract_bulletin_fields
-from typedocs.functions.text import is_hidden_name
 
-START, END = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc), dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+END = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 
 def _until_all_is_over(spark: SparkSession, job: Callable[[str], DataFrame]) -> DataFrame:
-    """Run the stream that ``job`` makes with a clock until its source is read, then once more at the end of time."""
+    """Run the stream that ``job`` makes with a clock, up to the end of time.
+
+    One batch takes all that has landed, and time moves only after a batch, so
+    no row comes too late; what still waits is settled in the next one.
+    """
     root = scratch_folder(spark, "live")
-    for time in (START, END):
-        tick(spark, f"{root}/clock", time)
-        table = appended(job(f"{root}/clock"), f"{root}/table", f"{root}/checkpoint")
-    return table
+    tick(spark, f"{root}/clock", END)
+    return appended(job(f"{root}/clock"), f"{root}/table", f"{root}/checkpoint")
 
 
 def missing_counterpart_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
