@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from typedocs.functions.bulletin import FIELD_ORDER, Rule, extract_bulletin_fields, selection_text
 from typedocs.functions.text import flatten, flatten_lf_join
 from typedocs.sources.json_records import explode_json_lines, explode_json_records
-from typedocs.sources.landing import LANDING_KEY, distinct_landings, pick, spread, with_document
+from typedocs.sources.landing import LANDING_KEY, distinct_landings, key_columns, pick, spread, with_document
 from typedocs.sources.schemas import RECORD_FIELDS
 
 # Fields the record needs from the text rules (position is not in the record).
@@ -54,9 +54,9 @@ def landing_fields(
     landings are kept, chosen after extraction so no file content is shuffled.
     """
     wanted = fields or list(dict.fromkeys([*FIELD_ORDER, *(own_rules or {})]))
-    docs = with_document(spread(files.select(*LANDING_KEY, "content")))
+    docs = with_document(spread(files.select(*key_columns(files), "content")))
     out = extract_bulletin_fields(docs, "value", wanted, on_error=on_error, own_rules=own_rules)
-    return _picked(out.select(*LANDING_KEY, *wanted), keys)
+    return _picked(out.select(*key_columns(files), *wanted), keys)
 
 
 def document_fields(docs: DataFrame, key: str, text: str, on_error: str = "null") -> DataFrame:
@@ -100,7 +100,7 @@ def json_records(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     of one file apart while copies of a logged landing are dropped.
     """
     parsed = explode_json_records(
-        spread(files.select(*LANDING_KEY, "content")), "content", keep=LANDING_KEY, index="_record"
+        spread(files.select(*key_columns(files), "content")), "content", keep=key_columns(files), index="_record"
     )
     return _picked(parsed, keys).drop("_record")
 

@@ -28,7 +28,7 @@ from typedocs.operators import extract as ex
 from typedocs.plans import maintenance
 from typedocs.plans.ingest import start_sinks
 from typedocs.session import scratch_folder
-from typedocs.sources.landing import first_version_keys, last_version_keys, read_table, stream_table
+from typedocs.sources.landing import first_version_keys, last_version_keys, read_table, spread, stream_table, with_first_rows, with_log_row
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.replay import BulletinStreams, corrupt_files
 from typedocs.streaming.sinks import SHOWN, start_parquet_sink, watch_by_day
@@ -320,8 +320,7 @@ def json_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     The records of all other taken files go to a bulletin table beside it.
     """
     root = scratch_folder(spark, "quarantine")
-    keys = _kept(_streams(spark, tables_dir).taken_keys("json"))
-    log = stream_table(spark, tables_dir, JSON_LOG)
+    log, keys = _log_stream(spark, tables_dir, JSON_LOG, _streams(spark, tables_dir).taken_keys("json"))
     good = ex.conform(ex.json_records(log, keys).where("NOT corrupt"))
     appended(good, f"{root}/bulletins", f"{root}/bulletins-checkpoint")
     return appended(corrupt_files(log, keys), f"{root}/files", f"{root}/files-checkpoint")
@@ -349,21 +348,25 @@ def _new_table(records: DataFrame) -> DataFrame:
     return appended(records, f"{root}/table", f"{root}/checkpoint")
 
 
-def _kept(keys: DataFrame) -> DataFrame:
-    """Keys written to a folder, so that every batch of a stream joins the same ones."""
-    folder = scratch_folder(keys.sparkSession, "keys")
+def _log_stream(spark: SparkSession, tables_dir: str, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A landing log as a stream, and the ``keys`` to pick from it, each with the log row to take.
+
+    The keys are written to a folder, so that every batch joins the same ones.
+    """
+    table, folder = read_table(spark, tables_dir, name), scratch_folder(spark, "keys")
+    keys = with_first_rows(keys, table)
     keys.write.parquet(folder)
-    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
+    return spread(with_log_row(stream_table(spark, tables_dir, name)), table), spark.read.schema(keys.schema).parquet(folder)
 
 
 def _text_stream(spark: SparkSession, tables_dir: str, keys: DataFrame, *extra: str) -> DataFrame:
     """Records of the text landings in ``keys``, as a stream over the log, after any ``extra`` columns of the keys."""
-    return ex.text_records(stream_table(spark, tables_dir, TEXT_LOG), _kept(keys)).select(*extra, *RECORD_COLUMNS)
+    return ex.text_records(*_log_stream(spark, tables_dir, TEXT_LOG, keys)).select(*extra, *RECORD_COLUMNS)
 
 
 def _json_stream(spark: SparkSession, tables_dir: str, keys: DataFrame, *extra: str) -> DataFrame:
     """The same for the JSON landings in ``keys``; their ``corrupt`` mark can be an extra column too."""
-    return ex.conform(ex.json_records(stream_table(spark, tables_dir, JSON_LOG), _kept(keys)), extra=list(extra))
+    return ex.conform(ex.json_records(*_log_stream(spark, tables_dir, JSON_LOG, keys)), extra=list(extra))
 
 
 def _both_streams(spark: SparkSession, tables_dir: str, streams: BulletinStreams, *extra: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from typedocs.functions.text import decode_utf8, is_hidden_name
 
 LANDING_KEY = ["path", "landed_at"]
+#: Where a row stands in its log: the log file's time and path, and the row's number there.
+LOG_ROW = "log_row"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -36,6 +38,27 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
+def with_log_row(log: DataFrame) -> DataFrame:
+    """A log read from Parquet, as a batch or a stream, with :data:`LOG_ROW`."""
+    return log.withColumn(LOG_ROW, F.struct(*[F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")]))
+
+
+def with_first_rows(keys: DataFrame, log: DataFrame) -> DataFrame:
+    """``keys`` with the :data:`LOG_ROW` at which each landing was first logged.
+
+    A stream over the log that picks these keys takes each landing once without
+    remembering any. Log files that come later have later times, so a copy of a
+    landing there changes nothing.
+    """
+    rows = with_log_row(log).select(*LANDING_KEY, LOG_ROW)
+    return keys.join(rows.groupBy(*LANDING_KEY).agg(F.min(LOG_ROW).alias(LOG_ROW)), LANDING_KEY)
+
+
+def key_columns(rows: DataFrame) -> list[str]:
+    """The columns that tell the landings of ``rows`` apart, and copies of one where these have their place."""
+    return [c for c in (*LANDING_KEY, LOG_ROW) if c in rows.columns]
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp as a day number, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -47,19 +70,21 @@ def day_date(day_number: Column | str) -> Column:
     return F.date_from_unix_date(c)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Spread CPU-heavy per-document work over every core.
 
     A scan gives one task per file split, and a table stored as a few large
     row groups gives fewer tasks than the cluster has cores; then the rows are
     dealt round-robin into one partition per core. When the scan already has
     at least that many tasks (any large input) nothing changes and no shuffle
-    is added.
+    is added. A stream shows its splits only as it runs; it is spread if the
+    ``table`` that it follows gives few tasks.
     """
-    if df.isStreaming:
+    table = df if table is None else table
+    if table.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if table.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
@@ -77,11 +102,8 @@ def distinct_landings(df: DataFrame) -> DataFrame:
     is equal too and a plain ``distinct`` of the projected row does the job.
     That plans as a hash aggregate on the row (map-side combined); dropping by
     the key alone would need ``first()`` over string columns, which Spark can
-    only aggregate after sorting each partition. A stream remembers the keys
-    it has seen instead, with the record's position where a file gives several.
+    only aggregate after sorting each partition.
     """
-    if df.isStreaming:
-        return df.dropDuplicates([c for c in (*LANDING_KEY, "_record") if c in df.columns])
     return df.distinct()
 
 
@@ -113,9 +135,11 @@ def pick(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Callers pick *after* extracting what they need from each landing, so the
     join and the copy drop move extracted values, not file contents. The
     join partitions by ``(path, landed_at)``, which already groups equal rows,
-    so the copy drop adds no second exchange.
+    so the copy drop adds no second exchange. Keys of :func:`with_first_rows`
+    name one copy, so nothing is left to drop.
     """
-    return distinct_landings(rows.join(keys, LANDING_KEY, "inner"))
+    picked = rows.join(keys, key_columns(keys), "inner")
+    return picked.drop(LOG_ROW) if LOG_ROW in keys.columns else distinct_landings(picked)
 
 
 def last_versions(files: DataFrame, *, include_hidden: bool = True) -> DataFrame:

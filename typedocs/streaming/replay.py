@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from typedocs.functions.text import decode_utf8, normal_title
 from typedocs.operators import extract as ex
 from typedocs.sources.json_records import CORRUPT_FIELD, json_values
-from typedocs.sources.landing import LANDING_KEY, last_version_keys, pick, utc_day
+from typedocs.sources.landing import LANDING_KEY, key_columns, last_version_keys, pick, utc_day
 from typedocs.sources.schemas import RECORD_COLUMNS
 from typedocs.streaming.admission import ALREADY_TAKEN, TAKEN, TOO_OLD, admit_files
 
@@ -32,9 +32,9 @@ def corrupt_files(log: DataFrame, keys: DataFrame) -> DataFrame:
     Files are checked where they are read; only the bad ones carry their
     content on to the pick.
     """
-    parsed = log.select(*LANDING_KEY, "content", json_values(F.col("content")).alias("r"))
+    parsed = log.select(*key_columns(log), "content", json_values(F.col("content")).alias("r"))
     bad = parsed.where(F.exists("r", lambda x: x[CORRUPT_FIELD].isNotNull()))
-    return pick(bad.select(*LANDING_KEY, "content", F.size("r").cast("bigint").alias("records")), keys).select("path", "content", "records")
+    return pick(bad.select(*key_columns(log), "content", F.size("r").cast("bigint").alias("records")), keys).select("path", "content", "records")
 
 
 class BulletinStreams:
