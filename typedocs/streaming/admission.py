@@ -184,9 +184,3 @@ def admit_files(
         day_date("read_day").alias("read_on"),
     ]
     return once.select(*columns).unionByName(several.select(*columns))
-
-
-def taken_landings(files: DataFrame, admission: DataFrame) -> DataFrame:
-    """The landing-log rows (with contents) of the files the stream takes."""
-    taken = admission.where(F.col("status") == TAKEN).select(*LANDING_KEY, "day")
-    return files.join(taken, LANDING_KEY, "inner")
