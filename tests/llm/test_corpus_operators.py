@@ -211,11 +211,20 @@ def test_licences_are_found_by_their_phrase_or_a_later_clause(spark):
 def test_words_without_known_neighbours_join_the_largest_class(spark):
     # Made-up text: "x" and "y" stand between unknown words only.
     blocks = brown_lm._blocks(spark.createDataFrame([(1, "a b a b u x v u y v")], "doc_id bigint, text string"), F.lit(True), "doc_id", "text")
-    steps = np.full((4, 4), 0.25)
-    row = brown_lm._votes(blocks, {b"a": 1, b"b": 2, brown_lm.END: 0}, steps, 3).first()
+    table = np.ones((4, 4))
+    table[:, 3] = 5
+    seeds = {b"a": 1, b"b": 2, brown_lm.END: 0}
+    row = brown_lm._votes(blocks, seeds, table, rounds=0).first()
     found = {bytes(word): (own, votes) for word, own, votes in zip(row.words, row.classes, row.votes, strict=True)}
     assert found[b"x"] == found[b"y"] == (3, 0)
     assert found[b"a"] == (1, 2) and found[b"v"][1] == 2
+    row = brown_lm._votes(blocks, seeds, table, rounds=1).first()
+    assert list(row.votes) == list(row.counts)  # by now x and y have neighbours with a class
+
+
+def test_class_model_grows_with_the_vocabulary():
+    sizes = [brown_lm.model_size(n) for n in (0, 10**4, 10**6, 10**9)]
+    assert sizes == sorted(sizes) and sizes[2] == (1000, 64) and sizes[3] == (10_000, 640)
 
 
 def test_every_document_is_packed(spark):

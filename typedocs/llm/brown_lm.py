@@ -5,12 +5,14 @@ before, times that of the word within its class, mixed with its plain frequency.
 
 1. Texts are turned into blocks: a vocabulary of their own and numbers into it,
    written once. All further passes are array operations on these blocks.
-2. Exchange clustering deals the most frequent words over classes: each word
+2. Exchange clustering deals the most frequent words over classes, more of both
+   for a larger vocabulary: each word
    moves to the class that raises the likelihood most, until none moves. It
    needs only the table of their bigrams, which Spark counts over all blocks.
-3. Every other word joins the class that its neighbours make likeliest, judged
-   in each block and decided by the majority of its occurrences that have such
-   neighbours. A word that never has any joins the largest class.
+3. Every other word joins the class that tells most about its neighbours. In
+   each block, these words are dealt again by their neighbours' new classes;
+   the majority of a word's occurrences over all blocks decides. A word that
+   never has a neighbour with a class joins the largest one.
 4. Word counts and classes are joined back to the vocabularies of the blocks,
    so no task needs a vocabulary larger than its own texts.
 """
@@ -27,9 +29,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from typedocs.llm.texts import map_texts, written
 
-CLASSES = 48
-#: Words dealt by exchange clustering, the most frequent of all texts to learn from.
-SEEDS = 500
+#: Words dealt by exchange over the counts of all texts, and classes, for a vocabulary of a million; both grow with its size.
+SEEDS, CLASSES = 1000, 64
+#: Times that all other words are dealt anew in each block, after their first class.
+ROUNDS = 2
 #: Weight of the class model against plain word frequency.
 CLASS_WEIGHT = 0.95
 BLOCK_BYTES = 8_000_000
@@ -99,13 +102,19 @@ def _seed_bigrams(blocks: DataFrame, seeds: list[bytes]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
     found = blocks.select("tokens", "learned", "lengths", "words").mapInArrow(count, "cell bigint, n bigint")
-    table = found.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most (SEEDS + 1) squared rows
+    table = found.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most one row for each two seeds
     bigrams = np.zeros(size * size)
     bigrams[table["cell"].to_numpy(int)] = table["n"]
     return bigrams.reshape(size, size)
 
 
-def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.ndarray:
+def model_size(vocabulary: int) -> tuple[int, int]:
+    """How many seed words and classes suit this many distinct words."""
+    scale = max(vocabulary, 1) ** (1 / 3) / 100
+    return max(100, round(SEEDS * scale)), max(8, round(CLASSES * scale))
+
+
+def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 20) -> np.ndarray:
     """Deal words over ``classes`` so that class bigrams tell most; the last word, the end of a text, keeps class 0 to itself.
 
     Ends when a sweep over all words moves none, or after ``sweeps``.
@@ -145,27 +154,34 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> n
     return own
 
 
-def _votes(blocks: DataFrame, seeds: dict[bytes, int], steps: np.ndarray, largest: int) -> DataFrame:
-    """For each block: the class that each word's neighbours there make likeliest, how many occurrences say so, and the class bigrams that follow.
+def _votes(blocks: DataFrame, seeds: dict[bytes, int], table: np.ndarray, rounds: int = ROUNDS) -> DataFrame:
+    """For each block: the class in which each word tells most about its neighbours there, how many occurrences say so, and the class bigrams that follow.
 
-    Without a neighbour among the ``seeds`` a word is given the class ``largest``, and no occurrence says so.
+    ``table`` has the class bigrams of the ``seeds``. At first only these count as
+    neighbours, then for ``rounds`` times all words by the classes they have got.
+    A word that still has none is given the largest class, and no occurrence says so.
     """
-    classes, log_steps = len(steps), np.log(steps).astype(np.float32)
+    classes, steps = len(table), _smoothed(table)
+    share = (table.sum(axis=0) + 1) / (table.sum() + classes)
+    tells = np.log(steps / share).astype(np.float32)
+    largest = 1 + int(share[1:].argmax())
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 tokens, learned = _opened(row)
-                own = np.array([seeds.get(word, -1) for word in row["words"]])
-                best = np.zeros((len(own), classes), np.float32)
-                near = own[tokens]
-                for here, beside, log in ((slice(1, None), slice(None, -1), log_steps), (slice(None, -1), slice(1, None), log_steps.T)):
-                    use = learned[here] & (near[here] < 0) & (near[beside] >= 0)
-                    counts = np.bincount(tokens[here][use].astype(int) * classes + near[beside][use], minlength=best.size)
-                    best += counts.reshape(best.shape).astype(np.float32) @ log
-                told = (own >= 0) | best.any(axis=1)
-                best[:, 0] = -np.inf
-                own = np.where(own < 0, np.where(told, best.argmax(axis=1), largest), own)
+                fixed = np.array([seeds.get(word, -1) for word in row["words"]])
+                own, open_to_change = fixed, (fixed < 0)[tokens]
+                for _ in range(1 + rounds):
+                    best, near, told = np.zeros((len(own), classes), np.float32), own[tokens], fixed >= 0
+                    for here, beside, log in ((slice(1, None), slice(None, -1), tells), (slice(None, -1), slice(1, None), tells.T)):
+                        use = learned[here] & open_to_change[here] & (near[beside] >= 0)
+                        told[tokens[here][use]] = True
+                        counts = np.bincount(tokens[here][use].astype(int) * classes + near[beside][use], minlength=best.size)
+                        best += counts.reshape(best.shape).astype(np.float32) @ log
+                    best[:, 0] = -np.inf
+                    own = np.where(fixed >= 0, fixed, np.where(told, best.argmax(axis=1), -1))
+                own = np.where(told, own, largest)
                 votes = np.where(told, row["counts"], 0)
                 both = learned[1:] & learned[:-1]
                 pairs = np.bincount(own[tokens[:-1][both]] * classes + own[tokens[1:][both]], minlength=classes * classes)
@@ -195,25 +211,24 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     blocks = written(_blocks(docs, F.coalesce(learn, F.lit(False)), id_col, text_col), "blocks")
     vocabulary = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     ranked = vocabulary.groupBy("w.words").agg(F.sum("w.counts").alias("n")).where(F.col("words") != F.lit(END))
-    seeds = [bytes(row.words) for row in ranked.orderBy(F.desc("n"), "words").limit(SEEDS).collect()]
+    n_seeds, n_classes = model_size(vocabulary.agg(F.approx_count_distinct("w.words")).first()[0])
+    seeds = [bytes(row.words) for row in ranked.orderBy(F.desc("n"), "words").limit(n_seeds).collect()]
     bigrams = _seed_bigrams(blocks, seeds)
-    own = exchange(bigrams)
-    member = np.eye(CLASSES)[own]
-    table = member.T @ bigrams @ member
-    largest = 1 + int(table.sum(axis=0)[1:].argmax())
-    votes = written(_votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), _smoothed(table), largest), "votes")
+    own = exchange(bigrams, n_classes)
+    member = np.eye(n_classes)[own]
+    votes = written(_votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), member.T @ bigrams @ member), "votes")
 
     pairs = votes.select(F.posexplode("pairs").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()  # classes squared
-    steps = np.zeros(CLASSES * CLASSES)
+    steps = np.zeros(n_classes * n_classes)
     steps[[row.cell for row in pairs]] = [row.n for row in pairs]
-    steps = _smoothed(steps.reshape(CLASSES, CLASSES))
+    steps = _smoothed(steps.reshape(n_classes, n_classes))
     voted = votes.select(F.explode(F.arrays_zip("words", "counts", "votes", "classes")).alias("w")).select("w.*").where("counts > 0")
     by_class = voted.groupBy("words", "classes").agg(F.sum("counts").alias("n"), F.sum("votes").alias("votes"))
     words = by_class.groupBy("words").agg(F.sum("n").alias("n"), F.max_by("classes", F.struct("votes", "n", "classes")).alias("class"))
     words = written(words, "words")
     totals = {row["class"]: (row.n, row.distinct) for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     n_all, n_distinct = (sum(x[k] for x in totals.values()) for k in (0, 1))
-    class_sizes = np.array([max(1, totals.get(k, (0, 0))[0]) for k in range(CLASSES)])
+    class_sizes = np.array([max(1, totals.get(k, (0, 0))[0]) for k in range(n_classes)])
 
     own_words = blocks.select("block", F.posexplode("words").alias("number", "words"))
     known = own_words.join(words, "words").groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known"))
@@ -226,7 +241,7 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
             for k in range(batch.num_rows):
                 row = {c: batch.column(c)[k] for c in batch.schema.names}
                 tokens, _ = _opened({c: row[c].as_py() for c in ("tokens", "learned", "lengths")})
-                n, own = np.zeros(row["n_words"].as_py()), np.full(row["n_words"].as_py(), CLASSES)
+                n, own = np.zeros(row["n_words"].as_py()), np.full(row["n_words"].as_py(), n_classes)
                 if row["known_number"].is_valid:
                     at = row["known_number"].values.to_numpy()
                     n[at], own[at] = row["known_n"].values.to_numpy(), row["known_class"].values.to_numpy()
@@ -235,8 +250,8 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
                 plain, classes = (n + 1) / (n_all + n_distinct + 1), own[tokens]
                 before = np.r_[0, classes[:-1]]
                 before[starts] = 0  # a text begins as after the end of another
-                within = np.where(own < CLASSES, n / np.r_[class_sizes, 1][own], 0)
-                by_class = np.c_[after, np.zeros(CLASSES + 1)][before, classes] * within[tokens] * (1 - 1 / (n_all + n_distinct + 1))
+                within = np.where(own < n_classes, n / np.r_[class_sizes, 1][own], 0)
+                by_class = np.c_[after, np.zeros(n_classes + 1)][before, classes] * within[tokens] * (1 - 1 / (n_all + n_distinct + 1))
                 # What is not met in learning counts as one unknown word, with the same probability in both scores.
                 mixed = np.where((n > 0)[tokens], CLASS_WEIGHT * by_class + (1 - CLASS_WEIGHT) * plain[tokens], plain[tokens])
                 sums = [np.add.reduceat(x, starts) for x in ((n > 0)[tokens].astype(int), np.log10(plain)[tokens], np.log10(mixed))]
