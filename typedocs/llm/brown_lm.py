@@ -33,6 +33,8 @@ from typedocs.llm.texts import map_texts, written
 SEEDS, CLASSES = 1000, 64
 #: Times that all other words are dealt anew in each block, after their first class.
 ROUNDS = 2
+#: Words of a block that are dealt at once.
+PART = 2048
 #: Weight of the class model against plain word frequency.
 CLASS_WEIGHT = 0.95
 BLOCK_BYTES = 8_000_000
@@ -170,17 +172,27 @@ def _votes(blocks: DataFrame, seeds: dict[bytes, int], table: np.ndarray, rounds
         for batch in batches:
             for row in batch.to_pylist():
                 tokens, learned = _opened(row)
-                fixed = np.array([seeds.get(word, -1) for word in row["words"]])
-                own, open_to_change = fixed, (fixed < 0)[tokens]
+                fixed = np.array([seeds.get(word, classes) for word in row["words"]])
+                own, dealt, beside = fixed, fixed == classes, []
+                parts = np.arange(0, len(own) + PART, PART)
+                for here, other, log in ((slice(1, None), slice(None, -1), tells), (slice(None, -1), slice(1, None), tells.T)):
+                    use = np.flatnonzero(learned[here] & dealt[tokens[here]])
+                    use = use[np.argsort(tokens[here][use])]
+                    words = tokens[here][use]
+                    beside.append((words, tokens[other][use], np.searchsorted(words, parts), np.vstack([log, np.zeros(classes, np.float32)])))
                 for _ in range(1 + rounds):
-                    best, near, told = np.zeros((len(own), classes), np.float32), own[tokens], fixed >= 0
-                    for here, beside, log in ((slice(1, None), slice(None, -1), tells), (slice(None, -1), slice(1, None), tells.T)):
-                        use = learned[here] & open_to_change[here] & (near[beside] >= 0)
-                        told[tokens[here][use]] = True
-                        counts = np.bincount(tokens[here][use].astype(int) * classes + near[beside][use], minlength=best.size)
-                        best += counts.reshape(best.shape).astype(np.float32) @ log
-                    best[:, 0] = -np.inf
-                    own = np.where(fixed >= 0, fixed, np.where(told, best.argmax(axis=1), -1))
+                    told, chosen = ~dealt, []
+                    for k, first in enumerate(parts[:-1]):  # a part of the words at a time, so that its counts stay in the cache
+                        best = np.zeros((PART, classes), np.float32)
+                        for words, others, bounds, log in beside:
+                            part = slice(bounds[k], bounds[k + 1])
+                            near = own[others[part]]
+                            told[words[part][near < classes]] = True
+                            counts = np.bincount((words[part] - first) * (classes + 1) + near, minlength=PART * (classes + 1))
+                            best += counts.astype(np.float32).reshape(PART, -1) @ log
+                        best[:, 0] = -np.inf
+                        chosen.append(best.argmax(axis=1))
+                    own = np.where(dealt, np.where(told, np.concatenate(chosen)[: len(own)], classes), fixed)
                 own = np.where(told, own, largest)
                 votes = np.where(told, row["counts"], 0)
                 both = learned[1:] & learned[:-1]
