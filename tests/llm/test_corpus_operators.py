@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -222,6 +223,16 @@ def test_words_without_known_neighbours_join_the_largest_class(spark):
     assert list(row.votes) == list(row.counts)  # by now x and y have neighbours with a class
 
 
+def test_class_model_keeps_few_blocks_in_a_file(spark, monkeypatch):
+    docs = spark.range(40).coalesce(1).selectExpr("id AS doc_id", "concat_ws(' ', 'word', id, id % 7) AS text")
+    whole = rows_of(brown_lm.class_model_scores(docs, F.lit(True)))
+    monkeypatch.setattr(brown_lm, "BLOCK_BYTES", 200)
+    scores = brown_lm.class_model_scores(docs, F.lit(True))
+    rows = [pq.read_metadata(name.removeprefix("file://")).num_rows for name in scores.inputFiles() if "/blocks-" in name]
+    assert sum(rows) > 10 and max(rows) <= brown_lm.FILE_BLOCKS
+    assert {k: row.base_score for k, row in rows_of(scores).items()} == {k: row.base_score for k, row in whole.items()}
+
+
 def test_class_model_grows_with_the_vocabulary():
     sizes = [brown_lm.model_size(n) for n in (0, 10**4, 10**6, 10**9)]
     assert sizes == sorted(sizes) and sizes[2] == (1000, 64) and sizes[3] == (10_000, 640)

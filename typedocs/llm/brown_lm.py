@@ -14,7 +14,8 @@ before, times that of the word within its class, mixed with its plain frequency.
    the majority of a word's occurrences over all blocks decides. A word that
    never has a neighbour with a class joins the largest one.
 4. Word counts and classes are joined back to the vocabularies of the blocks,
-   so no task needs a vocabulary larger than its own texts.
+   so no task needs a vocabulary larger than its own texts. Files hold a few
+   blocks each and tasks open one at a time, however many texts there are.
 """
 
 from __future__ import annotations
@@ -38,28 +39,30 @@ PART = 2048
 #: Weight of the class model against plain word frequency.
 CLASS_WEIGHT = 0.95
 BLOCK_BYTES = 8_000_000
+#: Blocks in a file. Parquet holds about a hundred rows in memory before it looks at their size, and readers take up whole files.
+FILE_BLOCKS = 4
 BLOCKS = (
     "block bigint, doc_ids array<bigint>, lengths array<int>, learned array<boolean>, tokens binary, "
     "words array<binary>, counts array<int>"
 )
 #: The end of a text is a token of its own; no word holds white space.
 END = b"\n"
+#: What the names of class bigrams begin with among the words.
+PAIR = b"\n\n"
 
 
 def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str) -> DataFrame:
     """Texts in blocks: numbers of their tokens (``END`` is 0) and, for each word of the block, its count in texts to learn from."""
 
     def work(batches: Iterator[list[list]]) -> Iterator[list[list]]:
-        from zstandard import ZstdCompressor
-
-        pack, number, held, made = ZstdCompressor(level=1).compress, {END: 0}, 0, 0
+        number, held, made = {END: 0}, 0, 0
         ids, learned, parts = [], [], []
 
         def block() -> list[list]:
             tokens, lengths = np.concatenate(parts), [len(x) for x in parts]
             counts = np.bincount(tokens[np.repeat(np.array(learned, bool), lengths)], minlength=len(number))
             own = (TaskContext.get().partitionId() << 32) + made
-            row = (own, ids, lengths, learned, pack(tokens.tobytes()), list(number), counts)
+            row = (own, ids, lengths, learned, _packed(tokens), list(number), counts)
             return [[value] for value in row]
 
         for doc_ids, texts, use in batches:
@@ -81,11 +84,26 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str) -> DataF
     return map_texts(docs.withColumn("_learn", learn), work, BLOCKS, id_col, text_col, ("_learn",))
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Token numbers compressed: all lowest bytes first, then all second ones and so on, as the higher ones are mostly zero."""
+    from zstandard import ZstdCompressor
+
+    return ZstdCompressor(level=1).compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Token numbers of a block, and whether each belongs to a text to learn from."""
     from zstandard import ZstdDecompressor
 
-    return np.frombuffer(ZstdDecompressor().decompress(row["tokens"]), np.int32), np.repeat(np.array(row["learned"], bool), row["lengths"])
+    planes = np.frombuffer(ZstdDecompressor().decompress(row["tokens"]), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel(), np.repeat(np.array(row["learned"], bool), row["lengths"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The blocks of Arrow batches, of which only one at a time is turned into Python values."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
 
 
 def _seed_bigrams(blocks: DataFrame, seeds: list[bytes]) -> np.ndarray:
@@ -94,12 +112,11 @@ def _seed_bigrams(blocks: DataFrame, seeds: list[bytes]) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, total = {word: k for k, word in enumerate([*seeds, END])}, np.zeros(size * size, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, learned = _opened(row)
-                seed = np.array([place.get(word, -1) for word in row["words"]])[tokens]
-                both = learned[1:] & learned[:-1] & (seed[1:] >= 0) & (seed[:-1] >= 0)
-                total += np.bincount(seed[:-1][both] * size + seed[1:][both], minlength=size * size)
+        for row in _rows(batches):
+            tokens, learned = _opened(row)
+            seed = np.array([place.get(word, -1) for word in row["words"]])[tokens]
+            both = learned[1:] & learned[:-1] & (seed[1:] >= 0) & (seed[:-1] >= 0)
+            total += np.bincount(seed[:-1][both] * size + seed[1:][both], minlength=size * size)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
@@ -169,39 +186,38 @@ def _votes(blocks: DataFrame, seeds: dict[bytes, int], table: np.ndarray, rounds
     largest = 1 + int(share[1:].argmax())
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, learned = _opened(row)
-                fixed = np.array([seeds.get(word, classes) for word in row["words"]])
-                own, dealt, beside = fixed, fixed == classes, []
-                parts = np.arange(0, len(own) + PART, PART)
-                for here, other, log in ((slice(1, None), slice(None, -1), tells), (slice(None, -1), slice(1, None), tells.T)):
-                    use = np.flatnonzero(learned[here] & dealt[tokens[here]])
-                    use = use[np.argsort(tokens[here][use])]
-                    words = tokens[here][use]
-                    beside.append((words, tokens[other][use], np.searchsorted(words, parts), np.vstack([log, np.zeros(classes, np.float32)])))
-                for _ in range(1 + rounds):
-                    told, chosen = ~dealt, []
-                    for k, first in enumerate(parts[:-1]):  # a part of the words at a time, so that its counts stay in the cache
-                        best = np.zeros((PART, classes), np.float32)
-                        for words, others, bounds, log in beside:
-                            part = slice(bounds[k], bounds[k + 1])
-                            near = own[others[part]]
-                            told[words[part][near < classes]] = True
-                            counts = np.bincount((words[part] - first) * (classes + 1) + near, minlength=PART * (classes + 1))
-                            best += counts.astype(np.float32).reshape(PART, -1) @ log
-                        best[:, 0] = -np.inf
-                        chosen.append(best.argmax(axis=1))
-                    own = np.where(dealt, np.where(told, np.concatenate(chosen)[: len(own)], classes), fixed)
-                own = np.where(told, own, largest)
-                votes = np.where(told, row["counts"], 0)
-                both = learned[1:] & learned[:-1]
-                pairs = np.bincount(own[tokens[:-1][both]] * classes + own[tokens[1:][both]], minlength=classes * classes)
-                arrays = [pa.array([x], pa.list_(kind)) for x, kind in ((row["words"], pa.binary()), (row["counts"], pa.int32()), (votes, pa.int32()), (own, pa.int32()), (pairs, pa.int64()))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["words", "counts", "votes", "classes", "pairs"])
+        for row in _rows(batches):
+            tokens, learned = _opened(row)
+            fixed = np.array([seeds.get(word, classes) for word in row["words"]])
+            own, dealt, beside = fixed, fixed == classes, []
+            parts = np.arange(0, len(own) + PART, PART)
+            for here, other, log in ((slice(1, None), slice(None, -1), tells), (slice(None, -1), slice(1, None), tells.T)):
+                use = np.flatnonzero(learned[here] & dealt[tokens[here]])
+                use = use[np.argsort(tokens[here][use])]
+                words = tokens[here][use]
+                beside.append((words, tokens[other][use], np.searchsorted(words, parts), np.vstack([log, np.zeros(classes, np.float32)])))
+            for _ in range(1 + rounds):
+                told, chosen = ~dealt, []
+                for k, first in enumerate(parts[:-1]):  # a part of the words at a time, so that its counts stay in the cache
+                    best = np.zeros((PART, classes), np.float32)
+                    for words, others, bounds, log in beside:
+                        part = slice(bounds[k], bounds[k + 1])
+                        near = own[others[part]]
+                        told[words[part][near < classes]] = True
+                        counts = np.bincount((words[part] - first) * (classes + 1) + near, minlength=PART * (classes + 1))
+                        best += counts.astype(np.float32).reshape(PART, -1) @ log
+                    best[:, 0] = -np.inf
+                    chosen.append(best.argmax(axis=1))
+                own = np.where(dealt, np.where(told, np.concatenate(chosen)[: len(own)], classes), fixed)
+            own = np.where(told, own, largest)
+            votes = np.where(told, row["counts"], 0)
+            both = learned[1:] & learned[:-1]
+            pairs = np.bincount(own[tokens[:-1][both]] * classes + own[tokens[1:][both]], minlength=classes * classes)
+            arrays = [pa.array([x], pa.list_(kind)) for x, kind in ((row["words"], pa.binary()), (row["counts"], pa.int32()), (votes, pa.int32()), (own, pa.int32()), (pairs, pa.int32()))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["words", "counts", "votes", "classes", "pairs"])
 
     chosen = blocks.select("tokens", "learned", "lengths", "words", "counts")
-    return chosen.mapInArrow(vote, "words array<binary>, counts array<int>, votes array<int>, classes array<int>, pairs array<bigint>")
+    return chosen.mapInArrow(vote, "words array<binary>, counts array<int>, votes array<int>, classes array<int>, pairs array<int>")
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
@@ -220,7 +236,7 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     Repeated rows are learned and scored each. Without any text to learn from,
     all tokens are unknown and equally likely.
     """
-    blocks = written(_blocks(docs, F.coalesce(learn, F.lit(False)), id_col, text_col), "blocks")
+    blocks = written(_blocks(docs, F.coalesce(learn, F.lit(False)), id_col, text_col), "blocks", FILE_BLOCKS)
     vocabulary = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     ranked = vocabulary.groupBy("w.words").agg(F.sum("w.counts").alias("n")).where(F.col("words") != F.lit(END))
     n_seeds, n_classes = model_size(vocabulary.agg(F.approx_count_distinct("w.words")).first()[0])
@@ -228,47 +244,48 @@ def class_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     bigrams = _seed_bigrams(blocks, seeds)
     own = exchange(bigrams, n_classes)
     member = np.eye(n_classes)[own]
-    votes = written(_votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), member.T @ bigrams @ member), "votes")
+    votes = _votes(blocks, dict(zip([*seeds, END], own.tolist(), strict=True)), member.T @ bigrams @ member)
+    # Class bigrams go with the words, under names that no word has, so that texts are read once for both.
+    pair = lambda n, cell: F.struct(F.concat(F.lit(PAIR), cell.cast("string").cast("binary")).alias("words"), n.alias("counts"), F.lit(0).alias("votes"), cell.alias("classes"))
+    voted = votes.select(F.inline(F.concat(F.arrays_zip("words", "counts", "votes", "classes"), F.transform("pairs", pair)))).where("counts > 0")
+    # Dealt by word once, which serves both groupings: a block has one row for each word, so there is little to sum up before.
+    by_class = voted.repartition("words").groupBy("words", "classes").agg(F.sum("counts").alias("n"), F.sum("votes").alias("votes"))
+    dealt = written(by_class.groupBy("words").agg(F.sum("n").alias("n"), F.max_by("classes", F.struct("votes", "n", "classes")).alias("class")), "words")
+    is_pair = F.col("words").startswith(F.lit(PAIR))
+    words = dealt.where(~is_pair)
 
-    pairs = votes.select(F.posexplode("pairs").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()  # classes squared
     steps = np.zeros(n_classes * n_classes)
-    steps[[row.cell for row in pairs]] = [row.n for row in pairs]
+    for row in dealt.where(is_pair).collect():  # classes squared
+        steps[row["class"]] = row.n
     steps = _smoothed(steps.reshape(n_classes, n_classes))
-    voted = votes.select(F.explode(F.arrays_zip("words", "counts", "votes", "classes")).alias("w")).select("w.*").where("counts > 0")
-    by_class = voted.groupBy("words", "classes").agg(F.sum("counts").alias("n"), F.sum("votes").alias("votes"))
-    words = by_class.groupBy("words").agg(F.sum("n").alias("n"), F.max_by("classes", F.struct("votes", "n", "classes")).alias("class"))
-    words = written(words, "words")
     totals = {row["class"]: (row.n, row.distinct) for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     n_all, n_distinct = (sum(x[k] for x in totals.values()) for k in (0, 1))
     class_sizes = np.array([max(1, totals.get(k, (0, 0))[0]) for k in range(n_classes)])
 
     own_words = blocks.select("block", F.posexplode("words").alias("number", "words"))
-    known = own_words.join(words, "words").groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known"))
-    looked_up = blocks.select("block", "doc_ids", "lengths", "learned", "tokens", F.size("words").alias("n_words")).join(known, "block", "left")
-    looked_up = looked_up.select("doc_ids", "lengths", "learned", "tokens", "n_words", *[F.col(f"known.{c}").alias(f"known_{c}") for c in ("number", "n", "class")])
+    known = own_words.join(words, "words").select(F.col("block").alias("in_block"), "number", "n", "class")
+    scored = blocks.select("block", "doc_ids", "lengths", "learned", "tokens", F.size("words").alias("n_words"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        names = [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         after = np.vstack([steps, steps.mean(axis=0)])  # the last row: after a word not met in learning
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {c: batch.column(c)[k] for c in batch.schema.names}
-                tokens, _ = _opened({c: row[c].as_py() for c in ("tokens", "learned", "lengths")})
-                n, own = np.zeros(row["n_words"].as_py()), np.full(row["n_words"].as_py(), n_classes)
-                if row["known_number"].is_valid:
-                    at = row["known_number"].values.to_numpy()
-                    n[at], own[at] = row["known_n"].values.to_numpy(), row["known_class"].values.to_numpy()
-                lengths = row["lengths"].values.to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                plain, classes = (n + 1) / (n_all + n_distinct + 1), own[tokens]
-                before = np.r_[0, classes[:-1]]
-                before[starts] = 0  # a text begins as after the end of another
-                within = np.where(own < n_classes, n / np.r_[class_sizes, 1][own], 0)
-                by_class = np.c_[after, np.zeros(n_classes + 1)][before, classes] * within[tokens] * (1 - 1 / (n_all + n_distinct + 1))
-                # What is not met in learning counts as one unknown word, with the same probability in both scores.
-                mixed = np.where((n > 0)[tokens], CLASS_WEIGHT * by_class + (1 - CLASS_WEIGHT) * plain[tokens], plain[tokens])
-                sums = [np.add.reduceat(x, starts) for x in ((n > 0)[tokens].astype(int), np.log10(plain)[tokens], np.log10(mixed))]
-                columns = [row["doc_ids"].values, row["learned"].values, lengths.astype(int), sums[0], np.full(len(lengths), n_all), *sums[1:]]
-                names = [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-                yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], names=names)
-
-    return looked_up.mapInArrow(score, f"{id_col} bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        row = block.to_pylist()[0]
+        tokens, _ = _opened(row)
+        n, own = np.zeros(row["n_words"]), np.full(row["n_words"], n_classes)
+        at = known["number"].to_numpy()
+        n[at], own[at] = known["n"].to_numpy(), known["class"].to_numpy()
+        lengths = np.array(row["lengths"])
+        starts = np.cumsum(lengths) - lengths
+        plain, classes = (n + 1) / (n_all + n_distinct + 1), own[tokens]
+        before = np.r_[0, classes[:-1]]
+        before[starts] = 0  # a text begins as after the end of another
+        within = np.where(own < n_classes, n / np.r_[class_sizes, 1][own], 0)
+        by_class = np.c_[after, np.zeros(n_classes + 1)][before, classes] * within[tokens] * (1 - 1 / (n_all + n_distinct + 1))
+        # What is not met in learning counts as one unknown word, with the same probability in both scores.
+        mixed = np.where((n > 0)[tokens], CLASS_WEIGHT * by_class + (1 - CLASS_WEIGHT) * plain[tokens], plain[tokens])
+        sums = [np.add.reduceat(x, starts) for x in ((n > 0)[tokens].astype(int), np.log10(plain)[tokens], np.log10(mixed))]
+        columns = [pa.array(row["doc_ids"], pa.int64()), row["learned"], lengths.astype(int), sums[0], np.full(len(lengths), n_all), *sums[1:]]
+        return pa.table([pa.array(x) for x in columns], names=names)
+
+    result = f"{id_col} bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return scored.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(score, result)

@@ -44,13 +44,13 @@ def map_texts(
     return docs.select(docs[id_col].alias("id"), text.alias("text"), *[docs[c].alias(f"other{k}") for k, c in enumerate(others)]).mapInArrow(run, schema)
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
+def written(frame: DataFrame, purpose: str, file_rows: int = 0) -> DataFrame:
     """Write ``frame`` as Parquet in the shared checkpoint folder and read it back.
 
     What follows then starts from files that every executor can read, so a lost
-    executor costs no earlier step.
+    executor costs no earlier step. With ``file_rows``, no file has more rows.
     """
     spark: SparkSession = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
