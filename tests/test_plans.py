@@ -46,3 +46,10 @@ def test_current_versions_and_audits_do_not_shuffle_contents(spark, split_logs):
     assert not _moves_content(ex.text_records(text_log, last_version_keys(text_log)))
     assert not _moves_content(audit.text_file_audit(text_log))
     assert not _moves_content(audit.json_file_audit(json_log))
+
+
+def test_extracted_values_are_not_sent_through_the_driver(split_logs):
+    _, json_log = split_logs
+    inventory = audit.json_key_inventory(json_log)
+    inventory.collect()
+    assert "BroadcastExchange" not in inventory._jdf.queryExecution().executedPlan().toString()

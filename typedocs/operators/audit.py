@@ -119,7 +119,9 @@ def json_key_inventory(files: DataFrame) -> DataFrame:
     keys = objects.select(*LANDING_KEY, "place", F.explode(F.col("value").cast("map<string,variant>")).alias("key", "value"))
     found = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
     kind = F.coalesce(*[F.when(found == name, kind) for name, kind in JSON_TYPES.items()], F.lit("number"))
-    current = pick(keys.select(*LANDING_KEY, "place", "key", kind.alias("type")), last_version_keys(files, include_hidden=False))
+    # Without the hint, Spark takes the keys of a well compressed log for a small table and sends them all through the driver.
+    typed = keys.select(*LANDING_KEY, "place", "key", kind.alias("type")).hint("merge")
+    current = pick(typed, last_version_keys(files, include_hidden=False))
     per_file = current.groupBy(*LANDING_KEY, "key", "type").agg(F.count("*").alias("objects"))
     return per_file.groupBy("key", "type").agg(F.sum("objects").alias("objects"), F.count("*").alias("files"), F.min("landed_at").alias("first_landed_at")).select(
         "key", "type", F.col("key").isin(JSON_SCHEMA.fieldNames()).alias("in_schema"), "objects", "files", "first_landed_at"
