@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from typedocs.operators.extract import json_records, landing_fields, text_records
 from typedocs.operators.postings import HAS_KEY, KEY, with_title
 from typedocs.plans import live_jobs
+from typedocs.plans.jobs import appended
 from typedocs.sources.landing import read_table
-from typedocs.streaming import change_feed
+from typedocs.streaming import change_feed, open_periods
+from typedocs.streaming.landings import tick, with_clock
 from typedocs.streaming.open_periods import advance
 
 WEEK, DAY = dt.timedelta(days=7), dt.timedelta(days=1)
@@ -131,3 +133,20 @@ def test_change_feed_in_batches_that_repeat(spark, scratch):
     assert len(got) == len(want) and set(got) == want
     assert {tuple(r) for r in change_feed.postings(spark, folder).collect()} == table
     assert change_feed.batches(spark, folder).agg(F.count("*")).first()[0] == 3
+
+
+def test_paths_share_groups(spark, scratch, monkeypatch):
+    """Made-up versions of 300 paths in two groups: some wait, some are open, and all close in time."""
+    monkeypatch.setattr(open_periods, "GROUPS", 2)
+    day = dt.datetime(2020, 1, 1)
+    rows = [(f"p{k}", day + k % 5 * DAY, (day + (9 + k % 3) * DAY).date()) for k in range(300)]
+    spark.createDataFrame(rows, "path string, landed_at timestamp, end_date date").write.parquet(f"{scratch}/log")
+    tick(spark, f"{scratch}/clock", dt.datetime(2020, 1, 4, tzinfo=dt.timezone.utc))
+    log = spark.readStream.schema("path string, landed_at timestamp, end_date date").parquet(f"{scratch}/log")
+    periods = open_periods.open_periods(with_clock(log, f"{scratch}/clock"))
+    assert appended(periods, f"{scratch}/out", f"{scratch}/checkpoint").count() == 0
+    tick(spark, f"{scratch}/clock", live_jobs.END)
+    closed = appended(periods, f"{scratch}/out", f"{scratch}/checkpoint").collect()
+    assert sorted(tuple(r) for r in closed) == sorted((p, t, dt.datetime.combine(e, dt.time()) + DAY, 1) for p, t, e in rows)
+    state = spark.read.format("statestore").load(f"{scratch}/checkpoint", batchId=0)
+    assert 0 < state.count() <= 2

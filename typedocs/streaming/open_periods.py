@@ -3,11 +3,13 @@
 Every path has a small state: its versions that wait for their turn, and the
 period that is open now. Versions are taken in the order in which they landed,
 once the watermark has passed them, whatever order the log has. A period closes
-when its deadline passes, by a timer; no new file is needed for it.
+when its deadline passes, by a timer; no new file is needed for it. Paths share
+groups, whose state and timer serve all of them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +19,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from typedocs.streaming.landings import timed
 
-STATE = "landed array<bigint>, deadlines array<bigint>, opened bigint, closes bigint, versions bigint"
+#: Versions that wait and periods that are open, each as one column of values per field.
+STATE = (
+    "waiting_paths array<string>, landed array<bigint>, deadlines array<bigint>, "
+    "open_paths array<string>, opened array<bigint>, closes array<bigint>, versions array<bigint>"
+)
+#: Paths are dealt to this many groups at most: a call for each path would take far longer than the work in it.
+GROUPS = 16_384
 PERIOD = "path string, opened bigint, closed bigint, versions bigint"
 Open = tuple[int, int, int]
 
@@ -45,21 +53,33 @@ def advance(open_now: Open | None, waiting: dict[int, int], now: int) -> tuple[O
 
 
 def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    landed, deadlines, *period = state.get if state.exists else ([], [], None, None, 0)
-    waiting = dict(zip(landed, deadlines, strict=True))
+    waiting: dict[str, dict[int, int]] = defaultdict(dict)
+    open_now: dict[str, Open] = {}
+    if state.exists:
+        paths, landed, deadlines, open_paths, *periods = state.get
+        for path, time, deadline in zip(paths, landed, deadlines, strict=True):
+            waiting[path][time] = deadline
+        open_now = dict(zip(open_paths, zip(*periods, strict=True), strict=True))
     if not state.hasTimedOut:
         for batch in batches:
-            waiting.update(zip(batch["landed"].tolist(), batch["deadline"].tolist(), strict=True))
+            for path, time, deadline in zip(batch["path"], batch["landed"].tolist(), batch["deadline"].tolist(), strict=True):
+                waiting[path][time] = deadline
     now = state.getCurrentWatermarkMs()
-    open_now, waiting, closed = advance(tuple(period) if period[0] is not None else None, waiting, now * 1000)
-    if waiting or open_now:
-        state.update((list(waiting), list(waiting.values()), *(open_now or (None, None, 0))))
-        due = min([*waiting, *([open_now[1]] if open_now else [])])
+    left, still_open, closed = [], [], []
+    for path in waiting.keys() | open_now.keys():
+        period, later, over = advance(open_now.get(path), waiting.get(path, {}), now * 1000)
+        left += [(path, *version) for version in later.items()]
+        still_open += [(path, *period)] if period else []
+        closed += [(path, *p) for p in over]
+    if left or still_open:
+        columns = lambda rows, width: [list(c) for c in zip(*rows, strict=True)] or [[] for _ in range(width)]
+        state.update((*columns(left, 3), *columns(still_open, 4)))
+        due = min([v[1] for v in left] + [p[2] for p in still_open])
         state.setTimeoutTimestamp(max(due // 1000, now) + 1)
     elif state.exists:
         state.remove()
     if closed:
-        yield pd.DataFrame([(key[0], *p) for p in closed], columns=["path", "opened", "closed", "versions"])
+        yield pd.DataFrame(closed, columns=["path", "opened", "closed", "versions"])
 
 
 def open_periods(versions: DataFrame, late: str = "1 day") -> DataFrame:
@@ -71,8 +91,9 @@ def open_periods(versions: DataFrame, late: str = "1 day") -> DataFrame:
     the next version, if that comes first. Periods that touch are one.
     """
     deadline = F.unix_date(F.col("end_date")).cast("bigint") * 86_400_000_000 + 86_400_000_000
+    group = F.pmod(F.xxhash64("path"), F.lit(GROUPS))
     dated = timed(versions, late, "end_date IS NOT NULL").select(
-        "path", "landed_at", F.unix_micros("landed_at").alias("landed"), deadline.alias("deadline")
+        group.alias("group"), "path", "landed_at", F.unix_micros("landed_at").alias("landed"), deadline.alias("deadline")
     )
-    periods = dated.groupBy("path").applyInPandasWithState(_follow, PERIOD, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    periods = dated.groupBy("group").applyInPandasWithState(_follow, PERIOD, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return periods.select("path", F.timestamp_micros("opened").alias("opened_at"), F.timestamp_micros("closed").alias("closed_at"), "versions")
