@@ -7,6 +7,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from typedocs.__main__ import main
 from typedocs.plans import ingest
@@ -175,3 +176,17 @@ def test_csv_columns_go_by_their_names(spark, scratch):
     got = read_csv_folder(spark, f"{scratch}/csv", stream=False).selectExpr("classcode", "req", "salary_start", "string(start_date)", "notes")
     want = [("0042", 'a "b", c\r\n d ', 15000.0, "2020-01-05", None), (None, "", None, None, None), ("0007", None, None, "2020-02-01", None)]
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_watched_live_run_extracts_each_record_once(spark, scratch):
+    _write(f"{scratch}/text/a.txt", BULLETIN)
+    _write(f"{scratch}/json/r.json", RECORD)
+    extracted = spark.sparkContext.accumulator(0)
+
+    def noted(name):
+        extracted.add(1)
+        return name
+
+    records = ingest.bulletin_records(spark, f"{scratch}/text", f"{scratch}/json").withColumn("file_name", F.udf(noted)("file_name"))
+    ingest.start_sinks(records, f"{scratch}/out", f"{scratch}/ck", console_checkpoint=f"{scratch}/ck-console").drain()
+    assert extracted.value == spark.read.parquet(f"{scratch}/out").count() == 2
