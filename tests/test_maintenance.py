@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from typedocs.plans import maintenance
+from typedocs.operators import reconcile
+from typedocs.plans import jobs, maintenance
 from typedocs.sources.landing import read_table
 from typedocs.sources.schemas import RECORD_COLUMNS
 
@@ -48,3 +49,11 @@ def test_replace_table_switches_whole_versions(spark, scratch):
     maintenance.replace_table(spark, "t_versions", second, f"{scratch}/t")
     assert [r.x for r in spark.table("t_versions").collect()] == [3]
     assert sorted(r.x for r in old.collect()) == [1, 2]
+
+
+def test_merge_extracts_the_files_once(spark, data_dir, monkeypatch):
+    sources, merge = [], reconcile.merge_by_key
+    monkeypatch.setattr(reconcile, "merge_by_key", lambda target, source: sources.append(source) or merge(target, source))
+    jobs.bulletin_merge_into_landed(spark, f"{data_dir}/sf0.001")
+    read = sources[0].inputFiles()
+    assert read and not any("bulletin_files" in f for f in read)
