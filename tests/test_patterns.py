@@ -166,3 +166,21 @@ def test_layout_change_is_found_in_its_month(spark, tables):
     changed = log.withColumn("content", F.when(F.col("landed_at") >= "2018-07-01", renamed).otherwise(F.col("content")))
     found = {r.field: (r.month, r.share_after) for r in layout.layout_changes(changed).collect()}
     assert found["classcode"] == (dt.date(2018, 7, 1), 0.0)
+
+
+def test_index_is_sorted_in_small_parts(spark, scratch):
+    """Made-up texts; parts are of about 1 KB, however few partitions a shuffle has."""
+    docs = {f"p{k}": " ".join(f"w{k * j % 97}" for j in range(60)) for k in range(400)}
+    small = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        search.write_index(spark.createDataFrame(list(docs.items()), "path string, text string").repartition(4), f"{scratch}/index")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    index = spark.read.parquet(f"{scratch}/index/words")
+    assert len(index.inputFiles()) > 1
+    got = {(r.path, r.word): (r.n, r.length) for r in index.collect()}
+    assert len(got) == index.count() and got == {(p, w): (n, 60) for p, text in docs.items() for w, n in Counter(text.split()).items()}
