@@ -8,6 +8,7 @@ import pytest
 
 from typedocs.operators import audit
 from typedocs.operators import extract as ex
+from typedocs.plans import jobs
 from typedocs.sources.landing import last_version_keys, last_versions
 from typedocs.streaming.replay import BulletinStreams
 
@@ -53,3 +54,10 @@ def test_extracted_values_are_not_sent_through_the_driver(split_logs):
     inventory = audit.json_key_inventory(json_log)
     inventory.collect()
     assert "BroadcastExchange" not in inventory._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_records_are_neither_sorted_nor_kept(spark, data_dir, capsys):
+    jobs.conform_schema(spark, f"{data_dir}/sf0.001").explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("ShuffledHashJoin" in s for s in steps)
+    assert not any("req#" in s for s in steps if "Aggregate" in s or "Sort" in s)
