@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from typedocs.functions.bulletin import PATTERNS, date_rule, extract_bulletin_fields, text_rule
-from typedocs.operators import audit
+from typedocs.operators import audit, postings
 from typedocs.plans import jobs, maintenance
 from typedocs.sources.json_records import value_sequence
 
@@ -98,6 +98,13 @@ def test_postings_merge_both_folders(spark, tables):
     assert (pilot.title, pilot.salary_start, pilot.duties, pilot.text_records, pilot.json_records) == ("PILOT", 70000.0, "Steers", 1, 2)
 
 
+def test_more_files_are_merged_in_more_tasks(spark, tables):
+    records = postings.with_title(*jobs._current_branches(spark, tables)).where(postings.HAS_KEY)
+    merged = postings.merged(records, files=20 * postings.TASK_FILES)
+    assert merged.rdd.getNumPartitions() == 20
+    assert {r.classcode for r in merged.collect()} == {"0100", "0200", "0300"}
+
+
 def test_postings_missing_from_the_landed_table(spark, tables):
     got = {(r.title, tuple(r.paths)) for r in jobs.landed_completeness_check(spark, tables).collect()}
     assert got == {("PILOT", ("in/a.txt", "in/r.json")), ("CLERK", ("in/late.txt",))}

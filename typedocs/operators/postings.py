@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,24 @@ def with_title(text: DataFrame, json: DataFrame) -> DataFrame:
     return both[0].unionByName(both[1]).withColumn("title", normal_title("file_name"))
 
 
-def merged(records: DataFrame) -> DataFrame:
+#: Files whose records are merged in one task.
+TASK_FILES = 40_000
+
+
+def merged(records: DataFrame, files: int) -> DataFrame:
     """One row per posting: every field's newest value that is not null.
 
     Of equally new values the one from the least path counts, then the least value.
+    Spark sorts whole records to merge them, so the number of ``files`` that they
+    come from sets the number of tasks, and no task's memory grows with it.
     """
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(files / TASK_FILES))
+
     def newest(name: str) -> Column:
         ranked = F.struct((-F.unix_micros("landed_at")).alias("age"), "path", F.col(name).alias("value"))
         return F.min(F.when(F.col(name).isNotNull(), ranked))["value"].alias(name)
 
-    return records.groupBy(*KEY).agg(
+    return records.repartition(tasks, *KEY).groupBy(*KEY).agg(
         *[newest(c) for c in RECORD_COLUMNS if c not in ("file_name", *KEY)],
         *[F.count_if(F.col("folder") == name).alias(f"{name}_records") for name in (TEXT, JSON)],
     )
