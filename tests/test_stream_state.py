@@ -6,9 +6,11 @@ All files and records below are invented for the test.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from typedocs.plans import ingest
+from typedocs.streaming.sinks import show_batch
 from typedocs.streaming.windows import file_arrivals, file_windows, first_postings
 
 DAY0 = dt.datetime(2020, 3, 1, tzinfo=dt.timezone.utc)
@@ -71,3 +73,12 @@ def test_first_postings_keep_one_record_per_posting(spark, scratch):
     firsts = spark.read.parquet(f"{scratch}/out")
     assert sorted(r.title for r in firsts.collect()) == ["HARBOR ANALYST", "OTHER TITLE"]
     assert firsts.where(F.col("title").isNull()).count() == 0
+
+
+def test_printed_batches_are_counted_but_not_kept(spark, monkeypatch, capsys):
+    batch, received = spark.range(0, 1000, 1, 4), []
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch is kept"))
+    for part in (batch, batch.where("id < 0"), batch.limit(1)):
+        show_batch(part, 0, rows=3, received=received)
+    assert received == [1000, 0, 1]
+    assert capsys.readouterr().out.count("Batch: 0") == 3
