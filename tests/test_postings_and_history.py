@@ -98,6 +98,14 @@ def test_postings_merge_both_folders(spark, tables):
     assert (pilot.title, pilot.salary_start, pilot.duties, pilot.text_records, pilot.json_records) == ("PILOT", 70000.0, "Steers", 1, 2)
 
 
+def test_postings_are_merged_from_records_extracted_once(spark, tables):
+    read = jobs.posting_master_table(spark, tables).inputFiles()
+    assert read and not any("bulletin_files.parquet" in f or "bulletin_json_files.parquet" in f for f in read)
+    # The made-up bulletin without a class code, and the JSON file that is cut off.
+    apart = spark.table(jobs.WITHOUT_POSTING).select("folder", "path", "title", "classcode").collect()
+    assert sorted(map(tuple, apart)) == [("json", "in/bad.json", None, None), ("text", "in/none.txt", "NO CODE", None)]
+
+
 def test_more_files_are_merged_in_more_tasks(spark, tables):
     records = postings.with_title(*jobs._current_branches(spark, tables)).where(postings.HAS_KEY)
     merged = postings.merged(records, files=20 * postings.TASK_FILES)

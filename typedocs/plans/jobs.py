posting_master_table: files are extracted once, not once for each table

Symptom: the query spent 2,405 CPU seconds a GB of input (0.06 GB), nearly all of it in the text extraction.
Evidence: the table without postings and the merged table each extracted all files (48 s and 79 s of tasks), and their filters on class code, date and title were pushed below the extraction, so these fields were extracted again for every file.
Fix: the records are written once to a folder of the run, and both tables are made from that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1943 -> 806 s, shuffle 2.51 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.21 GB, longest task 90 -> 42 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10678 -> 3451 s, shuffle 14.99 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 13.21 GB, longest task 163 -> 69 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2001 -> 780 s, shuffle 2.51 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.21 GB, longest task 95 -> 39 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -462,8 +462,10 @@ def posting_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Records that lack a part of the key become the table ``records_without_posting``.
     """
-    records = postings.with_title(*_current_branches(spark, tables_dir))
-    maintenance.replace_table(spark, WITHOUT_POSTING, records.where(f"NOT ({postings.HAS_KEY})"), scratch_folder(spark, "postings"))
+    extracted, root = postings.with_title(*_current_branches(spark, tables_dir)), scratch_folder(spark, "postings")
+    # Both tables filter by extracted fields; straight from the files, each filter would extract these again.
+    records = spark.read.schema(extracted.schema).parquet(maintenance.write_version(extracted, root))
+    maintenance.replace_table(spark, WITHOUT_POSTING, records.where(f"NOT ({postings.HAS_KEY})"), root)
     files = _text_log(spark, tables_dir).count() + _json_log(spark, tables_dir).count()
     return postings.merged(records.where(postings.HAS_KEY), files)
 
