@@ -45,6 +45,22 @@ def test_lines_mode_reads_every_line(spark):
     ]
 
 
+def test_lines_that_hold_no_record_are_marked_without_parsing_them(spark):
+    # Made-up lines, some deliberately broken, with the (file_name, corrupt) that each gives.
+    bad = [(None, True)]
+    made_up = {
+        "null": bad, "12": bad, '"{}"': bad, "{": bad, "}": bad, "[1]": bad, "{} {}": bad, "[{}] x]": bad,
+        '\ufeff{"file_name": "A"}': bad, '\u000b{"file_name": "A"}': bad, '{"file_name": "A"}\u00a0': bad,
+        '{"file_name": "A"}\u000b': [("A", False)], ' {"file_name": "A"} \t\r': [("A", False)],
+        "{}": [(None, False)], "[null]": [(None, False)], "[]": [], "\u00a0": [], "": [], None: [],
+    }
+    lines = explode_json_lines(spark.createDataFrame(list(enumerate(made_up)), "f int, content string"), keep=["f"])
+    got = [(r.f, (r.file_name, r.corrupt)) for r in lines.collect()]
+    assert sorted(got, key=repr) == sorted([(f, r) for f, rows in enumerate(made_up.values()) for r in rows], key=repr)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(" in plan and "ELSE !" not in plan and "from_json(!" not in plan
+
+
 def test_equal_objects_in_one_line_are_all_kept(spark):
     line = '[{"file_name": "A"}, {"file_name": "A"}]'
     df = spark.createDataFrame(

read_json_lines_records: lines that hold no JSON value skip the parser

Symptom: the query spent 9,840 CPU seconds a GB of input (10 MB of JSON files, 550,000 lines).
Evidence: 89 s of tasks were in the stage that parses lines. Most lines belong to a value written over many lines; each went through two regular expressions and several parser calls, and then failed in the parser.
Fix: a line is parsed only if its first and last characters are those of an object or an array; all others get the same empty record, marked corrupt, as a constant.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1199 -> 345 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 90 -> 15 s, peak JVM execution memory of a task 488 -> 488 MB; at 6 GB of input CPU 5837 -> 1108 s, shuffle 1.17 -> 1.05 GB, spill 0.64 -> 0.64 GB, read 0.38 -> 0.33 GB, longest task 347 -> 47 s, peak JVM execution memory of a task 2533 -> 2533 MB; with hot keys, at 1 GB of input CPU 1091 -> 346 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 84 -> 14 s, peak JVM execution memory of a task 488 -> 488 MB.

@@ -82,14 +82,20 @@ def explode_json_records(
     content: str = "content",
     keep: list[str] | None = None,
     index: str | None = None,
+    readable: str | None = None,
 ) -> DataFrame:
     """One row per record of the JSON document in ``content``.
 
     Adds the 16 schema fields and ``corrupt``; keeps the columns in ``keep``.
     With ``index`` set, also adds the record's 0-based position in its document.
+    Where the column ``readable`` is given and not true, a document counts as
+    text that is not JSON, without a call of the parser, which is slow to fail.
     """
     keep = keep or []
-    parsed = df.select(*keep, json_values(F.col(content)).alias("_records"))
+    values = json_values(F.col(content))
+    if readable:
+        values = F.when(F.col(readable), values).otherwise(F.array(_parse_object(F.lit("!"))))
+    parsed = df.select(*keep, values.alias("_records"))
     parsed = parsed.withColumn(
         "_file_corrupt", F.exists("_records", lambda r: r[CORRUPT_FIELD].isNotNull())
     )
@@ -111,21 +117,20 @@ def explode_json_lines(
 ) -> DataFrame:
     """Read each document line by line: one JSON value per line.
 
-    Lines are split at LF, a CR before the LF dropped; blank lines give
+    Lines are split at LF, a CR before the LF is white space; blank lines give
     nothing. A line holding exactly one object gives one record, exactly one
     array one per element; any other line gives one all-null record marked
     corrupt. ``line`` is the 1-based line number; with ``index`` set, also
     adds each record's 0-based position in its line.
     """
     keep = keep or []
-    lines = df.select(*keep, F.posexplode(F.split(F.col(content), "\n")).alias("_i", "_line"))
-    lines = lines.select(
-        *keep,
-        (F.col("_i") + 1).cast("bigint").alias("line"),
-        F.regexp_replace("_line", r"\r$", "").alias("_text"),
-    ).where(F.col("_text").rlike(r"(?U)\S"))
+    lines = df.select(*keep, F.posexplode(F.split(F.col(content), "\n")).alias("_i", "_text"))
+    lines = lines.where(F.col("_text").rlike(r"(?U)\S")).withColumn("line", (F.col("_i") + 1).cast("bigint"))
+    # Only an object or an array gives records. Most lines of a file with one
+    # value over many lines are neither, as their first and last characters tell.
+    bare = F.btrim("_text", F.lit(" \t\u000b\f\r"))
+    closed = (bare.startswith("{") & bare.endswith("}")) | (bare.startswith("[") & bare.endswith("]"))
     # A line must hold exactly one JSON value; anything else (trailing text
     # after an object, say) is read as text that is not JSON.
-    whole = F.size(value_sequence(F.col("_text"))) == 1
-    lines = lines.withColumn("_text", F.when(F.coalesce(whole, F.lit(False)), F.col("_text")).otherwise(F.lit("!")))
-    return explode_json_records(lines, "_text", keep=keep + ["line"], index=index)
+    whole = F.size(value_sequence(F.when(closed, F.col("_text")))) == 1
+    return explode_json_records(lines.withColumn("_whole", whole), "_text", keep=keep + ["line"], index=index, readable="_whole")
