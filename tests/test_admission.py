@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from typedocs.streaming.admission import admit_files
+from typedocs.streaming.admission import _landings, admit_files
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2020, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -81,3 +81,15 @@ def test_admission_reads_no_content(spark):
         "path string, landed_at timestamp, modified_at timestamp, size_bytes bigint, content binary",
     )
     assert admit_files(df).where(F.col("status") == "taken").count() == 1
+
+
+def test_a_log_is_read_once_to_tell_its_landings_apart(spark, scratch):
+    # Made-up landings: one replaced within a day, one logged twice, one hidden, and two without a key.
+    again = [T0, T0 + dt.timedelta(hours=1), T0 + DAY, T0 + DAY]
+    rows = [("a.txt", t, t, 1) for t in again] + [(None, T0, T0, 1), ("b.txt", None, T0, 1), ("_c.txt", T0, T0, 1)]
+    spark.createDataFrame(rows, "path string, landed_at timestamp, modified_at timestamp, size_bytes bigint").write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    got = sorted((r.path, (r.landed_at.day, r.landed_at.hour), r.status) for r in admit_files(log).collect())
+    assert [(path, status) for path, _, status in got] == [("_c.txt", "hidden"), ("a.txt", "replaced"), ("a.txt", "taken"), ("a.txt", "already_taken")]
+    plan = _landings(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
