@@ -163,3 +163,14 @@ def test_overridden_patterns_need_none_of_the_bundled_texts(spark):
     doc = spark.createDataFrame([("CLERK\nJob Code: 4321\n",)], "value string")
     fields = bulletin_rules("value", patterns={"classcode": r"Job Code:\s+([0-9]{4})"})
     assert doc.select(fields["classcode"].alias("code")).first().code == "4321"
+
+
+def test_each_pattern_runs_once_per_document(spark):
+    fields = {"classcode": "Class Code:\\s", "req": "PROCESS NOTES", "notes": "NOTES?:", "duties": "REQ[A-Z]", "selection": "[A-Z][a-z]+", "experience_length": "full[-\\s]time"}
+    docs = [None, "", "DUTIES: REQUIRED", "DUTIES: none end", "full year Class Code: x"]
+    df = spark.createDataFrame([(d,) for d in docs], "value string")
+    for field, part in fields.items():
+        plan = extract_bulletin_fields(df, fields=[field]).select(field)._jdf.queryExecution().optimizedPlan().toString()
+        assert sum(part in call for call in plan.split("regexp_extract")[1:]) == 1, field
+    rows = extract_bulletin_fields(df, fields=[*fields]).select(*fields).collect()
+    assert [tuple(r) for r in rows] == [(None,) * 6] * 2 + [(None, None, None, "", None, None)] + [(None,) * 6] * 2

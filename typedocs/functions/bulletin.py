posting_master_table: each extraction pattern runs once per document

Symptom: with one extraction left, the query still spent 1,138 CPU seconds a GB of input (0.06 GB), 52 s of tasks in the text rules.
Evidence: plans showed most patterns two or three times per document: Spark shares an expression that is used twice, but not within a branch of a condition, and the rules tested for a marker text in such a branch. Sections were matched once to be found and again to be cut out.
Fix: the marker test now guards the document, not the match, and a section is found and cut out by one match. The rules and their results stay the same, for all queries that extract text bulletins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1943 -> 806 s, shuffle 2.51 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.21 GB, longest task 90 -> 42 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10678 -> 3451 s, shuffle 14.99 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 13.21 GB, longest task 163 -> 69 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2001 -> 780 s, shuffle 2.51 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.21 GB, longest task 95 -> 39 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -123,10 +123,7 @@ def bulletin_rules(
     out["salary_end"] = salary["salary_end"]
     out["req"] = rules.section(flat, p["req_start"], p["req_end"], flags="sU", guard=guard("req_end", "PROCESS NOTES"))
     out["notes"] = rules.section(flat, p["notes_start"], p["notes_end"], flags="siu")
-    if all(p[k] == PATTERNS[k] for k in ("duties_start", "duties_end")):
-        out["duties"] = rules.literal_section(flat, "DUTIES:", p["duties_end"], end_length=4)
-    else:
-        out["duties"] = rules.section(flat, p["duties_start"], p["duties_end"], nearest_end=True)
+    out["duties"] = rules.section(flat, p["duties_start"], p["duties_end"], nearest_end=True, guard=guard("duties_start", "DUTIES:"))
     out["selection"] = rules.all_matches(flat, p["selection"], 1)
     out["experience_length"] = rules.captured(flat, p["experience_length"], 1, guard=guard("experience_length", "full"))
     out["education_length"] = rules.captured(flat, p["education_length"], 1, guard=guard("education_length", "year"))

@@ -21,8 +21,6 @@ Conventions shared by all rules:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,15 +34,18 @@ MONTHS_UPPER = [
 ]
 
 
-def _guarded(flat: Column, guard: str | None, value: Column) -> Column:
-    if guard is None:
-        return value
-    return F.when(flat.contains(guard), value)
+def _guarded(flat: Column, guard: str | None) -> Column:
+    """The document if it holds ``guard``, else null.
+
+    The document is guarded, not the value found in it: Spark computes an
+    expression once that is used twice, but not within a branch of a condition.
+    """
+    return flat if guard is None else F.when(flat.contains(guard), flat)
 
 
 def first_match(flat: Column, pattern: str, guard: str | None = None) -> Column:
     """The first substring matching ``pattern``; null when there is none."""
-    return _guarded(flat, guard, F.regexp_substr(flat, F.lit(pattern)))
+    return F.regexp_substr(_guarded(flat, guard), F.lit(pattern))
 
 
 def captured(flat: Column, pattern: str, group: int = 1, guard: str | None = None) -> Column:
@@ -52,8 +53,7 @@ def captured(flat: Column, pattern: str, group: int = 1, guard: str | None = Non
 
     ``regexp_extract`` gives '' when nothing matches, so '' is read as null.
     """
-    value = F.nullif(F.regexp_extract(flat, pattern, group), F.lit(""))
-    return _guarded(flat, guard, value)
+    return F.nullif(F.regexp_extract(_guarded(flat, guard), pattern, group), F.lit(""))
 
 
 def section(
@@ -70,31 +70,17 @@ def section(
     stops at the first ``end`` after the start marker, otherwise at the last
     one in the document. The first start marker that has an end after it wins,
     which is always the first start marker of the document. No match is null;
-    a matched empty section is ''.
+    a matched empty section is ''. The pattern fits once at most, from the
+    start of the document, and a list of matches tells '' from no match.
     """
     body = "(.*?)" if nearest_end else "(.*)"
     pattern = f"(?{flags})^(?>.*?{start}){body}{end}"
-    whole = first_match(flat, pattern, guard)
-    return strip(F.regexp_extract(whole, pattern, 1))
-
-
-def literal_section(flat: Column, start: str, end: str, end_length: int, flags: str = "s") -> Column:
-    """Stripped text between the first literal ``start`` and the nearest ``end``
-    (a regex fragment matching exactly ``end_length`` characters) after it.
-
-    The regex runs once; the section is then cut out by the literal's position
-    (``instr``, a byte-level search) instead of a second regex pass.
-    """
-    pattern = f"(?{flags})^(?>.*?{re.escape(start)})(.*?){end}"
-    whole = first_match(flat, pattern, guard=start)
-    begin = F.instr(whole, start) + len(start)
-    return strip(F.substring(whole, begin, F.length(whole) - begin + 1 - end_length))
+    return strip(F.get(F.regexp_extract_all(_guarded(flat, guard), F.lit(pattern), F.lit(1)), F.lit(0)))
 
 
 def all_matches(flat: Column, pattern: str, group: int = 1) -> Column:
     """Group ``group`` of every non-overlapping match, in order; null, never [], when none."""
-    found = F.regexp_extract_all(flat, F.lit(pattern), F.lit(group))
-    return F.when(F.size(found) > 0, found)
+    return F.nullif(F.regexp_extract_all(flat, F.lit(pattern), F.lit(group)), F.array().cast("array<string>"))
 
 
 def phrase_label(flat: Column, pattern: str, label: str, default: str) -> Column:
@@ -138,7 +124,7 @@ def two_digit_year_date(
     matched = first_match(flat, pattern, guard)
     mdy = F.substring(matched, -8, 8)
     yy = F.substring(mdy, 7, 2).cast("int")
-    year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
+    year = yy + F.when(yy >= pivot, 1900).otherwise(2000)
     value = _date_from_parts(year, F.substring(mdy, 1, 2), F.substring(mdy, 4, 2))
     return _strict(value, matched, field, on_error)
 
